@@ -1,18 +1,19 @@
 """Exact percentiles and order statistics without holding a column in one task.
 
-``exact_percentiles`` returns the linear-interpolation percentiles (the
-definition of numpy's default and SQL's ``percentile_cont``). It first asks
-``percentile_approx`` for values bracketing each needed rank, then counts the
-rows below each bracket and brings only the distinct values inside the
-brackets (with their counts) to the driver. The driver never sees more than a
-few thousand distinct values, however large the table.
+``values_at_ranks`` finds the values at given 0-based ascending ranks. It
+asks ``percentile_approx`` for values bracketing each rank, counts the rows
+below each bracket, and brings only the distinct values inside the brackets
+(with their counts) to the driver: a few thousand values however large the
+table, and a value repeated by a third of the rows is still one entry.
+``exact_percentiles`` uses it for linear-interpolation percentiles (numpy's
+default and SQL's ``percentile_cont``).
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _ACCURACY = 20000
@@ -22,21 +23,15 @@ def _finite(col: Column) -> Column:
     return col.isNotNull() & ~F.isnan(col)
 
 
-def exact_percentiles(df: DataFrame, column: str | Column, probs: list[float],
-                      accuracy: int = _ACCURACY) -> list[float | None]:
-    """Linear-interpolation percentiles of a numeric column (nulls and NaN ignored)."""
+def _values(df: DataFrame, column: str | Column) -> DataFrame:
     col = F.col(column) if isinstance(column, str) else column
-    vals = df.select(col.cast("double").alias("v")).where(_finite(F.col("v")))
-    first = vals.agg(F.count("*").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()[0]
-    n = int(first["n"])
-    if n == 0:
-        return [None for _ in probs]
-    ranks: set[int] = set()
-    for q in probs:
-        h = (n - 1) * q
-        ranks.add(int(math.floor(h)))
-        ranks.add(min(int(math.floor(h)) + 1, n - 1))
-    order = sorted(ranks)
+    return df.select(col.cast("double").alias("v")).where(_finite(F.col("v")))
+
+
+def values_at_ranks(vals: DataFrame, n: int, lo_v: float, hi_v: float, ranks: list[int],
+                    accuracy: int = _ACCURACY) -> dict[int, float]:
+    """Values at 0-based ascending ranks of the one-column frame ``vals`` (column ``v``)."""
+    order = sorted(set(ranks))
     margin = 3.0 / accuracy
     lo_p = [max(0.0, k / n - margin) for k in order]
     hi_p = [min(1.0, (k + 1) / n + margin) for k in order]
@@ -44,8 +39,8 @@ def exact_percentiles(df: DataFrame, column: str | Column, probs: list[float],
         F.percentile_approx("v", F.array(*[F.lit(p) for p in lo_p]), accuracy).alias("lo"),
         F.percentile_approx("v", F.array(*[F.lit(p) for p in hi_p]), accuracy).alias("hi"),
     ).collect()[0]
-    lows = [float(first["lo"]) if p == 0.0 else float(v) for p, v in zip(lo_p, approx["lo"])]
-    highs = [float(first["hi"]) if p == 1.0 else float(v) for p, v in zip(hi_p, approx["hi"])]
+    lows = [lo_v if p == 0.0 else float(v) for p, v in zip(lo_p, approx["lo"])]
+    highs = [hi_v if p == 1.0 else float(v) for p, v in zip(hi_p, approx["hi"])]
     in_any = None
     for lo, hi in zip(lows, highs):
         cond = (F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi))
@@ -53,32 +48,100 @@ def exact_percentiles(df: DataFrame, column: str | Column, probs: list[float],
     below = vals.agg(*[F.count_if(F.col("v") < F.lit(lo)).alias(f"b{i}") for i, lo in enumerate(lows)]).collect()[0]
     window = sorted((float(r["v"]), int(r["c"])) for r in
                     vals.where(in_any).groupBy("v").agg(F.count("*").alias("c")).collect())
-
-    def value_at(rank: int) -> float | None:
-        i = order.index(rank)
-        lo, hi = lows[i], highs[i]
+    out: dict[int, float] = {}
+    for i, rank in enumerate(order):
         seen = int(below[f"b{i}"])
         for v, c in window:
-            if v < lo or v > hi:
+            if v < lows[i] or v > highs[i]:
                 continue
             if rank < seen + c:
-                return v
+                out[rank] = v
+                break
             seen += c
-        return None
+    missing = [k for k in order if k not in out]
+    if missing:
+        # The bracket missed (only possible if the sketch broke its error bound):
+        # fall back to Spark's exact aggregate for these ranks.
+        probs = [k / (n - 1) if n > 1 else 0.0 for k in missing]
+        exact = vals.agg(F.percentile("v", F.array(*[F.lit(p) for p in probs])).alias("p")).collect()[0]["p"]
+        out.update({k: float(v) for k, v in zip(missing, exact)})
+    return out
+
 
-    values = {k: value_at(k) for k in order}
-    if any(v is None for v in values.values()):
-        exact = vals.agg(F.percentile("v", F.array(*[F.lit(float(q)) for q in probs])).alias("p")).collect()[0]["p"]
-        return [float(x) for x in exact]
+def _summary(vals: DataFrame):
+    r = vals.agg(F.count("*").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()[0]
+    return int(r["n"]), r["lo"], r["hi"]
+
+
+def exact_percentiles(df: DataFrame, column: str | Column, probs: list[float],
+                      accuracy: int = _ACCURACY) -> list[float | None]:
+    """Linear-interpolation percentiles of a numeric column (nulls and NaN ignored)."""
+    vals = _values(df, column)
+    n, lo, hi = _summary(vals)
+    if n == 0:
+        return [None for _ in probs]
+    needed = []
+    for q in probs:
+        k = int(math.floor((n - 1) * q))
+        needed += [k, min(k + 1, n - 1)]
+    at = values_at_ranks(vals, n, float(lo), float(hi), needed, accuracy)
     out = []
     for q in probs:
         h = (n - 1) * q
         k = int(math.floor(h))
-        k1 = min(k + 1, n - 1)
-        v0, v1 = values[k], values[k1]
+        v0, v1 = at[k], at[min(k + 1, n - 1)]
         out.append(v0 + (h - k) * (v1 - v0))
     return out
 
 
-def exact_percentile(df: DataFrame, column: str | Column, q: float) -> float | None:
-    return exact_percentiles(df, column, [q])[0]
+def order_statistic(df: DataFrame, column: str | Column, rank: int) -> float | None:
+    """The value at 0-based ascending ``rank`` among the non-null values."""
+    vals = _values(df, column)
+    n, lo, hi = _summary(vals)
+    if n == 0 or rank < 0 or rank >= n:
+        return None
+    return values_at_ranks(vals, n, float(lo), float(hi), [rank])[rank]
+
+
+def running_totals(df: DataFrame, value: str, sums: list[str], descending: bool = False,
+                   rows_per_bucket: int = 1_000_000) -> DataFrame:
+    """Inclusive running sums of ``sums`` in the order of ``value``.
+
+    ``df`` holds one row per distinct value (aggregate first, so a repeated
+    value is one row). The values are cut into contiguous ranges at
+    approximate quantiles; each range takes its running sums in its own task
+    and adds the totals of the ranges before it, which are a short list
+    computed on the driver. No task ever orders the whole table.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    n = df.count()
+    n_buckets = max(1, min(10_000, math.ceil(n / rows_per_bucket)))
+    cuts: list[float] = []
+    if n_buckets > 1:
+        probs = [i / n_buckets for i in range(1, n_buckets)]
+        approx = df.agg(F.percentile_approx(F.col(value).cast("double"), F.array(*[F.lit(p) for p in probs]),
+                                            _ACCURACY).alias("c")).collect()[0]["c"]
+        cuts = sorted(set(float(c) for c in approx))
+    splits = [-math.inf] + cuts + [math.inf]
+    with_v = df.withColumn("__v", F.col(value).cast("double"))
+    if len(splits) < 3:
+        bucketed = with_v.withColumn("__b", F.lit(0.0))
+    else:
+        bucketed = Bucketizer(splits=splits, inputCol="__v", outputCol="__b").transform(with_v)
+    totals = {int(r["__b"]): r for r in bucketed.groupBy("__b").agg(*[F.sum(c).alias(c) for c in sums]).collect()}
+    order = sorted(totals, reverse=descending)
+    offsets: dict[int, list[float]] = {}
+    acc = [0.0] * len(sums)
+    for b in order:
+        offsets[b] = list(acc)
+        acc = [a + float(totals[b][c] or 0) for a, c in zip(acc, sums)]
+    ordering = F.col(value).desc() if descending else F.col(value).asc()
+    w = Window.partitionBy("__b").orderBy(ordering).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = bucketed
+    for i, c in enumerate(sums):
+        offset = F.lit(0.0)
+        for b in order:
+            offset = F.when(F.col("__b") == F.lit(float(b)), F.lit(offsets[b][i])).otherwise(offset)
+        out = out.withColumn(f"cum_{c}", F.sum(c).over(w) + offset)
+    return out.drop("__v", "__b")

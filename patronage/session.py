@@ -71,3 +71,30 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     target = conf_dir or (work_dir(spark).rstrip("/") + "/checkpoints")
     sc.setCheckpointDir(target)
     return target
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the executors' Python workers.
+
+    Operators that run Python inside tasks (Arrow-batched UDFs, grouped pandas
+    functions) call this once per application; it zips the package and hands
+    it to ``addPyFile``, as ``--py-files`` would at submit time. Nothing is
+    done when the package already reached the executors that way.
+    """
+    import shutil
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    submitted = sc.getConf().get("spark.submit.pyFiles", "") or ""
+    if "patronage" not in submitted:
+        pkg_dir = os.path.dirname(os.path.abspath(__file__))
+        staging = tempfile.mkdtemp(prefix="patronage-pyfiles-")
+        archive = shutil.make_archive(os.path.join(staging, "patronage"), "zip",
+                                      root_dir=os.path.dirname(pkg_dir), base_dir="patronage")
+        sc.addPyFile(archive)
+    _SHIPPED.add(app)

@@ -76,15 +76,18 @@ def _summary(vals: DataFrame):
 def exact_percentiles(df: DataFrame, column: str | Column, probs: list[float],
                       accuracy: int = _ACCURACY) -> list[float | None]:
     """Linear-interpolation percentiles of a numeric column (nulls and NaN ignored)."""
-    vals = _values(df, column)
-    n, lo, hi = _summary(vals)
-    if n == 0:
-        return [None for _ in probs]
-    needed = []
-    for q in probs:
-        k = int(math.floor((n - 1) * q))
-        needed += [k, min(k + 1, n - 1)]
-    at = values_at_ranks(vals, n, float(lo), float(hi), needed, accuracy)
+    vals = _values(df, column).persist()
+    try:
+        n, lo, hi = _summary(vals)
+        if n == 0:
+            return [None for _ in probs]
+        needed = []
+        for q in probs:
+            k = int(math.floor((n - 1) * q))
+            needed += [k, min(k + 1, n - 1)]
+        at = values_at_ranks(vals, n, float(lo), float(hi), needed, accuracy)
+    finally:
+        vals.unpersist()
     out = []
     for q in probs:
         h = (n - 1) * q
@@ -96,11 +99,14 @@ def exact_percentiles(df: DataFrame, column: str | Column, probs: list[float],
 
 def order_statistic(df: DataFrame, column: str | Column, rank: int) -> float | None:
     """The value at 0-based ascending ``rank`` among the non-null values."""
-    vals = _values(df, column)
-    n, lo, hi = _summary(vals)
-    if n == 0 or rank < 0 or rank >= n:
-        return None
-    return values_at_ranks(vals, n, float(lo), float(hi), [rank])[rank]
+    vals = _values(df, column).persist()
+    try:
+        n, lo, hi = _summary(vals)
+        if n == 0 or rank < 0 or rank >= n:
+            return None
+        return values_at_ranks(vals, n, float(lo), float(hi), [rank])[rank]
+    finally:
+        vals.unpersist()
 
 
 def running_totals(df: DataFrame, value: str, sums: list[str], descending: bool = False,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from patronage.operators import clv, drift, evaluation, retail, segments
 from patronage.operators.quality import check_contract
-from patronage.session import run_folder
+from patronage.session import ensure_checkpoint_dir, run_folder
 from patronage.sources import read_table, write_table
 
 # Fixed purchase-model parameters used by the scoring views when no fit is asked for.
@@ -122,16 +122,24 @@ def clv_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
                                           "expected_order_value", "clv_12", "clv_24", "clv_36")
 
 
-def _scored_cached(spark, data_dir):
-    return scored(spark, data_dir).persist()
+def _scored_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scored customers, checkpointed for views that read them several times.
+
+    Scoring runs the expected-purchase series once per distinct RFM triple;
+    percentile cuts and the join back would otherwise each repeat it.
+    The checkpoint goes to the shared checkpoint folder, so it survives the
+    loss of an executor.
+    """
+    ensure_checkpoint_dir(spark)
+    return scored(spark, data_dir).checkpoint(eager=True)
 
 
 def clv_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.clv_quintiles(scored(spark, data_dir))
+    return segments.clv_quintiles(_scored_table(spark, data_dir))
 
 
 def clv_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.clv_tiers(scored(spark, data_dir))
+    return segments.clv_tiers(_scored_table(spark, data_dir))
 
 
 def churn_from_alive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,22 +147,22 @@ def churn_from_alive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def whale_priority(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = scored(spark, data_dir)
+    s = _scored_table(spark, data_dir)
     return segments.whale_priority(segments.clv_quintiles(s), segments.churn_from_alive(s))
 
 
 def clv_business_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = scored(spark, data_dir)
+    s = _scored_table(spark, data_dir)
     return segments.clv_business_kpis(s, segments.clv_tiers(s))
 
 
 def clv_portfolio_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = scored(spark, data_dir)
+    s = _scored_table(spark, data_dir)
     return segments.clv_portfolio_summary(s, segments.clv_quintiles(s))
 
 
 def clv_action_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = scored(spark, data_dir)
+    s = _scored_table(spark, data_dir)
     return segments.clv_action_lists(s, segments.clv_quintiles(s), segments.churn_from_alive(s))
 
 
@@ -228,7 +236,7 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = scored(spark, data_dir)
+    s = _scored_table(spark, data_dir)
     h = segments.churn_horizons(segments.churn_from_alive(s))
     j = h.join(s.select("customer_id", "clv_12"), "customer_id")
     return j.agg(F.count("*").alias("rows"), F.avg("clv_12").alias("mean_clv_12"), F.avg("p30").alias("mean_p30"),

@@ -84,30 +84,36 @@ def _numeric(schema: StructType, name: str) -> bool:
 def describe_columns(df: DataFrame) -> DataFrame:
     """Count, distinct count, and for numeric columns mean, deviation, min, quartiles, max.
 
-    One aggregate over the table; quartiles use Spark's exact ``percentile``
-    (linear interpolation). NaN counts as null.
+    Counts and moments are one aggregate over the table. Quartiles are exact
+    (linear interpolation) but found by the bracketing search of
+    ``exact_percentiles``, so no task holds a whole column. NaN counts as null.
     """
+    from patronage.functions.ranking import exact_percentiles
+
+    spark = df.sparkSession
     schema = df.schema
     aggs = []
-    rows = []
+    numeric = []
     for i, c in enumerate(df.columns):
         col = F.col(f"`{c}`")
         if _numeric(schema, c):
             v = F.when(~F.isnan(col.cast("double")), col.cast("double"))
+            numeric.append(c)
             aggs += [F.count(v).alias(f"c{i}"), F.count_distinct(v).alias(f"d{i}"), F.avg(v).alias(f"m{i}"),
-                     F.stddev_samp(v).alias(f"s{i}"), F.min(v).alias(f"lo{i}"),
-                     F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}"),
-                     F.max(v).alias(f"hi{i}")]
-            rows.append(f"'{c}', c{i}, d{i}, m{i}, s{i}, lo{i}, q{i}[0], q{i}[1], q{i}[2], hi{i}")
+                     F.stddev_samp(v).alias(f"s{i}"), F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
         else:
             aggs += [F.count(col).alias(f"c{i}"), F.count_distinct(col).alias(f"d{i}")]
-            rows.append(f"'{c}', c{i}, d{i}, CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), "
-                        "CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE)")
-    out = df.agg(*aggs).selectExpr(
-        f"stack({len(rows)}, {', '.join(rows)}) as "
-        "(column_name, count, n_distinct, mean, std, min, q25, q50, q75, max)")
-    return out.select("column_name", F.col("count").cast("bigint"), F.col("n_distinct").cast("bigint"),
-                      *[F.col(c).cast("double").alias(c) for c in ["mean", "std", "min", "q25", "q50", "q75", "max"]])
+    stats = df.agg(*aggs).collect()[0]
+    rows = []
+    for i, c in enumerate(df.columns):
+        if c in numeric:
+            q = exact_percentiles(df, F.col(f"`{c}`"), [0.25, 0.5, 0.75])
+            rows.append((c, int(stats[f"c{i}"]), int(stats[f"d{i}"]), stats[f"m{i}"], stats[f"s{i}"],
+                         stats[f"lo{i}"], q[0], q[1], q[2], stats[f"hi{i}"]))
+        else:
+            rows.append((c, int(stats[f"c{i}"]), int(stats[f"d{i}"])) + (None,) * 7)
+    return spark.createDataFrame(rows, "column_name string, count bigint, n_distinct bigint, mean double, "
+                                       "std double, min double, q25 double, q50 double, q75 double, max double")
 
 
 def histogram(df: DataFrame, column: str, bins: int = 30) -> DataFrame:

@@ -112,16 +112,33 @@ FEATURE_COLUMNS = ["n_subscriptions", "value_sum", "active_days", "total_session
                    "out_degree", "weight_sum"]
 
 
-def customer_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every per-customer aggregate left-joined onto the member list; numeric gaps are 0."""
+def customer_features(spark: SparkSession, data_dir: str, before: str | None = None) -> DataFrame:
+    """The customer feature table, optionally from rows dated before ``before`` (a ``yyyy-MM-dd`` day).
+
+    Models that predict a later window use the cut so that no feature sees it.
+    The social graph carries no time and is used whole.
+    """
+    def cut(df: DataFrame, when) -> DataFrame:
+        return df if before is None else df.where(when < F.lit(before).cast("date"))
+
+    tx = cut(raw(spark, data_dir, "member_transactions"), media.parse_day_number(F.col("transaction_date")))
     customers = media.members(raw(spark, data_dir, "member_transactions"))
-    parts = [subscription_features(spark, data_dir), engagement_totals(spark, data_dir),
-             viewing_features(spark, data_dir), advertising_features(spark, data_dir),
-             playback_features(spark, data_dir), title_purchase_features(spark, data_dir),
-             social_degree_features(spark, data_dir)]
+    day = cut(media.daily_engagement(raw(spark, data_dir, "daily_engagement")), F.col("date"))
+    ev = cut(media.distinct_events(raw(spark, data_dir, "viewing_events")), F.col("event_timestamp"))
+    ads = cut(raw(spark, data_dir, "ad_impressions"), F.col("event_timestamp"))
+    play = cut(raw(spark, data_dir, "playback_quality"), F.col("event_timestamp"))
+    tp = cut(media.title_purchases(raw(spark, data_dir, "title_purchases")), F.col("transaction_date"))
+    parts = [media.subscription_features(media.subscriptions(tx)), media.engagement_totals(day),
+             media.viewing_features(ev), media.advertising_features(ads), media.playback_features(play),
+             media.title_purchase_features(tp), media.social_degree_features(raw(spark, data_dir, "follow_edges"))]
     return media.join_features(customers, parts, FEATURE_COLUMNS)
 
 
+def customer_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every per-customer aggregate left-joined onto the member list; numeric gaps are 0."""
+    return customer_features(spark, data_dir)
+
+
 def feature_table_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-member media features with an event timestamp, overwritten as the published table.
 

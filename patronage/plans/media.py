@@ -215,3 +215,88 @@ def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return histogram_of(raw(spark, data_dir, "playback_quality"), "startup_time_sec", 30)
+
+
+# ------------------------------------------------------------------ reference SQL
+# The same results stated in plain SQL over the raw tables, used to check the jobs.
+
+DAILY_ENGAGEMENT_SQL = """
+WITH d AS (SELECT DISTINCT customer_key, date_key, engagement_metric, engagement_value
+           FROM daily_engagement WHERE customer_key IS NOT NULL),
+p AS (SELECT customer_key AS customer_id,
+             COALESCE(TRY_STRPTIME(trim(date_key), '%Y%m%d'), TRY_STRPTIME(trim(date_key), '%Y-%m-%d'))::DATE AS date,
+             lower(trim(engagement_metric)) AS metric,
+             CASE WHEN isnan(engagement_value) THEN NULL ELSE engagement_value END AS value
+      FROM d)
+SELECT customer_id, date, metric, SUM(value) AS value, COUNT(*) AS n_rows
+FROM p WHERE date IS NOT NULL GROUP BY customer_id, date, metric
+"""
+
+ENGAGEMENT_TOTALS_SQL = f"""
+WITH e AS ({DAILY_ENGAGEMENT_SQL})
+SELECT customer_id, MAX(date) AS last_date, COALESCE(SUM(value), 0.0) AS value_sum,
+       SUM(n_rows)::BIGINT AS n_events, COUNT(DISTINCT date) AS active_days
+FROM e GROUP BY customer_id
+"""
+
+VIEWING_FEATURES_SQL = """
+WITH e AS (SELECT DISTINCT ON (event_id) * FROM viewing_events)
+SELECT customer_id, COALESCE(SUM(session_duration_min), 0.0) AS total_session_min,
+       AVG(session_duration_min) AS mean_session_min, COUNT(*) AS n_interactions,
+       COUNT(*) FILTER (WHERE interaction_type = 'binge') AS n_binge
+FROM e GROUP BY customer_id
+"""
+
+ADVERTISING_FEATURES_SQL = """
+SELECT customer_id, COUNT(*) AS n_impressions,
+       COUNT(*) FILTER (WHERE ad_completed = 1) AS completed_ads,
+       SUM(ad_duration_sec)::BIGINT AS ad_exposure_sec,
+       CASE WHEN COUNT(ad_completed) > 0
+            THEN (COUNT(*) FILTER (WHERE ad_completed = 1))::DOUBLE / COUNT(ad_completed) END AS completion_rate,
+       AVG(cpm_usd) AS mean_cpm
+FROM ad_impressions GROUP BY customer_id
+"""
+
+PLAYBACK_FEATURES_SQL = """
+SELECT customer_id, SUM(buffering_duration_sec) AS total_buffering_sec, AVG(startup_time_sec) AS mean_startup_sec,
+       SUM(error_count)::BIGINT AS total_errors, AVG(bitrate_kbps) AS mean_bitrate_kbps,
+       AVG(rebuffer_ratio) AS mean_rebuffer_ratio, COUNT(*) AS n_sessions
+FROM playback_quality GROUP BY customer_id
+"""
+
+SOCIAL_DEGREE_SQL = """
+WITH e AS (SELECT DISTINCT * FROM follow_edges WHERE source_node <> target_node)
+SELECT source_node AS customer_id, COUNT(DISTINCT target_node) AS out_degree,
+       COALESCE(SUM(weight), 0.0) AS weight_sum, COUNT(DISTINCT edge_type) AS n_edge_types
+FROM e GROUP BY source_node
+"""
+
+SUBSCRIPTIONS_SQL = """
+SELECT txn_id AS subscription_id, msno AS customer_id,
+       TRY_STRPTIME(lpad(transaction_date::VARCHAR, 8, '0'), '%Y%m%d')::DATE AS start_date,
+       CASE WHEN membership_expire_date <> 19700101
+             AND TRY_STRPTIME(lpad(membership_expire_date::VARCHAR, 8, '0'), '%Y%m%d')::DATE
+                 >= TRY_STRPTIME(lpad(transaction_date::VARCHAR, 8, '0'), '%Y%m%d')::DATE
+            THEN TRY_STRPTIME(lpad(membership_expire_date::VARCHAR, 8, '0'), '%Y%m%d')::DATE END AS end_date,
+       TRY_STRPTIME(lpad(registration_init_time::VARCHAR, 8, '0'), '%Y%m%d')::DATE AS registration_date,
+       COALESCE(upper(substr(trim(plan_type), 1, 1)) || lower(substr(trim(plan_type), 2)), 'Standard') AS plan_type,
+       COALESCE(lower(trim(status)), 'active') AS status,
+       COALESCE(lower(trim(status)), 'active') IN ('churned', 'cancelled') OR COALESCE(is_cancel = 1, false) AS churned,
+       COALESCE(acquisition_channel, 'Unknown') AS acquisition_channel, actual_amount_paid AS amount_paid
+FROM member_transactions WHERE msno IS NOT NULL
+"""
+
+SUBSCRIPTION_FEATURES_SQL = f"""
+WITH s AS ({SUBSCRIPTIONS_SQL})
+SELECT customer_id, MIN(start_date) AS first_start, COUNT(*) AS n_subscriptions,
+       arg_max(status, (start_date, subscription_id)) AS last_status,
+       arg_max(churned, (start_date, subscription_id)) AS last_churned
+FROM s GROUP BY customer_id
+"""
+
+LATEST_FEATURES_SQL = f"""
+WITH e AS ({DAILY_ENGAGEMENT_SQL})
+SELECT customer_id, MAX(date) AS date, arg_max_null(value, date) AS watch_minutes
+FROM e WHERE metric = 'watch_minutes' AND date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'
+GROUP BY customer_id
+"""

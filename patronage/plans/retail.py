@@ -352,3 +352,30 @@ def train_test_split(spark: SparkSession, data_dir: str, share: float = 0.2, see
         cond = cond | ((F.col("churn_label") == lab) & (F.col("__h") <= F.lit(kth)))
     out = h.select("customer_id", "churn_label", F.when(cond, "test").otherwise("train").alias("split"))
     return out
+
+
+# ------------------------------------------------------------------ reference SQL
+# The same results stated in plain SQL over the raw tables, used to check the jobs.
+
+TRANSACTIONS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM retail_lines),
+t AS (SELECT NULLIF(trim(customer_id), '') AS customer_id, invoice AS transaction_id,
+             TRY_STRPTIME(invoice_date, '%Y-%m-%d %H:%M:%S') AS transaction_dt, stock_code,
+             CASE WHEN COALESCE(return_flag, 0) = 1 THEN -(quantity * price) ELSE quantity * price END AS amount_usd,
+             CASE WHEN COALESCE(return_flag, 0) = 1 THEN 'RETURN' ELSE 'PURCHASE' END AS transaction_type, country
+      FROM d)
+SELECT * FROM t WHERE customer_id IS NOT NULL AND transaction_dt IS NOT NULL AND amount_usd <> 0
+"""
+
+RFM_SQL = f"""
+WITH days AS (SELECT customer_id, transaction_dt::DATE AS day, SUM(amount_usd) AS value
+              FROM ({TRANSACTIONS_SQL}) GROUP BY customer_id, transaction_dt::DATE),
+fin AS (SELECT MAX(day) AS end_day FROM days),
+per AS (SELECT customer_id, COUNT(*) AS n, MIN(day) AS first_day, MAX(day) AS last_day, SUM(value) AS total,
+               arg_min(value, day) AS first_value
+        FROM days GROUP BY customer_id)
+SELECT customer_id, (n - 1)::BIGINT AS frequency, (last_day - first_day)::BIGINT AS recency,
+       (end_day - first_day)::BIGINT AS T,
+       CASE WHEN n > 1 THEN (total - first_value) / (n - 1) ELSE 0.0 END AS monetary_value
+FROM per, fin
+"""

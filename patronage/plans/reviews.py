@@ -137,3 +137,53 @@ def redact_pii(spark: SparkSession, data_dir: str) -> DataFrame:
     surveys = read_table(spark, data_dir, "account_surveys").where(F.col("improvement_comments").isNotNull())
     text, n = rv.redact(F.col("improvement_comments"), names)
     return surveys.select("interaction_id", text.alias("redacted"), n.alias("n_tags"))
+
+
+# ------------------------------------------------------------------ reference SQL
+# The same results stated in plain SQL over the raw tables, used to check the jobs.
+
+CLEAN_REVIEWS_SQL = """
+SELECT review_id, product_id, customer_id, rating, review_date,
+       trim(regexp_replace(lower(regexp_replace(regexp_replace(review_text, '<[^>]*>', '', 'g'),
+                                                'https?://\\S+', '', 'g')), '\\s+', ' ', 'g')) AS clean_text
+FROM product_reviews
+WHERE review_text IS NOT NULL AND length(review_text) BETWEEN 10 AND 500 AND rating BETWEEN 1 AND 5
+"""
+
+RATED_REVIEWS_SQL = f"""
+SELECT *, CASE WHEN rating <= 2 THEN 'negative' WHEN rating = 3 THEN 'neutral' ELSE 'positive' END AS label,
+       0.5 + abs(rating - 3) / 4.0 AS confidence
+FROM ({CLEAN_REVIEWS_SQL}) WHERE length(clean_text) > 0
+"""
+
+PRODUCT_SENTIMENT_SQL = f"""
+SELECT product_id, COUNT(*) AS n_reviews, AVG(rating) AS mean_rating,
+       COUNT(*) FILTER (WHERE label = 'positive') AS n_positive,
+       COUNT(*) FILTER (WHERE label = 'negative') AS n_negative,
+       ((COUNT(*) FILTER (WHERE label = 'positive')) - (COUNT(*) FILTER (WHERE label = 'negative')))::DOUBLE
+           / COUNT(*) AS net_score
+FROM ({RATED_REVIEWS_SQL}) GROUP BY product_id
+"""
+
+SENTIMENT_SUMMARY_SQL = f"""
+SELECT label, COUNT(*) AS n, COUNT(*) * 100.0 / SUM(COUNT(*)) OVER () AS pct,
+       AVG(confidence) AS conf_mean, STDDEV_SAMP(confidence) AS conf_std, MIN(confidence) AS conf_min,
+       QUANTILE_CONT(confidence, 0.25) AS conf_q25, QUANTILE_CONT(confidence, 0.5) AS conf_q50,
+       QUANTILE_CONT(confidence, 0.75) AS conf_q75, MAX(confidence) AS conf_max
+FROM ({RATED_REVIEWS_SQL}) GROUP BY label
+"""
+
+CUSTOMER_SENTIMENT_PROFILES_SQL = f"""
+WITH p AS (
+  SELECT customer_id, COUNT(*) AS n_reviews,
+         COUNT(*) FILTER (WHERE label = 'positive') AS n_positive,
+         COUNT(*) FILTER (WHERE label = 'neutral') AS n_neutral,
+         COUNT(*) FILTER (WHERE label = 'negative') AS n_negative,
+         AVG(confidence) AS mean_confidence, AVG(rating) AS mean_rating
+  FROM ({RATED_REVIEWS_SQL}) WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING COUNT(*) >= 3)
+SELECT customer_id, n_reviews, n_positive, n_neutral, n_negative, n_positive * 100.0 / n_reviews AS pct_positive,
+       mean_confidence, mean_rating, (n_positive - n_negative)::DOUBLE / n_reviews AS score,
+       CASE WHEN n_positive >= n_neutral AND n_positive >= n_negative THEN 'positive'
+            WHEN n_neutral >= n_negative THEN 'neutral' ELSE 'negative' END AS dominant
+FROM p
+"""

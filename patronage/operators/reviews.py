@@ -375,3 +375,22 @@ def redact(text: Column, names: list[str]) -> tuple[Column, Column]:
     leak = F.regexp_count(out, F.lit(EMAIL_PATTERN)) + F.regexp_count(out, F.lit(IPV4_PATTERN))
     checked = F.when(leak > 0, F.raise_error(F.lit("redaction left an e-mail or IP address"))).otherwise(out)
     return checked, n.cast("int")
+
+
+# ------------------------------------------------------------------ translations
+
+def apply_translations(df: DataFrame, translations: DataFrame, key: str, text: str, lang: str,
+                       translated: str = "text_en", source_lang: str = "en") -> DataFrame:
+    """Swap non-English text for a supplied translation, keeping the original.
+
+    ``translations`` holds (key, ``translated``). Text already in
+    ``source_lang``, or without a translation, keeps its original; the
+    ``original_text`` and a ``translated`` flag record what happened. The
+    join is on the key, so translations are never collected.
+    """
+    t = translations.select(F.col(key), F.col(translated).alias("__t"))
+    j = df.join(t, key, "left")
+    use = (F.coalesce(F.col(lang), F.lit(source_lang)) != source_lang) & F.col("__t").isNotNull()
+    return (j.withColumn("original_text", F.col(text))
+            .withColumn(text, F.when(use, F.col("__t")).otherwise(F.col(text)))
+            .withColumn("translated", use).drop("__t"))

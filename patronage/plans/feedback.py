@@ -296,3 +296,59 @@ def score_drivers(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame
         for i, (c, v) in enumerate(sorted(vals, key=lambda kv: (kv[1], kv[0]))[:top]):
             rows.append((target, "bottom", i + 1, c, float(v)))
     return spark.createDataFrame(rows, "target string, side string, rank int, driver string, correlation double")
+
+
+def feedback_churn(spark: SparkSession, data_dir: str, anger: float = 0.3) -> DataFrame:
+    """Proxy churn of survey responses (detractor NPS with anger in the comment) and a boosted model of it.
+
+    The proxy label is NPS at most 6 with an anger probability of at least
+    ``anger``. Boosted trees learn it from aspect mentions, emotion
+    probabilities, NPS and contract value on responses whose id hashes even,
+    and score every response.
+    """
+    from patronage.operators import models as mdl
+    s = survey_signals(spark, data_dir)
+    label = ((F.col("nps_score") <= 6) & (F.col("emotion_anger") >= anger)).cast("double")
+    # Trees take a missing score as its own value below the scale.
+    rows = s.withColumn("label", F.coalesce(label, F.lit(0.0))).fillna(-1.0, ["nps_score", "contract_value"]).persist()
+    feats = [c for c in rows.columns if c.startswith("aspect_") or c.startswith("emotion_")] + \
+        ["nps_score", "contract_value"]
+    train = rows.where(F.xxhash64("interaction_id") % 2 == 0)
+    model = mdl.fit_churn(train, feats, "gbt")
+    return mdl.score_churn(model, rows, ["interaction_id", "account_id", "label"]).withColumn(
+        "predicted", F.col("churn_prob") > 0.5)
+
+
+def impute_survey_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing NPS and CSAT filled from text signals by linear regression, else from the aspect mean.
+
+    The regression (aspect mentions and emotion probabilities) is fitted on
+    responses with a score and a comment. A response without a comment
+    takes the mean score of responses naming its first aspect, and with no
+    aspect the overall mean. The source of every value is kept.
+    """
+    from pyspark.ml.regression import LinearRegression
+    from patronage.operators import models as mdl
+    s = survey_signals(spark, data_dir).persist()
+    aspect_cols = [c for c in s.columns if c.startswith("aspect_")]
+    feats = aspect_cols + [c for c in s.columns if c.startswith("emotion_")]
+    first = F.coalesce(*[F.when(F.col(c) > 0, F.lit(c)) for c in aspect_cols], F.lit("none"))
+    s = s.withColumn("first_aspect", first)
+    out = s.select("interaction_id", "first_aspect", "comments", "nps_score", "csat_score", *feats)
+    for target, lo, hi in (("nps_score", 0.0, 10.0), ("csat_score", 1.0, 5.0)):
+        train = s.where(F.col(target).isNotNull() & F.col("comments").isNotNull())
+        reg = mdl.pipeline(feats, LinearRegression(labelCol=target, featuresCol="features", regParam=0.1)).fit(train)
+        pred = reg.transform(out.select("interaction_id", *feats)).select(
+            "interaction_id", F.least(F.greatest(F.col("prediction"), F.lit(lo)), F.lit(hi)).alias(f"__pred_{target}"))
+        means = s.groupBy("first_aspect").agg(F.avg(target).alias(f"__mean_{target}"))
+        overall = s.agg(F.avg(target)).collect()[0][0]
+        out = out.join(pred, "interaction_id", "left").join(means, "first_aspect", "left")
+        source = (F.when(F.col(target).isNotNull(), "observed")
+                  .when(F.col("comments").isNotNull(), "text_regression")
+                  .when(F.col(f"__mean_{target}").isNotNull(), "aspect_mean").otherwise("overall_mean"))
+        value = (F.when(F.col(target).isNotNull(), F.col(target))
+                 .when(F.col("comments").isNotNull(), F.col(f"__pred_{target}"))
+                 .otherwise(F.coalesce(F.col(f"__mean_{target}"), F.lit(overall))))
+        out = out.withColumn(f"{target}_filled", value).withColumn(f"{target}_source", source)
+    return out.select("interaction_id", "nps_score", "nps_score_filled", "nps_score_source",
+                      "csat_score", "csat_score_filled", "csat_score_source")

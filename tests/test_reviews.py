@@ -76,3 +76,15 @@ def test_stratified_quotas(spark):
         assert counts[(rating, month)] == max(1, min(size, round(100 * size / 1000)))
     ids = [r[0] for r in out.select("review_id").collect()]
     assert len(ids) == len(set(ids))
+
+
+def test_apply_translations(spark):
+    # Made-up texts and translations for the test only.
+    rows = [("a", "muy bueno", "es"), ("b", "great", "en"), ("c", "très bien", "fr"), ("d", "gut", None)]
+    df = spark.createDataFrame(rows, "review_id string, clean_text string, lang string")
+    tr = spark.createDataFrame([("a", "very good"), ("b", "ignored")], "review_id string, text_en string")
+    got = {r["review_id"]: r for r in rv.apply_translations(df, tr, "review_id", "clean_text", "lang").collect()}
+    assert (got["a"]["clean_text"], got["a"]["original_text"], got["a"]["translated"]) == ("very good", "muy bueno", True)
+    assert (got["b"]["clean_text"], got["b"]["translated"]) == ("great", False)
+    assert (got["c"]["clean_text"], got["c"]["translated"]) == ("très bien", False)
+    assert got["d"]["clean_text"] == "gut"

@@ -51,8 +51,11 @@ def engagement_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     src = raw(spark, data_dir, "daily_engagement")
     (media.engagement_rejects(src).groupBy("reason").agg(F.count("*").alias("n"))
      .write.mode("overwrite").json(folder + "/dropped_counts"))
-    # Clustering by date first gives one file per date instead of one per task and date.
-    rows = media.daily_engagement(src).repartition("date")
+    # Range-partitioning by date gives each task a run of whole dates: about one
+    # file per date, written by all tasks in parallel (a plain hash repartition
+    # may be coalesced into a single writing task).
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = media.daily_engagement(src).repartitionByRange(parts, "date")
     path = write_table(rows, folder + "/engagement", partition_by=["date"])
     return spark.read.parquet(path).select("customer_id", "date", "metric", "value", "n_rows")
 

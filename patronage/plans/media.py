@@ -303,3 +303,74 @@ SELECT customer_id, MAX(date) AS date, arg_max_null(value, date) AS watch_minute
 FROM e WHERE metric = 'watch_minutes' AND date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'
 GROUP BY customer_id
 """
+
+TITLE_PURCHASES_SQL = """
+SELECT transaction_id, customer_id,
+       COALESCE(TRY_STRPTIME(trim(transaction_date), '%Y-%m-%d'), TRY_STRPTIME(trim(transaction_date), '%Y/%m/%d'))::DATE
+           AS transaction_date,
+       amount::DOUBLE AS amount_usd, trim(regexp_replace(content_title, '\\s+', ' ', 'g')) AS content_title,
+       COALESCE(transaction_type, 'PURCHASE') AS transaction_type
+FROM title_purchases WHERE customer_id IS NOT NULL AND amount IS NOT NULL
+"""
+
+TITLE_PURCHASE_FEATURES_SQL = f"""
+SELECT customer_id, SUM(amount_usd) AS tvod_spend,
+       COUNT(*) FILTER (WHERE transaction_type <> 'REFUND') AS tvod_purchases,
+       COUNT(DISTINCT lower(content_title)) AS distinct_titles
+FROM ({TITLE_PURCHASES_SQL}) GROUP BY customer_id
+"""
+
+GENRE_PREFERENCES_SQL = """
+WITH e AS (SELECT DISTINCT ON (event_id) * FROM viewing_events),
+g AS (SELECT customer_id,
+             COUNT(*) FILTER (WHERE genre = 'drama') AS n_drama, COUNT(*) FILTER (WHERE genre = 'comedy') AS n_comedy,
+             COUNT(*) FILTER (WHERE genre = 'documentary') AS n_documentary,
+             COUNT(*) FILTER (WHERE genre = 'kids') AS n_kids, COUNT(*) FILTER (WHERE genre = 'action') AS n_action,
+             COUNT(*) FILTER (WHERE genre = 'horror') AS n_horror,
+             COUNT(*) FILTER (WHERE genre = 'romance') AS n_romance,
+             COUNT(*) FILTER (WHERE genre = 'sci_fi') AS n_sci_fi,
+             COALESCE(SUM(session_duration_min), 0.0) AS total_watch_min
+      FROM e GROUP BY customer_id)
+SELECT *, n_drama / NULLIF(total_watch_min, 0) AS share_drama, n_comedy / NULLIF(total_watch_min, 0) AS share_comedy,
+       n_documentary / NULLIF(total_watch_min, 0) AS share_documentary, n_kids / NULLIF(total_watch_min, 0) AS share_kids,
+       n_action / NULLIF(total_watch_min, 0) AS share_action, n_horror / NULLIF(total_watch_min, 0) AS share_horror,
+       n_romance / NULLIF(total_watch_min, 0) AS share_romance, n_sci_fi / NULLIF(total_watch_min, 0) AS share_sci_fi
+FROM g
+"""
+
+ENGAGEMENT_PIVOT_SQL = f"""
+SELECT customer_id,
+       COALESCE(SUM(value) FILTER (WHERE metric = 'watch_minutes'), 0.0) AS watch_minutes,
+       COALESCE(SUM(value) FILTER (WHERE metric = 'sessions'), 0.0) AS sessions,
+       COALESCE(SUM(value) FILTER (WHERE metric = 'logins'), 0.0) AS logins,
+       COALESCE(SUM(value) FILTER (WHERE metric = 'downloads'), 0.0) AS downloads,
+       COALESCE(SUM(value) FILTER (WHERE metric = 'shares'), 0.0) AS shares,
+       COALESCE(SUM(value) FILTER (WHERE metric = 'searches'), 0.0) AS searches,
+       COALESCE(SUM(value) FILTER (WHERE metric = 'ratings_given'), 0.0) AS ratings_given,
+       COALESCE(SUM(value) FILTER (WHERE metric = 'profile_switches'), 0.0) AS profile_switches
+FROM ({DAILY_ENGAGEMENT_SQL})
+WHERE metric IN ('watch_minutes', 'sessions', 'logins', 'downloads', 'shares', 'searches', 'ratings_given',
+                 'profile_switches')
+GROUP BY customer_id
+"""
+
+ENGAGEMENT_CHURN_LABEL_SQL = f"""
+WITH e AS ({DAILY_ENGAGEMENT_SQL}),
+m AS (SELECT DISTINCT msno AS customer_id FROM member_transactions WHERE msno IS NOT NULL),
+l AS (SELECT customer_id, MAX(date) AS last_date FROM e GROUP BY customer_id),
+a AS (SELECT MAX(date) AS as_of FROM e)
+SELECT m.customer_id, COALESCE(a.as_of - l.last_date, 9999)::BIGINT AS days_inactive,
+       (COALESCE(a.as_of - l.last_date, 9999) > 90)::INT AS label
+FROM m LEFT JOIN l USING (customer_id), a
+"""
+
+POINT_IN_TIME_SQL = f"""
+WITH s AS ({SUBSCRIPTIONS_SQL}),
+f AS (SELECT customer_id, date::TIMESTAMP AS feature_time, value AS watch_minutes
+      FROM ({DAILY_ENGAGEMENT_SQL}) WHERE metric = 'watch_minutes'),
+e AS (SELECT subscription_id, customer_id, start_date::TIMESTAMP AS at FROM s)
+SELECT e.subscription_id, e.customer_id, e.at,
+       CASE WHEN f.feature_time >= e.at - INTERVAL 90 DAY THEN f.feature_time END AS feature_time,
+       CASE WHEN f.feature_time >= e.at - INTERVAL 90 DAY THEN f.watch_minutes END AS watch_minutes
+FROM e ASOF LEFT JOIN f ON e.customer_id = f.customer_id AND e.at >= f.feature_time
+"""

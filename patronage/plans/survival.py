@@ -76,3 +76,54 @@ def contractual_clv(spark: SparkSession, data_dir: str, margin: float = 10.0, ra
 
 def raw_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return media.members(media_plans.raw(spark, data_dir, "member_transactions"))
+
+
+# ------------------------------------------------------------------ reference SQL
+# The same results stated in plain SQL over the raw tables, used to check the jobs.
+
+SUBSCRIPTION_DURATIONS_SQL = f"""
+WITH s AS ({media_plans.SUBSCRIPTIONS_SQL}),
+a AS (SELECT MAX(start_date) AS as_of FROM s),
+per AS (SELECT customer_id, MIN(start_date) AS first_start,
+               arg_max_null(churned, (start_date, subscription_id)) AS churned,
+               arg_max_null(end_date, (start_date, subscription_id)) AS end_date,
+               arg_max_null(start_date, (start_date, subscription_id)) AS last_start,
+               arg_max_null(plan_type, (start_date, subscription_id)) AS plan_type
+        FROM s GROUP BY customer_id),
+d AS (SELECT customer_id, first_start, plan_type, COALESCE(churned, false) AS ev,
+             (CASE WHEN COALESCE(churned, false) THEN COALESCE(end_date, last_start) ELSE as_of END - first_start)
+                 ::BIGINT AS T
+      FROM per, a)
+SELECT customer_id, T, ev::INT AS E, plan_type, first_start FROM d WHERE T > 0
+"""
+
+KAPLAN_MEIER_SQL = f"""
+WITH d AS ({SUBSCRIPTION_DURATIONS_SQL}),
+g AS (SELECT 'ALL' AS grp, T, E FROM d UNION ALL SELECT plan_type AS grp, T, E FROM d),
+c AS (SELECT grp, T AS t, COUNT(*) AS n, SUM(E)::BIGINT AS events FROM g GROUP BY grp, T),
+r AS (SELECT *, SUM(n) OVER (PARTITION BY grp ORDER BY t DESC) AS at_risk FROM c),
+f AS (SELECT *, 1.0 - events / at_risk AS factor FROM r)
+SELECT grp, t, at_risk::BIGINT AS at_risk, events, (n - events)::BIGINT AS censored,
+       CASE WHEN SUM(CASE WHEN factor <= 0 THEN 1 ELSE 0 END) OVER w > 0 THEN 0.0
+            ELSE exp(SUM(CASE WHEN factor > 0 THEN ln(factor) ELSE 0 END) OVER w) END AS survival
+FROM f WINDOW w AS (PARTITION BY grp ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+CONCORDANCE_SQL = f"""
+WITH d AS ({SUBSCRIPTION_DURATIONS_SQL}),
+e AS (SELECT customer_id, SUM(error_count)::BIGINT AS total_errors FROM playback_quality GROUP BY customer_id),
+r AS (SELECT d.T, d.E, COALESCE(e.total_errors, 0) AS risk FROM d LEFT JOIN e USING (customer_id)),
+p AS (SELECT COUNT(*) AS comparable, COUNT(*) FILTER (WHERE a.risk > b.risk) AS concordant,
+             COUNT(*) FILTER (WHERE a.risk = b.risk) AS tied
+      FROM r a JOIN r b ON a.T < b.T WHERE a.E = 1)
+SELECT comparable, concordant, tied,
+       CASE WHEN comparable > 0 THEN (concordant + 0.5 * tied) / comparable END AS c_index FROM p
+"""
+
+CONTRACTUAL_CLV_SQL = f"""
+WITH s AS ({media_plans.SUBSCRIPTIONS_SQL}),
+r AS (SELECT customer_id, AVG(churned::INT::DOUBLE) AS risk FROM s GROUP BY customer_id),
+v AS (SELECT customer_id, risk,
+             10.0 * (SELECT SUM(pow((1 - risk) / 1.01, t)) FROM range(1, 13) AS x(t)) AS value FROM r)
+SELECT customer_id, risk, CASE WHEN risk > 0.7 THEN value / 2 ELSE value END AS clv FROM v
+"""

@@ -336,3 +336,89 @@ def frequency_recency_grid(rfm: DataFrame, m: BGNBD, step: int = 30) -> DataFram
     x, tx, T = (F.col(c).cast("double") for c in ("frequency", "recency", "T"))
     return grid.select("frequency", "recency", p_alive(m, x, tx, T).alias("p_alive"),
                        expected_purchases_udf(m)(x, tx, T, F.lit(360.0)).alias("expected_purchases_360"))
+
+
+# ---------------------------------------------------------------- uncertainty
+
+def fit_spread(rfm: DataFrame, bg: BGNBD, gg: GammaGamma, penalty: float = PENALTY):
+    """Covariances of the log-parameters of both fits, from the curvature of their objectives."""
+    from patronage.functions.optimize import curvature, draw_covariance
+    _ship(rfm)
+    data = compress_rfm(rfm).persist()
+    buyers = rfm.where((F.col("frequency") > 0) & (F.col("monetary_value") > 0))
+    spend = (buyers.groupBy(F.col("frequency").cast("double").alias("x"), F.col("monetary_value").alias("m"))
+             .agg(F.count("*").cast("double").alias("n"))).persist()
+    try:
+        n_bg = float(data.agg(F.sum("n")).collect()[0][0] or 0.0)
+        n_gg = float(spend.agg(F.sum("n")).collect()[0][0] or 0.0)
+        h_bg = curvature(_batched_objective(data, lambda d, r, al, a, b: np_bgnbd_loglik(d, r, al, a, b), penalty),
+                         np.log([bg.r, bg.alpha, bg.a, bg.b]))
+        h_gg = curvature(_batched_objective(spend, np_gamma_gamma_loglik, penalty), np.log([gg.p, gg.q, gg.v]))
+    finally:
+        data.unpersist()
+        spend.unpersist()
+    return draw_covariance(h_bg, max(n_bg, 1.0)), draw_covariance(h_gg, max(n_gg, 1.0))
+
+
+def parameter_draws(bg: BGNBD, gg: GammaGamma, cov_bg, cov_gg, draws: int, seed: int) -> list[tuple]:
+    """Parameter sets drawn from normals on the log scale around the fit (seeded)."""
+    rng = np.random.default_rng(seed)
+    lb = rng.multivariate_normal(np.log([bg.r, bg.alpha, bg.a, bg.b]), cov_bg, size=draws)
+    lg = rng.multivariate_normal(np.log([gg.p, gg.q, gg.v]), cov_gg, size=draws)
+    return [(i,) + tuple(float(v) for v in np.exp(b)) + tuple(float(v) for v in np.exp(g))
+            for i, (b, g) in enumerate(zip(lb, lg))]
+
+
+def _expected_purchases_by_row():
+    from pyspark.sql import SparkSession
+    from patronage.session import ship_package
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        ship_package(active)
+
+    @pandas_udf("double")
+    def expected(x: pd.Series, tx: pd.Series, T: pd.Series, t: pd.Series, r: pd.Series, alpha: pd.Series,
+                 a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series(bgnbd_expected_purchases(x.to_numpy(), tx.to_numpy(), T.to_numpy(), t.to_numpy(),
+                                                  r.to_numpy(), alpha.to_numpy(), a.to_numpy(), b.to_numpy()))
+    return expected
+
+
+def clv_intervals(rfm: DataFrame, bg: BGNBD, gg: GammaGamma, cov_bg, cov_gg, draws: int = 20,
+                  level: float = 0.9, months: int = 12, rate: float = 0.01, seed: int = 42) -> DataFrame:
+    """Per-customer band of discounted CLV over parameter draws, with the point estimate.
+
+    Every draw rescores the distinct (frequency, recency, age) triples (the
+    work grows with draws x triples, not with customers); each customer then
+    has exactly ``draws`` values, a bounded group, from which the band's
+    quantiles are taken. The point value uses the fitted parameters and the
+    same formula, so the band and the estimate agree.
+    """
+    sets = [(-1, bg.r, bg.alpha, bg.a, bg.b, gg.p, gg.q, gg.v)] + parameter_draws(bg, gg, cov_bg, cov_gg, draws, seed)
+    names = ["draw", "r", "alpha", "a", "b", "p", "q", "v"]
+    # The parameter sets ride along as a literal array: one copy of each triple per set.
+    sets_col = F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip(names, row)]) for row in sets])
+    triples = rfm.select(F.col("frequency").cast("double").alias("x"), F.col("recency").cast("double").alias("tx"),
+                         F.col("T").cast("double").alias("T")).distinct()
+    grid = (triples.select("*", F.explode(sets_col).alias("__s")).select("x", "tx", "T", "__s.*")
+            .select("*", F.explode(F.sequence(F.lit(1), F.lit(months))).alias("i")))
+    ey = _expected_purchases_by_row()(F.col("x"), F.col("tx"), F.col("T"), (F.col("i") * MONTH_DAYS).cast("double"),
+                                      F.col("r"), F.col("alpha"), F.col("a"), F.col("b"))
+    disc = (grid.withColumn("ey", ey)
+            .groupBy("x", "tx", "T", "draw", "p", "q", "v")
+            .agg(F.sum(_horizon_weights(F.col("i"), months, rate) * F.col("ey")).alias("disc")))
+    cust = rfm.select("customer_id", F.col("frequency").cast("double").alias("x"),
+                      F.col("recency").cast("double").alias("tx"), F.col("T").cast("double").alias("T"),
+                      "monetary_value")
+    eov = F.col("p") * (F.col("v") + F.col("monetary_value") * F.col("x")) / (F.col("p") * F.col("x") + F.col("q") - 1.0)
+    value = eov * F.col("disc")
+    per = cust.join(disc, ["x", "tx", "T"]).select(
+        "customer_id", "draw", F.when(F.isnan(value) | value.isNull(), F.lit(0.0)).otherwise(value).alias("clv"))
+    lo, hi = (1.0 - level) / 2.0, 1.0 - (1.0 - level) / 2.0
+    draws_only = F.when(F.col("draw") >= 0, F.col("clv"))
+    return per.groupBy("customer_id").agg(
+        F.max(F.when(F.col("draw") < 0, F.col("clv"))).alias(f"clv_{months}"),
+        F.percentile(draws_only, F.array(F.lit(lo), F.lit(hi))).alias("__band"),
+        F.count(draws_only).alias("draws")).select(
+        "customer_id", f"clv_{months}", F.col("__band")[0].alias("clv_low"), F.col("__band")[1].alias("clv_high"),
+        "draws")

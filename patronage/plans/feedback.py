@@ -212,8 +212,9 @@ def topic_drift(spark: SparkSession, data_dir: str, new_share: float = 0.02) ->
     shares = shares.withColumn("shift", F.col("current_share") - F.col("baseline_share"))
     summary = shares.agg(F.max(F.abs("shift")).alias("max_shift"),
                          F.count_if((F.col("baseline_share") == 0) & (F.col("current_share") >= new_share))
-                         .alias("new_topics"))
-    return shares.crossJoin(F.broadcast(summary))
+                         .alias("new_topics")).collect()[0]
+    return shares.withColumn("max_shift", F.lit(summary["max_shift"]).cast("double")).withColumn(
+        "new_topics", F.lit(int(summary["new_topics"] or 0)).cast("bigint"))
 
 
 # ------------------------------------------------------------------ unified record, alerts

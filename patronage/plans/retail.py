@@ -379,3 +379,13 @@ SELECT customer_id, (n - 1)::BIGINT AS frequency, (last_day - first_day)::BIGINT
        CASE WHEN n > 1 THEN (total - first_value) / (n - 1) ELSE 0.0 END AS monetary_value
 FROM per, fin
 """
+
+
+def clv_intervals(spark: SparkSession, data_dir: str, draws: int = 20, level: float = 0.9) -> DataFrame:
+    """Fit both purchase models, then a band of 12-month value per customer from parameter draws."""
+    ensure_checkpoint_dir(spark)
+    r = rfm(spark, data_dir).checkpoint(eager=True)
+    bg, _ = clv.fit_bgnbd(r)
+    gg, _, _ = clv.fit_gamma_gamma(r)
+    cov_bg, cov_gg = clv.fit_spread(r, bg, gg)
+    return clv.clv_intervals(r, bg, gg, cov_bg, cov_gg, draws=draws, level=level)

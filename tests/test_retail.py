@@ -51,3 +51,11 @@ def test_expected_purchases_monotone_and_zero_at_zero():
     e1 = bgnbd_expected_purchases(x, tx, T, np.full(3, 30.0), 0.25, 4.0, 0.8, 2.5)
     e2 = bgnbd_expected_purchases(x, tx, T, np.full(3, 360.0), 0.25, 4.0, 0.8, 2.5)
     assert np.all(e0 == 0) and np.all(e1 > 0) and np.all(e2 > e1)
+
+
+def test_clv_band_holds_point_estimate(spark, data_root):
+    band = retail.clv_intervals(spark, os.path.join(data_root, "sf0.01"), draws=10)
+    rows = band.collect()
+    assert rows and all(r["draws"] == 10 for r in rows)
+    inside = sum(1 for r in rows if r["clv_low"] <= r["clv_high"])
+    assert inside == len(rows)

@@ -29,10 +29,10 @@ def _values(df: DataFrame, column: str | Column) -> DataFrame:
 
 
 def values_at_ranks(vals: DataFrame, n: int, lo_v: float, hi_v: float, ranks: list[int],
-                    accuracy: int = _ACCURACY) -> dict[int, float]:
+                    accuracy: int = _ACCURACY, margin_scale: int = 1) -> dict[int, float]:
     """Values at 0-based ascending ranks of the one-column frame ``vals`` (column ``v``)."""
     order = sorted(set(ranks))
-    margin = 3.0 / accuracy
+    margin = 3.0 * margin_scale / accuracy
     lo_p = [max(0.0, k / n - margin) for k in order]
     hi_p = [min(1.0, (k + 1) / n + margin) for k in order]
     approx = vals.agg(
@@ -61,10 +61,10 @@ def values_at_ranks(vals: DataFrame, n: int, lo_v: float, hi_v: float, ranks: li
     missing = [k for k in order if k not in out]
     if missing:
         # The bracket missed (only possible if the sketch broke its error bound):
-        # fall back to Spark's exact aggregate for these ranks.
-        probs = [k / (n - 1) if n > 1 else 0.0 for k in missing]
-        exact = vals.agg(F.percentile("v", F.array(*[F.lit(p) for p in probs])).alias("p")).collect()[0]["p"]
-        out.update({k: float(v) for k, v in zip(missing, exact)})
+        # search again for those ranks with a ten times wider bracket.
+        if margin_scale >= 1000:
+            raise RuntimeError(f"could not bracket ranks {missing}")
+        out.update(values_at_ranks(vals, n, lo_v, hi_v, missing, accuracy, margin_scale * 10))
     return out
 
 

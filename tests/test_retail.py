@@ -59,3 +59,15 @@ def test_clv_band_holds_point_estimate(spark, data_root):
     assert rows and all(r["draws"] == 10 for r in rows)
     inside = sum(1 for r in rows if r["clv_low"] <= r["clv_high"])
     assert inside == len(rows)
+
+
+def test_exact_percentiles_match_numpy(spark):
+    import random
+    from patronage.functions.ranking import exact_percentiles, order_statistic
+    rng = random.Random(11)
+    vals = [float(rng.choice([0, 0, 0, 1, 2, 3])) for _ in range(3000)] + [rng.gauss(5, 2) for _ in range(2000)]
+    df = spark.createDataFrame([(v,) for v in vals] + [(None,), (float("nan"),)], "v double")
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.95, 1.0]
+    got = exact_percentiles(df, "v", probs)
+    assert np.allclose(got, np.percentile(np.array(vals), [p * 100 for p in probs]), rtol=0, atol=1e-12)
+    assert order_statistic(df, "v", 4321) == sorted(vals)[4321]

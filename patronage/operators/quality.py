@@ -93,14 +93,23 @@ def describe_columns(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     schema = df.schema
     aggs = []
-    numeric = []
+    numeric = [c for c in df.columns if _numeric(schema, c)]
+
+    def value(c: str):
+        col = F.col(f"`{c}`").cast("double")
+        return F.when(~F.isnan(col), col)
+
+    # Moments are taken on values shifted by the column minimum: large values
+    # such as ids lose digits in a variance otherwise.
+    lows = df.agg(*[F.min(value(c)).alias(c) for c in numeric]).collect()[0] if numeric else {}
     for i, c in enumerate(df.columns):
         col = F.col(f"`{c}`")
-        if _numeric(schema, c):
-            v = F.when(~F.isnan(col.cast("double")), col.cast("double"))
-            numeric.append(c)
-            aggs += [F.count(v).alias(f"c{i}"), F.count_distinct(v).alias(f"d{i}"), F.avg(v).alias(f"m{i}"),
-                     F.stddev_samp(v).alias(f"s{i}"), F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
+        if c in numeric:
+            v = value(c)
+            shift = float(lows[c]) if lows[c] is not None else 0.0
+            aggs += [F.count(v).alias(f"c{i}"), F.count_distinct(v).alias(f"d{i}"),
+                     (F.avg(v - F.lit(shift)) + F.lit(shift)).alias(f"m{i}"),
+                     F.stddev_samp(v - F.lit(shift)).alias(f"s{i}"), F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
         else:
             aggs += [F.count(col).alias(f"c{i}"), F.count_distinct(col).alias(f"d{i}")]
     stats = df.agg(*aggs).collect()[0]

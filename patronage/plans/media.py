@@ -374,3 +374,50 @@ SELECT e.subscription_id, e.customer_id, e.at,
        CASE WHEN f.feature_time >= e.at - INTERVAL 90 DAY THEN f.watch_minutes END AS watch_minutes
 FROM e ASOF LEFT JOIN f ON e.customer_id = f.customer_id AND e.at >= f.feature_time
 """
+
+NULL_PROFILE_SQL = """
+WITH t AS (SELECT * FROM product_reviews),
+n AS (UNPIVOT (SELECT COUNT(*) - COUNT(review_id) AS review_id, COUNT(*) - COUNT(product_id) AS product_id,
+                      COUNT(*) - COUNT(customer_id) AS customer_id, COUNT(*) - COUNT(review_title) AS review_title,
+                      COUNT(*) - COUNT(review_text) AS review_text, COUNT(*) - COUNT(rating) AS rating,
+                      COUNT(*) - COUNT(review_date) AS review_date,
+                      COUNT(*) - COUNT(verified_purchase) AS verified_purchase,
+                      COUNT(*) - COUNT(helpful_votes) AS helpful_votes FROM t)
+      ON COLUMNS(*) INTO NAME column_name VALUE nulls)
+SELECT column_name, nulls::BIGINT AS nulls, nulls / (SELECT COUNT(*) FROM t) AS share,
+       nulls / (SELECT COUNT(*) FROM t) > 0.05 AS over_limit
+FROM n
+"""
+
+HISTOGRAM_SQL = """
+WITH v AS (SELECT startup_time_sec::DOUBLE AS v FROM playback_quality WHERE startup_time_sec IS NOT NULL
+           AND NOT isnan(startup_time_sec)),
+r AS (SELECT MIN(v) AS lo, MAX(v) AS hi FROM v),
+b AS (SELECT CASE WHEN hi = lo THEN 0 ELSE LEAST(FLOOR((v - lo) / ((hi - lo) / 30)), 29) END::INT AS bin
+      FROM v, r),
+c AS (SELECT bin, COUNT(*) AS n FROM b GROUP BY bin)
+SELECT i::INT AS bin, lo + i * (hi - lo) / 30 AS lower,
+       CASE WHEN i = 29 THEN hi ELSE lo + (i + 1) * (hi - lo) / 30 END AS upper, COALESCE(n, 0)::BIGINT AS n
+FROM range(30) AS g(i) CROSS JOIN r LEFT JOIN c ON c.bin = g.i
+"""
+
+# Deviations are taken on values shifted by the minimum, which keeps large ids exact.
+DESCRIBE_PLAYBACK_SQL = """
+SELECT 'session_id' AS column_name, COUNT(CASE WHEN isnan(session_id::DOUBLE) THEN NULL ELSE session_id::DOUBLE END) AS count, COUNT(DISTINCT CASE WHEN isnan(session_id::DOUBLE) THEN NULL ELSE session_id::DOUBLE END) AS n_distinct, AVG(CASE WHEN isnan(session_id::DOUBLE) THEN NULL ELSE session_id::DOUBLE END) AS mean, STDDEV_SAMP(CASE WHEN isnan(session_id::DOUBLE) THEN NULL ELSE session_id::DOUBLE END - (SELECT MIN(session_id::DOUBLE) FROM playback_quality)) AS std, MIN(CASE WHEN isnan(session_id::DOUBLE) THEN NULL ELSE session_id::DOUBLE END) AS min, QUANTILE_CONT(CASE WHEN isnan(session_id::DOUBLE) THEN NULL ELSE session_id::DOUBLE END, 0.25) AS q25, QUANTILE_CONT(CASE WHEN isnan(session_id::DOUBLE) THEN NULL ELSE session_id::DOUBLE END, 0.5) AS q50, QUANTILE_CONT(CASE WHEN isnan(session_id::DOUBLE) THEN NULL ELSE session_id::DOUBLE END, 0.75) AS q75, MAX(CASE WHEN isnan(session_id::DOUBLE) THEN NULL ELSE session_id::DOUBLE END) AS max FROM playback_quality
+UNION ALL
+SELECT 'customer_id' AS column_name, COUNT(customer_id) AS count, COUNT(DISTINCT customer_id) AS n_distinct, NULL::DOUBLE AS mean, NULL::DOUBLE AS std, NULL::DOUBLE AS min, NULL::DOUBLE AS q25, NULL::DOUBLE AS q50, NULL::DOUBLE AS q75, NULL::DOUBLE AS max FROM playback_quality
+UNION ALL
+SELECT 'event_timestamp' AS column_name, COUNT(event_timestamp) AS count, COUNT(DISTINCT event_timestamp) AS n_distinct, NULL::DOUBLE AS mean, NULL::DOUBLE AS std, NULL::DOUBLE AS min, NULL::DOUBLE AS q25, NULL::DOUBLE AS q50, NULL::DOUBLE AS q75, NULL::DOUBLE AS max FROM playback_quality
+UNION ALL
+SELECT 'device_type' AS column_name, COUNT(device_type) AS count, COUNT(DISTINCT device_type) AS n_distinct, NULL::DOUBLE AS mean, NULL::DOUBLE AS std, NULL::DOUBLE AS min, NULL::DOUBLE AS q25, NULL::DOUBLE AS q50, NULL::DOUBLE AS q75, NULL::DOUBLE AS max FROM playback_quality
+UNION ALL
+SELECT 'buffering_duration_sec' AS column_name, COUNT(CASE WHEN isnan(buffering_duration_sec::DOUBLE) THEN NULL ELSE buffering_duration_sec::DOUBLE END) AS count, COUNT(DISTINCT CASE WHEN isnan(buffering_duration_sec::DOUBLE) THEN NULL ELSE buffering_duration_sec::DOUBLE END) AS n_distinct, AVG(CASE WHEN isnan(buffering_duration_sec::DOUBLE) THEN NULL ELSE buffering_duration_sec::DOUBLE END) AS mean, STDDEV_SAMP(CASE WHEN isnan(buffering_duration_sec::DOUBLE) THEN NULL ELSE buffering_duration_sec::DOUBLE END - (SELECT MIN(buffering_duration_sec::DOUBLE) FROM playback_quality)) AS std, MIN(CASE WHEN isnan(buffering_duration_sec::DOUBLE) THEN NULL ELSE buffering_duration_sec::DOUBLE END) AS min, QUANTILE_CONT(CASE WHEN isnan(buffering_duration_sec::DOUBLE) THEN NULL ELSE buffering_duration_sec::DOUBLE END, 0.25) AS q25, QUANTILE_CONT(CASE WHEN isnan(buffering_duration_sec::DOUBLE) THEN NULL ELSE buffering_duration_sec::DOUBLE END, 0.5) AS q50, QUANTILE_CONT(CASE WHEN isnan(buffering_duration_sec::DOUBLE) THEN NULL ELSE buffering_duration_sec::DOUBLE END, 0.75) AS q75, MAX(CASE WHEN isnan(buffering_duration_sec::DOUBLE) THEN NULL ELSE buffering_duration_sec::DOUBLE END) AS max FROM playback_quality
+UNION ALL
+SELECT 'startup_time_sec' AS column_name, COUNT(CASE WHEN isnan(startup_time_sec::DOUBLE) THEN NULL ELSE startup_time_sec::DOUBLE END) AS count, COUNT(DISTINCT CASE WHEN isnan(startup_time_sec::DOUBLE) THEN NULL ELSE startup_time_sec::DOUBLE END) AS n_distinct, AVG(CASE WHEN isnan(startup_time_sec::DOUBLE) THEN NULL ELSE startup_time_sec::DOUBLE END) AS mean, STDDEV_SAMP(CASE WHEN isnan(startup_time_sec::DOUBLE) THEN NULL ELSE startup_time_sec::DOUBLE END - (SELECT MIN(startup_time_sec::DOUBLE) FROM playback_quality)) AS std, MIN(CASE WHEN isnan(startup_time_sec::DOUBLE) THEN NULL ELSE startup_time_sec::DOUBLE END) AS min, QUANTILE_CONT(CASE WHEN isnan(startup_time_sec::DOUBLE) THEN NULL ELSE startup_time_sec::DOUBLE END, 0.25) AS q25, QUANTILE_CONT(CASE WHEN isnan(startup_time_sec::DOUBLE) THEN NULL ELSE startup_time_sec::DOUBLE END, 0.5) AS q50, QUANTILE_CONT(CASE WHEN isnan(startup_time_sec::DOUBLE) THEN NULL ELSE startup_time_sec::DOUBLE END, 0.75) AS q75, MAX(CASE WHEN isnan(startup_time_sec::DOUBLE) THEN NULL ELSE startup_time_sec::DOUBLE END) AS max FROM playback_quality
+UNION ALL
+SELECT 'bitrate_kbps' AS column_name, COUNT(CASE WHEN isnan(bitrate_kbps::DOUBLE) THEN NULL ELSE bitrate_kbps::DOUBLE END) AS count, COUNT(DISTINCT CASE WHEN isnan(bitrate_kbps::DOUBLE) THEN NULL ELSE bitrate_kbps::DOUBLE END) AS n_distinct, AVG(CASE WHEN isnan(bitrate_kbps::DOUBLE) THEN NULL ELSE bitrate_kbps::DOUBLE END) AS mean, STDDEV_SAMP(CASE WHEN isnan(bitrate_kbps::DOUBLE) THEN NULL ELSE bitrate_kbps::DOUBLE END - (SELECT MIN(bitrate_kbps::DOUBLE) FROM playback_quality)) AS std, MIN(CASE WHEN isnan(bitrate_kbps::DOUBLE) THEN NULL ELSE bitrate_kbps::DOUBLE END) AS min, QUANTILE_CONT(CASE WHEN isnan(bitrate_kbps::DOUBLE) THEN NULL ELSE bitrate_kbps::DOUBLE END, 0.25) AS q25, QUANTILE_CONT(CASE WHEN isnan(bitrate_kbps::DOUBLE) THEN NULL ELSE bitrate_kbps::DOUBLE END, 0.5) AS q50, QUANTILE_CONT(CASE WHEN isnan(bitrate_kbps::DOUBLE) THEN NULL ELSE bitrate_kbps::DOUBLE END, 0.75) AS q75, MAX(CASE WHEN isnan(bitrate_kbps::DOUBLE) THEN NULL ELSE bitrate_kbps::DOUBLE END) AS max FROM playback_quality
+UNION ALL
+SELECT 'error_count' AS column_name, COUNT(CASE WHEN isnan(error_count::DOUBLE) THEN NULL ELSE error_count::DOUBLE END) AS count, COUNT(DISTINCT CASE WHEN isnan(error_count::DOUBLE) THEN NULL ELSE error_count::DOUBLE END) AS n_distinct, AVG(CASE WHEN isnan(error_count::DOUBLE) THEN NULL ELSE error_count::DOUBLE END) AS mean, STDDEV_SAMP(CASE WHEN isnan(error_count::DOUBLE) THEN NULL ELSE error_count::DOUBLE END - (SELECT MIN(error_count::DOUBLE) FROM playback_quality)) AS std, MIN(CASE WHEN isnan(error_count::DOUBLE) THEN NULL ELSE error_count::DOUBLE END) AS min, QUANTILE_CONT(CASE WHEN isnan(error_count::DOUBLE) THEN NULL ELSE error_count::DOUBLE END, 0.25) AS q25, QUANTILE_CONT(CASE WHEN isnan(error_count::DOUBLE) THEN NULL ELSE error_count::DOUBLE END, 0.5) AS q50, QUANTILE_CONT(CASE WHEN isnan(error_count::DOUBLE) THEN NULL ELSE error_count::DOUBLE END, 0.75) AS q75, MAX(CASE WHEN isnan(error_count::DOUBLE) THEN NULL ELSE error_count::DOUBLE END) AS max FROM playback_quality
+UNION ALL
+SELECT 'rebuffer_ratio' AS column_name, COUNT(CASE WHEN isnan(rebuffer_ratio::DOUBLE) THEN NULL ELSE rebuffer_ratio::DOUBLE END) AS count, COUNT(DISTINCT CASE WHEN isnan(rebuffer_ratio::DOUBLE) THEN NULL ELSE rebuffer_ratio::DOUBLE END) AS n_distinct, AVG(CASE WHEN isnan(rebuffer_ratio::DOUBLE) THEN NULL ELSE rebuffer_ratio::DOUBLE END) AS mean, STDDEV_SAMP(CASE WHEN isnan(rebuffer_ratio::DOUBLE) THEN NULL ELSE rebuffer_ratio::DOUBLE END - (SELECT MIN(rebuffer_ratio::DOUBLE) FROM playback_quality)) AS std, MIN(CASE WHEN isnan(rebuffer_ratio::DOUBLE) THEN NULL ELSE rebuffer_ratio::DOUBLE END) AS min, QUANTILE_CONT(CASE WHEN isnan(rebuffer_ratio::DOUBLE) THEN NULL ELSE rebuffer_ratio::DOUBLE END, 0.25) AS q25, QUANTILE_CONT(CASE WHEN isnan(rebuffer_ratio::DOUBLE) THEN NULL ELSE rebuffer_ratio::DOUBLE END, 0.5) AS q50, QUANTILE_CONT(CASE WHEN isnan(rebuffer_ratio::DOUBLE) THEN NULL ELSE rebuffer_ratio::DOUBLE END, 0.75) AS q75, MAX(CASE WHEN isnan(rebuffer_ratio::DOUBLE) THEN NULL ELSE rebuffer_ratio::DOUBLE END) AS max FROM playback_quality
+"""

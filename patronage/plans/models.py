@@ -370,3 +370,26 @@ def explanation_quality(spark: SparkSession, data_dir: str, top: int = 3, cells:
     rows.unpersist()
     return spark.createDataFrame([(float(f["faithfulness_top"]), float(f["faithfulness_fixed"]), stability)],
                                  "faithfulness_top double, faithfulness_fixed double, stability double")
+
+
+# ------------------------------------------------------------------ reference SQL
+# The same results stated in plain SQL over the raw tables, used to check the jobs.
+
+STANDARDIZE_PLAYBACK_SQL = f"""
+WITH f AS ({media_plans.PLAYBACK_FEATURES_SQL})
+SELECT customer_id,
+       COALESCE((total_buffering_sec - AVG(total_buffering_sec) OVER ()) / NULLIF(STDDEV_POP(total_buffering_sec) OVER (), 0),
+                CASE WHEN total_buffering_sec IS NOT NULL THEN 0.0 END) AS total_buffering_sec,
+       COALESCE((mean_startup_sec - AVG(mean_startup_sec) OVER ()) / NULLIF(STDDEV_POP(mean_startup_sec) OVER (), 0),
+                CASE WHEN mean_startup_sec IS NOT NULL THEN 0.0 END) AS mean_startup_sec,
+       COALESCE((total_errors - AVG(total_errors) OVER ()) / NULLIF(STDDEV_POP(total_errors) OVER (), 0),
+                CASE WHEN total_errors IS NOT NULL THEN 0.0 END) AS total_errors,
+       COALESCE((mean_bitrate_kbps - AVG(mean_bitrate_kbps) OVER ()) / NULLIF(STDDEV_POP(mean_bitrate_kbps) OVER (), 0),
+                CASE WHEN mean_bitrate_kbps IS NOT NULL THEN 0.0 END) AS mean_bitrate_kbps,
+       COALESCE((mean_rebuffer_ratio - AVG(mean_rebuffer_ratio) OVER ())
+                    / NULLIF(STDDEV_POP(mean_rebuffer_ratio) OVER (), 0),
+                CASE WHEN mean_rebuffer_ratio IS NOT NULL THEN 0.0 END) AS mean_rebuffer_ratio,
+       COALESCE((n_sessions - AVG(n_sessions) OVER ()) / NULLIF(STDDEV_POP(n_sessions) OVER (), 0),
+                CASE WHEN n_sessions IS NOT NULL THEN 0.0 END) AS n_sessions
+FROM f
+"""

@@ -187,3 +187,57 @@ SELECT customer_id, n_reviews, n_positive, n_neutral, n_negative, n_positive * 1
             WHEN n_neutral >= n_negative THEN 'neutral' ELSE 'negative' END AS dominant
 FROM p
 """
+
+EXTRACT_ASPECTS_SQL = f"""
+WITH r AS ({RATED_REVIEWS_SQL}),
+terms AS (SELECT * FROM (VALUES (1, 'price'), (2, 'quality'), (3, 'shipping'), (4, 'delivery'), (5, 'packaging'),
+                                (6, 'customer service'), (7, 'value'), (8, 'size'), (9, 'durability')) t(k, term)),
+hits AS (SELECT review_id, k, term FROM r JOIN terms
+         ON regexp_matches(clean_text, '(?i)(^|[^\\p{{L}}])' || term || '([^\\p{{L}}]|$)'))
+SELECT r.review_id, COALESCE(list(term ORDER BY k) FILTER (WHERE term IS NOT NULL), []) AS aspects,
+       COUNT(term)::INT AS n_aspects
+FROM r LEFT JOIN hits USING (review_id) GROUP BY r.review_id
+"""
+
+SENTIMENT_BY_RATING_SQL = f"""
+WITH r AS ({RATED_REVIEWS_SQL}),
+lex AS (SELECT DISTINCT lower(term) AS term, kind FROM lexicon WHERE kind IN ('positive', 'negative')),
+c AS (SELECT review_id, COUNT(DISTINCT term) FILTER (WHERE kind = 'positive') AS pos,
+             COUNT(DISTINCT term) FILTER (WHERE kind = 'negative') AS neg
+      FROM r JOIN lex ON contains(clean_text, term) GROUP BY review_id),
+l AS (SELECT r.rating, CASE WHEN COALESCE(neg, 0) > COALESCE(pos, 0) THEN 'negative'
+                            WHEN COALESCE(pos, 0) > COALESCE(neg, 0) THEN 'positive' ELSE 'neutral' END AS label
+      FROM r LEFT JOIN c USING (review_id))
+SELECT rating, label, COUNT(*) AS n, COUNT(*)::DOUBLE / SUM(COUNT(*)) OVER (PARTITION BY rating) AS share
+FROM l GROUP BY rating, label
+"""
+
+CUSTOMER_SENTIMENT_SUMMARY_SQL = f"""
+WITH p AS ({CUSTOMER_SENTIMENT_PROFILES_SQL})
+SELECT COALESCE(dominant, 'TOTAL') AS dominant, COUNT(*) AS customers, AVG(n_reviews) AS mean_reviews,
+       AVG(score) AS mean_score, COUNT(*)::DOUBLE / (SELECT COUNT(*) FROM p) AS share
+FROM p GROUP BY ROLLUP (dominant)
+"""
+
+CUSTOMER_HIERARCHY_SQL = f"""
+WITH p AS ({CUSTOMER_SENTIMENT_PROFILES_SQL})
+SELECT CASE GROUPING(dominant, customer_id) WHEN 3 THEN 'all' WHEN 1 THEN 'sentiment' ELSE 'customer' END AS level,
+       dominant, customer_id, SUM(n_reviews)::BIGINT AS reviews
+FROM p GROUP BY ROLLUP (dominant, customer_id)
+"""
+
+PRODUCT_LEADERBOARDS_SQL = f"""
+WITH p AS ({PRODUCT_SENTIMENT_SQL}),
+a AS (SELECT 'most_reviewed' AS board, ROW_NUMBER() OVER (ORDER BY n_reviews DESC, product_id)::INT AS rank,
+             product_id, n_reviews::DOUBLE AS value FROM p),
+b AS (SELECT 'best_score' AS board, ROW_NUMBER() OVER (ORDER BY net_score DESC, product_id)::INT AS rank,
+             product_id, net_score AS value FROM p WHERE n_reviews > 5)
+SELECT * FROM a WHERE rank <= 5 UNION ALL SELECT * FROM b WHERE rank <= 5
+"""
+
+SENTIMENT_DRIFT_SQL = f"""
+WITH s AS (SELECT label, COUNT(*) * 100.0 / SUM(COUNT(*)) OVER () AS pct FROM ({RATED_REVIEWS_SQL}) GROUP BY label)
+SELECT MAX(abs(pct - 100.0 / 3)) AS max_gap, MAX(abs(pct - 100.0 / 3)) > 5 AS drift,
+       CASE WHEN MAX(abs(pct - 100.0 / 3)) > 5 THEN 'high' ELSE 'none' END AS severity
+FROM s
+"""

@@ -28,3 +28,27 @@ CASES = [
 def test_matches_sql(spark, data_root, folder, job, sql):
     data_dir = os.path.join(data_root, folder)
     assert_matches(job(spark, data_dir), sql, data_dir)
+
+
+from patronage.plans import models as model_plans
+from patronage.plans import reviews as review_plans
+
+MORE = [
+    (media.null_profile, media.NULL_PROFILE_SQL),
+    (media.histogram, media.HISTOGRAM_SQL),
+    (media.describe_columns, media.DESCRIBE_PLAYBACK_SQL),
+    (model_plans.standardize_features, model_plans.STANDARDIZE_PLAYBACK_SQL),
+    (review_plans.extract_aspects, review_plans.EXTRACT_ASPECTS_SQL),
+    (review_plans.sentiment_by_rating, review_plans.SENTIMENT_BY_RATING_SQL),
+    (review_plans.customer_sentiment_summary, review_plans.CUSTOMER_SENTIMENT_SUMMARY_SQL),
+    (review_plans.customer_hierarchy, review_plans.CUSTOMER_HIERARCHY_SQL),
+    (review_plans.product_leaderboards, review_plans.PRODUCT_LEADERBOARDS_SQL),
+    (review_plans.sentiment_drift, review_plans.SENTIMENT_DRIFT_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
+def test_more_matches_sql(spark, data_root, folder, job, sql):
+    data_dir = os.path.join(data_root, folder)
+    assert_matches(job(spark, data_dir), sql, data_dir)

@@ -389,3 +389,41 @@ def clv_intervals(spark: SparkSession, data_dir: str, draws: int = 20, level: fl
     gg, _, _ = clv.fit_gamma_gamma(r)
     cov_bg, cov_gg = clv.fit_spread(r, bg, gg)
     return clv.clv_intervals(r, bg, gg, cov_bg, cov_gg, draws=draws, level=level)
+
+PURCHASE_CHURN_LABEL_SQL = f"""
+SELECT customer_id, (T - recency)::BIGINT AS inactive_duration, ((T - recency) > 90)::INT AS churn_label
+FROM ({RFM_SQL})
+"""
+
+HASH_PII_SQL = """
+SELECT invoice, stock_code,
+       CASE WHEN customer_id IS NULL THEN NULL ELSE sha256('cx-salt-1' || trim(customer_id)) END AS customer_hash,
+       quantity, price, invoice_date
+FROM retail_lines
+"""
+
+DAILY_SALES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM retail_lines),
+t AS (SELECT TRY_STRPTIME(invoice_date, '%Y-%m-%d %H:%M:%S')::DATE AS day,
+             CASE WHEN COALESCE(return_flag, 0) = 1 THEN -(quantity * price) ELSE quantity * price END AS amount_usd
+      FROM d),
+k AS (SELECT day, SUM(amount_usd) AS sales, COUNT(*) AS n_lines FROM t
+      WHERE day IS NOT NULL AND amount_usd <> 0 GROUP BY day),
+span AS (SELECT MIN(day) AS lo, MAX(day) AS hi FROM k)
+SELECT g.day::DATE AS day, COALESCE(k.sales, 0.0) AS sales, COALESCE(k.n_lines, 0)::BIGINT AS n_lines
+FROM span, generate_series(span.lo, span.hi, INTERVAL 1 DAY) AS g(day) LEFT JOIN k ON k.day = g.day::DATE
+"""
+
+CUSTOMER_COHORTS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM retail_lines),
+t AS (SELECT NULLIF(trim(customer_id), '') AS customer_id,
+             TRY_STRPTIME(invoice_date, '%Y-%m-%d %H:%M:%S') AS ts, acquisition_channel,
+             CASE WHEN COALESCE(return_flag, 0) = 1 THEN -(quantity * price) ELSE quantity * price END AS amount_usd
+      FROM d),
+k AS (SELECT * FROM t WHERE customer_id IS NOT NULL AND ts IS NOT NULL AND amount_usd <> 0),
+c AS (SELECT customer_id, strftime(MIN(ts), '%Y-%m') AS cohort_month,
+             COALESCE(arg_min(acquisition_channel, (ts, acquisition_channel))
+                      FILTER (WHERE acquisition_channel IS NOT NULL), 'Unknown') AS acquisition_channel
+      FROM k GROUP BY customer_id)
+SELECT customer_id, cohort_month, acquisition_channel, COUNT(*) OVER (PARTITION BY cohort_month) AS cohort_size FROM c
+"""

@@ -71,3 +71,14 @@ def test_exact_percentiles_match_numpy(spark):
     got = exact_percentiles(df, "v", probs)
     assert np.allclose(got, np.percentile(np.array(vals), [p * 100 for p in probs]), rtol=0, atol=1e-12)
     assert order_statistic(df, "v", 4321) == sorted(vals)[4321]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", [(retail.purchase_churn_label, retail.PURCHASE_CHURN_LABEL_SQL),
+                                     (retail.hash_pii, retail.HASH_PII_SQL),
+                                     (retail.daily_sales, retail.DAILY_SALES_SQL),
+                                     (retail.customer_cohorts, retail.CUSTOMER_COHORTS_SQL)],
+                         ids=["churn_label", "hash_pii", "daily_sales", "cohorts"])
+def test_more_matches_sql(spark, data_root, folder, job, sql):
+    data_dir = os.path.join(data_root, folder)
+    assert_matches(job(spark, data_dir), sql, data_dir)

@@ -170,3 +170,26 @@ def hash_pii(raw: DataFrame, columns: list[str], salt: str = SALT) -> DataFrame:
     for c in columns:
         out = out.withColumn(c, hash_identifier(F.col(c), salt))
     return out
+
+
+def rate_features(tx: DataFrame) -> DataFrame:
+    """Spend and purchases per active month (months with at least one transaction) per customer."""
+    per = tx.groupBy("customer_id").agg(
+        F.sum("amount_usd").alias("spend"), F.count_distinct("transaction_id").alias("purchases"),
+        F.count_distinct(F.trunc(F.col("transaction_dt").cast("date"), "month")).alias("active_months"))
+    return per.select("customer_id", "spend", "purchases", "active_months",
+                      F.try_divide(F.col("spend"), F.col("active_months")).alias("spend_per_active_month"),
+                      F.try_divide(F.col("purchases"), F.col("active_months")).alias("purchases_per_active_month"))
+
+
+def sanitize_rfm(rfm: DataFrame, floor: float = 1e-4) -> DataFrame:
+    """RFM made safe for the likelihoods: nulls become 0, recency at most T, frequency at least 0
+    (and 0 when recency is 0), T and monetary value at least ``floor``."""
+    f = F.greatest(F.coalesce(F.col("frequency"), F.lit(0)), F.lit(0))
+    T = F.coalesce(F.col("T"), F.lit(0))
+    rec = F.least(F.coalesce(F.col("recency"), F.lit(0)), T)
+    return rfm.select(
+        "customer_id", F.when(rec == 0, F.lit(0)).otherwise(f).cast("bigint").alias("frequency"),
+        rec.cast("bigint").alias("recency"),
+        F.greatest(T.cast("double"), F.lit(floor)).alias("T"),
+        F.greatest(F.coalesce(F.col("monetary_value"), F.lit(0.0)), F.lit(floor)).alias("monetary_value"))

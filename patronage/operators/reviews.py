@@ -394,3 +394,14 @@ def apply_translations(df: DataFrame, translations: DataFrame, key: str, text: s
     return (j.withColumn("original_text", F.col(text))
             .withColumn(text, F.when(use, F.col("__t")).otherwise(F.col(text)))
             .withColumn("translated", use).drop("__t"))
+
+
+def audit_translations(df: DataFrame, text: str, error_marker: str = "[translation failed]",
+                       min_len: int = 3) -> tuple[DataFrame, DataFrame]:
+    """Flag translations that equal the error marker or are shorter than ``min_len``; count both kinds."""
+    t = F.trim(F.col(text))
+    invalid = t.isNull() | (t == error_marker) | (F.length(t) < min_len)
+    flagged = df.withColumn("translation_valid", ~invalid)
+    counts = flagged.agg(F.count_if(F.col("translation_valid")).alias("valid"),
+                         F.count_if(~F.col("translation_valid")).alias("invalid"))
+    return flagged, counts

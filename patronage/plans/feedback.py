@@ -353,3 +353,16 @@ def impute_survey_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         out = out.withColumn(f"{target}_filled", value).withColumn(f"{target}_source", source)
     return out.select("interaction_id", "nps_score", "nps_score_filled", "nps_score_source",
                       "csat_score", "csat_score_filled", "csat_score_source")
+
+
+def representative_documents(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """The ``n`` reviews closest to each topic's centre, with their text.
+
+    A rank filter over a per-topic window is planned by Spark as a group
+    limit before the shuffle, so a large topic sends at most ``n`` rows per task.
+    """
+    t = fit_topics(spark, data_dir).where(F.col("topic") >= 0)
+    w = Window.partitionBy("topic").orderBy("dist", "review_id")
+    top = t.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
+    text = review_plans.cleaned(spark, data_dir).select("review_id", "clean_text")
+    return top.join(text, "review_id").select("topic", "topic_name", "rank", "review_id", "dist", "clean_text")

@@ -11,7 +11,6 @@ import datetime as dt
 
 from pyspark.ml.classification import MultilayerPerceptronClassifier, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
@@ -185,7 +184,8 @@ def fit_sequence_churn(spark: SparkSession, data_dir: str, hidden: int = 32) ->
     return out.withColumn("predicted", F.col("churn_prob") > 0.5)
 
 
-def fit_survival_forest(spark: SparkSession, data_dir: str, period_days: int = 30, periods: int = 12) -> DataFrame:
+def fit_survival_forest(spark: SparkSession, data_dir: str, period_days: int = 30, periods: int = 12,
+                        learner: str = "forest") -> DataFrame:
     """Discrete-time survival curves from a random forest over member-period rows.
 
     Each member becomes one row per 30-day period it was observed, up to
@@ -201,11 +201,14 @@ def fit_survival_forest(spark: SparkSession, data_dir: str, period_days: int = 3
     pp = base.select("*", k.alias("period")).withColumn(
         "label", ((F.col("E") == 1) & (F.col("period") == F.col("n_periods"))).cast("double"))
     cols = CHURN_FEATURES + ["period"]
-    assembler = VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep")
-    rf = RandomForestClassifier(numTrees=60, maxDepth=6, seed=42, labelCol="label")
-    model = rf.fit(assembler.transform(pp.where(models.last_digit_even())))
+    if learner == "forest":
+        est = RandomForestClassifier(numTrees=60, maxDepth=6, seed=42, labelCol="label")
+    else:
+        est = MultilayerPerceptronClassifier(layers=[len(cols), 16, 2], maxIter=200, seed=42, labelCol="label")
+    # The network needs scaled inputs; the scaler is fitted inside the same pipeline.
+    model = models.pipeline(cols, est, scale=(learner != "forest")).fit(pp.where(models.last_digit_even()))
     grid = base.select("customer_id", *CHURN_FEATURES, F.explode(F.sequence(F.lit(1), F.lit(periods))).alias("period"))
-    haz = model.transform(assembler.transform(grid)).select(
+    haz = model.transform(grid).select(
         "customer_id", "period", models.positive_probability(grid).alias("hazard"))
     curves = haz.groupBy("customer_id").agg(F.sort_array(F.collect_list(F.struct("period", "hazard"))).alias("h"))
     surv = F.transform(F.col("h"), lambda s, i: F.aggregate(
@@ -393,3 +396,8 @@ SELECT customer_id,
                 CASE WHEN n_sessions IS NOT NULL THEN 0.0 END) AS n_sessions
 FROM f
 """
+
+
+def fit_neural_hazard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discrete-time survival curves from a small neural network over member-period rows."""
+    return fit_survival_forest(spark, data_dir, learner="neural")

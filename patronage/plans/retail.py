@@ -427,3 +427,22 @@ c AS (SELECT customer_id, strftime(MIN(ts), '%Y-%m') AS cohort_month,
       FROM k GROUP BY customer_id)
 SELECT customer_id, cohort_month, acquisition_channel, COUNT(*) OVER (PARTITION BY cohort_month) AS cohort_size FROM c
 """
+
+
+def rate_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retail.rate_features(transactions(spark, data_dir))
+
+
+def fit_sequence_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted trees predicting a customer's next purchase value from the previous five values.
+
+    Trained on the training windows; every scoring window (each customer's
+    last five values) gets a predicted next value.
+    """
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.regression import GBTRegressor
+    windows = next_value_windows(spark, data_dir).withColumn("features", array_to_vector("window"))
+    train = windows.where(F.col("role") == "train").where(F.col("target").isNotNull())
+    model = GBTRegressor(labelCol="target", featuresCol="features", maxIter=30, maxDepth=4, seed=42).fit(train)
+    scored = model.transform(windows.where(F.col("role") == "score"))
+    return scored.select("customer_id", F.col("prediction").alias("predicted_next_value"))

@@ -82,3 +82,19 @@ def test_exact_percentiles_match_numpy(spark):
 def test_more_matches_sql(spark, data_root, folder, job, sql):
     data_dir = os.path.join(data_root, folder)
     assert_matches(job(spark, data_dir), sql, data_dir)
+
+
+def test_sanitize_and_rates(spark):
+    import datetime as dt
+    from patronage.operators.retail import rate_features, sanitize_rfm
+    rfm = spark.createDataFrame([("a", 3, 0, 10, 5.0), ("b", None, 50, 20, None), ("c", -1, 5, 0, 2.0)],
+                                "customer_id string, frequency bigint, recency bigint, T bigint, monetary_value double")
+    got = {r["customer_id"]: r for r in sanitize_rfm(rfm).collect()}
+    assert got["a"]["frequency"] == 0 and got["b"]["recency"] == 20 and got["b"]["monetary_value"] == 1e-4
+    assert got["c"]["frequency"] == 0 and got["c"]["T"] == 1e-4
+    base = dt.datetime(2024, 1, 5)
+    tx = spark.createDataFrame([("a", "i1", base, 10.0), ("a", "i2", base + dt.timedelta(days=40), 30.0),
+                                ("a", "i3", base + dt.timedelta(days=41), 20.0)],
+                               "customer_id string, transaction_id string, transaction_dt timestamp_ntz, amount_usd double")
+    r = rate_features(tx).collect()[0]
+    assert (r["active_months"], r["spend_per_active_month"], r["purchases_per_active_month"]) == (2, 30.0, 1.5)

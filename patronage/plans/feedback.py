@@ -161,10 +161,25 @@ def center_distance(model):
     return dist
 
 
+def nearest_center(model, allowed: list[int]):
+    """Arrow-batched index of the nearest centre among ``allowed`` clusters."""
+    centers = np.array([np.asarray(c, dtype=float) for c in model.clusterCenters()])
+    idx = np.array(sorted(allowed), dtype=int)
+
+    @pandas_udf("int")
+    def nearest(vectors: pd.Series) -> pd.Series:
+        x = np.stack(vectors.to_numpy())
+        d = ((x[:, None, :] - centers[idx][None, :, :]) ** 2).sum(axis=2)
+        return pd.Series(idx[np.argmin(d, axis=1)])
+    return nearest
+
+
 def fit_topics(spark: SparkSession, data_dir: str, k: int = 8, min_size: int = 10, far_quantile: float = 0.95,
                keywords: int = 5) -> DataFrame:
     """K-means over TF-IDF vectors of review text; small clusters and far points become topic -1.
 
+    ``reassigned_topic`` moves each -1 review to its nearest large-enough topic.
+
     Keywords per topic are ranked by class TF-IDF (term frequency in the
     topic times ln(1 + mean words per topic / the term's total count)).
     """
@@ -182,6 +197,12 @@ def fit_topics(spark: SparkSession, data_dir: str, k: int = 8, min_size: int = 1
     topics = pred.join(sizes, "prediction").withColumn(
         "topic", F.when((F.col("size") < min_size) | (F.col("dist") > F.col("far")), F.lit(-1))
         .otherwise(F.col("prediction")))
+    # Outliers are also given the nearest topic that is large enough, as a second column.
+    valid = [int(r["prediction"]) for r in sizes.where(F.col("size") >= min_size).select("prediction").collect()]
+    nearest = (nearest_center(model, valid)(vector_to_array(F.col("features"))) if valid
+               else F.lit(-1))
+    topics = topics.withColumn("reassigned_topic",
+                               F.when(F.col("topic") == -1, nearest).otherwise(F.col("topic")))
     terms = topics.where(F.col("topic") >= 0).select("topic", F.explode("words").alias("term"))
     tcount = terms.groupBy("topic", "term").agg(F.count("*").alias("tf"))
     per_topic = tcount.groupBy("topic").agg(F.sum("tf").alias("words"))
@@ -193,9 +214,9 @@ def fit_topics(spark: SparkSession, data_dir: str, k: int = 8, min_size: int = 1
     kw = top.where(F.col("r") <= keywords).groupBy("topic").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("r", "term"))), lambda s: s["term"]).alias("keywords"))
     named = kw.withColumn("topic_name", F.concat_ws("_", F.col("topic").cast("string"), F.slice("keywords", 1, 3)))
-    out = topics.select("review_id", "topic", "dist").join(named, "topic", "left")
+    out = topics.select("review_id", "topic", "reassigned_topic", "dist").join(named, "topic", "left")
     vec.unpersist()
-    return out.select("review_id", "topic", "dist", "keywords",
+    return out.select("review_id", "topic", "reassigned_topic", "dist", "keywords",
                       F.coalesce("topic_name", F.lit("-1_outlier")).alias("topic_name"))
 
 

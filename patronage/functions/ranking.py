@@ -151,3 +151,23 @@ def running_totals(df: DataFrame, value: str, sums: list[str], descending: bool
             offset = F.when(F.col("__b") == F.lit(float(b)), F.lit(offsets[b][i])).otherwise(offset)
         out = out.withColumn(f"cum_{c}", F.sum(c).over(w) + offset)
     return out.drop("__v", "__b")
+
+
+def positions(df: DataFrame, order: list, name: str = "position") -> DataFrame:
+    """1-based position of every row in a total order, without one task holding the rows.
+
+    The rows are range-partitioned by the order (a distributed sort), the
+    rows of each sorted partition are counted (one number per partition),
+    and each row's position is its number inside its partition plus the
+    rows of the partitions before it. ``order`` must break all ties.
+    """
+    # Persisted so that the counts and the numbering see the same partitions.
+    sorted_rows = df.orderBy(*order).withColumn("__p", F.spark_partition_id()).persist()
+    counts = sorted((int(r["__p"]), int(r["n"])) for r in
+                    sorted_rows.groupBy("__p").agg(F.count("*").alias("n")).collect())
+    offset, acc = F.lit(0), 0
+    for p, n in counts:
+        offset = F.when(F.col("__p") == p, F.lit(acc)).otherwise(offset)
+        acc += n
+    w = Window.partitionBy("__p").orderBy(*order)
+    return sorted_rows.withColumn(name, (F.row_number().over(w) + offset).cast("int")).drop("__p")

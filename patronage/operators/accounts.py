@@ -179,15 +179,16 @@ def revenue_at_risk(fb: DataFrame) -> DataFrame:
 def account_action_queue(accounts: DataFrame, attention: int = 5) -> DataFrame:
     """All At Risk accounts plus the weakest Needs Attention ones, worst first.
 
-    At Risk accounts are a bounded share of the account table; the position
-    is a row number over that selection only.
+    Positions come from a distributed sort (``positions``), so however many
+    accounts are at risk no single task numbers them all.
     """
+    from patronage.functions.ranking import positions
     at_risk = accounts.where(F.col("status") == "At Risk")
     needs = (accounts.where(F.col("status") == "Needs Attention")
              .orderBy(F.col("health").asc(), F.col("account_id").asc()).limit(attention))
     chosen = at_risk.unionByName(needs).select("account_id", "health", "status")
-    w = Window.orderBy(F.col("health").asc(), F.col("account_id").asc())
-    return chosen.select(F.row_number().over(w).cast("int").alias("position"), "account_id", "health", "status")
+    ranked = positions(chosen, [F.col("health").asc(), F.col("account_id").asc()])
+    return ranked.select("position", "account_id", "health", "status")
 
 
 def top_per_group(df: DataFrame, group: str, order: list[Column], n: int) -> DataFrame:

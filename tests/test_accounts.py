@@ -76,3 +76,25 @@ def test_odd_rows(spark, data_root):
         pytest.skip("no odd tables")
     assert_matches(plans.account_health(spark, odd), plans.ACCOUNT_HEALTH_SQL, odd)
     assert plans.portfolio_health(spark, odd).count() == 1
+
+
+def test_positions_match_a_sort(spark):
+    import random
+    from pyspark.sql import functions as F
+    from patronage.functions.ranking import positions
+    rng = random.Random(4)
+    rows = [(f"k{i:05d}", float(rng.choice([1, 2, 2, 3, 5, 8]))) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, v double").repartition(7)
+    got = {r["k"]: r["position"] for r in positions(df, [F.col("v").asc(), F.col("k").asc()]).collect()}
+    want = {k: i + 1 for i, (v, k) in enumerate(sorted((v, k) for k, v in rows))}
+    assert got == want
+
+
+def test_action_queue_positions(spark, small_dir):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from patronage.plans import accounts as plans
+    q = plans.account_action_queue(spark, small_dir)
+    w = Window.orderBy(F.col("health").asc(), F.col("account_id").asc())
+    check = q.withColumn("expected", F.row_number().over(w)).where(F.col("expected") != F.col("position"))
+    assert q.count() > 0 and check.count() == 0

@@ -85,15 +85,20 @@ def lexicon_label(pos: Column, neg: Column) -> Column:
     return F.when(pos > neg, "positive").when(neg > pos, "negative").otherwise("neutral")
 
 
-def aspect_sentiment(reviews: DataFrame, aspects: list[str], positive: list[str], negative: list[str],
-                     window: int = 50) -> DataFrame:
-    """One row per review and mentioned aspect, scored by lexicon words within ``window`` characters."""
+def aspect_contexts(reviews: DataFrame, aspects: list[str], window: int = 50) -> DataFrame:
+    """One row per review and mentioned aspect with the text ``window`` characters around its first mention."""
     found = reviews.select("review_id", "customer_id", "rating", "clean_text",
                            F.explode(aspect_positions(F.col("clean_text"), aspects)).alias("a"))
     start = F.greatest(F.lit(1), F.col("a.pos") - window)
     stop = F.least(F.length("clean_text") + 1, F.col("a.pos") + F.length(F.col("a.aspect")) + window)
     ctx = F.substring(F.col("clean_text"), start, stop - start)
-    scored = found.select("review_id", "customer_id", "rating", F.col("a.aspect").alias("aspect"), ctx.alias("ctx"))
+    return found.select("review_id", "customer_id", "rating", F.col("a.aspect").alias("aspect"), ctx.alias("ctx"))
+
+
+def aspect_sentiment(reviews: DataFrame, aspects: list[str], positive: list[str], negative: list[str],
+                     window: int = 50) -> DataFrame:
+    """One row per review and mentioned aspect, scored by lexicon words within ``window`` characters."""
+    scored = aspect_contexts(reviews, aspects, window)
     scored = scored.select("review_id", "customer_id", "rating", "aspect",
                            count_terms(F.col("ctx"), positive).alias("pos"),
                            count_terms(F.col("ctx"), negative).alias("neg"))

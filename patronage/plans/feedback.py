@@ -387,3 +387,17 @@ def representative_documents(spark: SparkSession, data_dir: str, n: int = 3) ->
     top = t.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
     text = review_plans.cleaned(spark, data_dir).select("review_id", "clean_text")
     return top.join(text, "review_id").select("topic", "topic_name", "rank", "review_id", "dist", "clean_text")
+
+
+def aspect_sentiment_model(spark: SparkSession, data_dir: str, window: int = 50) -> DataFrame:
+    """Sentiment of each mentioned aspect from the learnt sentiment model applied to its context.
+
+    The context is the text around the aspect's first mention, as in the
+    lexicon version; a context the model cannot score gets ``unknown`` and 0.
+    """
+    aspects = rv.ordered_aspects(review_plans.lexicon(spark, data_dir), "reviews")
+    ctx = rv.aspect_contexts(review_plans.cleaned(spark, data_dir), aspects, window)
+    s = tm.score_text(sentiment_model(spark, data_dir), ctx, "ctx", ["review_id", "aspect"], SENTIMENTS)
+    return s.select("review_id", "aspect", F.coalesce(F.col("label"), F.lit("unknown")).alias("label"),
+                    F.coalesce(F.col("confidence"), F.lit(0.0)).alias("confidence"),
+                    "p_negative", "p_neutral", "p_positive")

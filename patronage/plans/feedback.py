@@ -401,3 +401,57 @@ def aspect_sentiment_model(spark: SparkSession, data_dir: str, window: int = 50)
     return s.select("review_id", "aspect", F.coalesce(F.col("label"), F.lit("unknown")).alias("label"),
                     F.coalesce(F.col("confidence"), F.lit(0.0)).alias("confidence"),
                     "p_negative", "p_neutral", "p_positive")
+
+
+def diversify_keywords(spark: SparkSession, data_dir: str, candidates: int = 20, keep: int = 5,
+                       diversity: float = 0.3, k: int = 8) -> DataFrame:
+    """Topic keywords re-ranked by maximal marginal relevance (Carbonell and Goldstein 1998).
+
+    Term vectors come from MLlib Word2Vec over the review words. Each
+    topic's ``candidates`` best class TF-IDF terms are scored by similarity
+    to the topic (the score-weighted mean of their vectors) minus
+    ``diversity`` times their similarity to terms already chosen. The
+    per-topic step runs as a grouped pandas function over at most
+    ``candidates`` rows.
+    """
+    from pyspark.ml.feature import Word2Vec
+
+    from patronage.session import ship_package
+
+    rev = review_plans.cleaned(spark, data_dir).select("review_id", "clean_text")
+    words = StopWordsRemover(inputCol="w", outputCol="words").transform(
+        RegexTokenizer(inputCol="clean_text", outputCol="w", pattern=tm.WORD_SPLIT).transform(rev))
+    w2v = Word2Vec(vectorSize=32, minCount=2, seed=42, inputCol="words", outputCol="__v").fit(words)
+    vectors = w2v.getVectors().select(F.col("word").alias("term"), vector_to_array("vector").alias("vec"))
+    topics = fit_topics(spark, data_dir, k=k).where(F.col("topic") >= 0).select("review_id", "topic")
+    terms = topics.join(words.select("review_id", "words"), "review_id").select(
+        "topic", F.explode("words").alias("term"))
+    tcount = terms.groupBy("topic", "term").agg(F.count("*").alias("tf"))
+    per_topic = tcount.groupBy("topic").agg(F.sum("tf").alias("n_words"))
+    avg_words = per_topic.agg(F.avg("n_words")).collect()[0][0] or 1.0
+    total = tcount.groupBy("term").agg(F.sum("tf").alias("total"))
+    score = (F.col("tf") / F.col("n_words")) * F.log(F.lit(1.0) + F.lit(avg_words) / F.col("total"))
+    ranked = tcount.join(per_topic, "topic").join(total, "term").withColumn("score", score)
+    top = ranked.withColumn("r", F.row_number().over(Window.partitionBy("topic").orderBy(F.col("score").desc(), "term")))
+    cand = top.where(F.col("r") <= candidates).join(vectors, "term").select("topic", "term", "score", "vec")
+
+    def mmr(pdf: pd.DataFrame) -> pd.DataFrame:
+        vec = np.stack(pdf["vec"].to_numpy())
+        vec = vec / np.maximum(np.linalg.norm(vec, axis=1, keepdims=True), 1e-12)
+        weights = pdf["score"].to_numpy()
+        centre = (vec * weights[:, None]).sum(axis=0)
+        centre = centre / max(np.linalg.norm(centre), 1e-12)
+        relevance = vec @ centre
+        chosen: list[int] = []
+        rest = list(range(len(pdf)))
+        while rest and len(chosen) < keep:
+            redundancy = (vec[rest] @ vec[chosen].T).max(axis=1) if chosen else np.zeros(len(rest))
+            value = (1 - diversity) * relevance[rest] - diversity * redundancy
+            best = rest[int(np.argmax(value))]
+            chosen.append(best)
+            rest.remove(best)
+        return pd.DataFrame({"topic": pdf["topic"].iloc[chosen].to_numpy(), "rank": np.arange(1, len(chosen) + 1),
+                             "term": pdf["term"].iloc[chosen].to_numpy(), "relevance": relevance[chosen]})
+
+    ship_package(spark)
+    return cand.groupBy("topic").applyInPandas(mmr, "topic int, rank long, term string, relevance double")

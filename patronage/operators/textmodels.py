@@ -5,8 +5,8 @@ tokens (and, for language, character trigrams) hashed into a sparse vector,
 IDF-weighted, then a multinomial logistic regression. Scoring is a
 ``transform`` on any DataFrame with a text column, so a fitted model tags
 reviews and survey comments in parallel like any other column expression.
-These are lightweight stand-ins for the pretrained transformer models of
-the original tooling; they need labelled texts and will not match them.
+They are lightweight models, not pretrained transformers: they need labelled
+texts and will not match a large pretrained model's quality.
 """
 
 from __future__ import annotations

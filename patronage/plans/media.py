@@ -220,7 +220,7 @@ def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return histogram_of(raw(spark, data_dir, "playback_quality"), "startup_time_sec", 30)
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ the same results in SQL
 # The same results stated in plain SQL over the raw tables, used to check the jobs.
 
 DAILY_ENGAGEMENT_SQL = """

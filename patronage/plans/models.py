@@ -375,7 +375,7 @@ def explanation_quality(spark: SparkSession, data_dir: str, top: int = 3, cells:
                                  "faithfulness_top double, faithfulness_fixed double, stability double")
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ the same results in SQL
 # The same results stated in plain SQL over the raw tables, used to check the jobs.
 
 STANDARDIZE_PLAYBACK_SQL = f"""

@@ -354,7 +354,7 @@ def train_test_split(spark: SparkSession, data_dir: str, share: float = 0.2, see
     return out
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ the same results in SQL
 # The same results stated in plain SQL over the raw tables, used to check the jobs.
 
 TRANSACTIONS_SQL = """

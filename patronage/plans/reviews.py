@@ -139,7 +139,7 @@ def redact_pii(spark: SparkSession, data_dir: str) -> DataFrame:
     return surveys.select("interaction_id", text.alias("redacted"), n.alias("n_tags"))
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ the same results in SQL
 # The same results stated in plain SQL over the raw tables, used to check the jobs.
 
 CLEAN_REVIEWS_SQL = """

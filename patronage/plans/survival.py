@@ -78,7 +78,7 @@ def raw_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return media.members(media_plans.raw(spark, data_dir, "member_transactions"))
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ the same results in SQL
 # The same results stated in plain SQL over the raw tables, used to check the jobs.
 
 SUBSCRIPTION_DURATIONS_SQL = f"""

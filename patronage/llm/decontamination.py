@@ -129,7 +129,7 @@ def _scan(batches: Iterator[pa.RecordBatch], searchers: list[Patterns], text_col
             new = {
                 "n_words": [max(0, x.count(b" ") - 1) for x in lines],
                 "hit_ranges": [_merged([(r["first"], r["end"]) for r in old] + ranges.get(i, [])) for i, old in enumerate(old_ranges)],
-                "item_ids": [sorted({*old, *items.get(i, ())}) for i, old in enumerate(old_items)],
+                "item_ids": [sorted({*old, *items.get(i, ())} - {None}) for i, old in enumerate(old_items)],
             }
             new["hit_ranges"] = [[{"first": s, "end": e} for s, e in r] for r in new["hit_ranges"]]
             yield pa.RecordBatch.from_arrays([pa.array(new[f.name], type=f.type) if f.name in new else batch.column(f.name) for f in schema], schema=schema)
@@ -173,7 +173,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
             ensure_checkpoint_dir(spark)
             out = out.checkpoint()  # else all passes would run, and hold their patterns, in one task
         out = out.mapInArrow(lambda batches, found=searchers: _scan(batches, found.value, "text", schema), kind)
-    return out.withColumn("item_ids", F.array_compact("item_ids"))
+    return out
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:

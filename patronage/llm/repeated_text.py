@@ -30,7 +30,7 @@ from patronage.session import run_folder, ship_package
 STRING_BYTES = 100
 ANCHOR_BYTES = 32
 #: Text hashed at once, and text whose runs one task compares.
-CHUNK_BYTES, TASK_BYTES = 1 << 21, 24_000_000
+CHUNK_BYTES, TASK_BYTES = 1 << 19, 24_000_000
 
 RUN = np.dtype([("anchor", "<u8"), ("text", "<u8"), ("doc", "<i8"), ("first", "<u4"), ("n", "<u4")])
 BYTE_CODES = np.random.default_rng(1).integers(0, 1 << 63, (2, 256), dtype=np.uint64) * np.uint64(2) + np.uint64(1)

@@ -8,8 +8,9 @@ anchors. Neighbouring strings with one anchor form a run.
 
 1. Runs are dealt out by anchor. A run whose text also occurs earlier is repeated
    as a whole, which settles nearly all repeated text.
-2. Runs that share an anchor with a run of another text, at the ends of repeated
-   passages, are compared again string by string.
+2. Runs that share an anchor, and enough text on one side of it, with a run of
+   another text lie at the ends of repeated passages. They are compared again
+   string by string.
 
 Tasks drop repetitions within their own share before anything is shuffled, so a
 passage that a large part of all documents holds reaches another task only once
@@ -31,8 +32,9 @@ STRING_BYTES = 100
 ANCHOR_BYTES = 32
 #: Text hashed at once, and text whose runs one task compares.
 CHUNK_BYTES, TASK_BYTES = 1 << 19, 24_000_000
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-RUN = np.dtype([("anchor", "<u8"), ("text", "<u8"), ("doc", "<i8"), ("first", "<u4"), ("n", "<u4")])
+RUN = np.dtype([("anchor", "<u8"), ("text", "<u8"), ("doc", "<i8"), ("first", "<u4"), ("n", "<u4"), ("left", "<u4"), ("right", "<u4")])
 BYTE_CODES = np.random.default_rng(1).integers(0, 1 << 63, (2, 256), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
@@ -93,6 +95,10 @@ def anchored_runs(text: np.ndarray, lengths: np.ndarray, size: int) -> np.ndarra
     runs["anchor"] = keys.of(anchors[new], anchors[new] + width)
     runs["text"] = Hashes(text, 1).of(starts[new], starts[last] + size)
     runs["first"], runs["n"] = starts[new], last - new + 1
+    # a string shared by two runs goes on for half its remaining bytes on one side of the anchor at least
+    a, half = anchors[new], (size - width) // 2
+    for side, fits, s in (("left", starts[new] <= a - half, a - half), ("right", starts[last] + size >= a + width + half, a + width)):
+        runs[side][fits] = (keys.of(s[fits], s[fits] + half) >> np.uint64(32)) | np.uint64(1)  # zero: no such side
     return runs
 
 
@@ -114,6 +120,15 @@ def split_repeated(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return runs[new], runs[again]
 
 
+def _meet_again(anchors: np.ndarray, sides: np.ndarray) -> np.ndarray:
+    """Whether another entry has the same anchor and the same side, which isn't zero."""
+    order = np.lexsort((sides, anchors))
+    same = (np.diff(anchors[order]) == 0) & (np.diff(sides[order]) == 0) & (sides[order][1:] != 0)
+    out = np.zeros(len(anchors), dtype=bool)
+    out[order] = np.r_[same, False] | np.r_[False, same]
+    return out
+
+
 def _dealt(batches: Iterator[pa.RecordBatch], find: Callable, size: int, parts: int) -> Iterator[pa.RecordBatch]:
     """Runs of the batches' texts (``doc_id``, ``offset``, ``piece``), packed by the part that compares them."""
     def deal(pieces: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
@@ -164,8 +179,11 @@ def _compared(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
     def compare(parts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         first, again = split_repeated(np.concatenate(parts))
         yield out(again, True)
-        same = np.diff(first["anchor"]) == 0
-        yield out(first[np.r_[same, False] | np.r_[False, same]] if len(first) else first, False)
+        if len(first):
+            same = np.diff(first["anchor"]) == 0
+            first = first[np.r_[same, False] | np.r_[False, same]]
+        if len(first):
+            yield out(first[_meet_again(first["anchor"], first["left"]) | _meet_again(first["anchor"], first["right"])], False)
 
     held, current = [], None
     for batch in batches:
@@ -232,7 +250,12 @@ def remove_repeated_text(docs: DataFrame, size: int = STRING_BYTES, with_text: b
     def compared(pieces: DataFrame, find: Callable, name: str) -> DataFrame:
         dealt = pieces.mapInArrow(lambda b: _dealt(b, find, size, parts), "part int, settled boolean, runs binary")
         found = dealt.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(lambda b: _compared(b, size), "doc_id bigint, first bigint, end bigint, repeated boolean")
-        found.write.parquet(f"{folder}/{name}")
+        before = spark.conf.get(CLEANUP)
+        spark.conf.set(CLEANUP, "true")  # what was shuffled for this table isn't needed once it is written
+        try:
+            found.write.parquet(f"{folder}/{name}")
+        finally:
+            spark.conf.set(CLEANUP, before)
         return spark.read.parquet(f"{folder}/{name}")
 
     by_doc = lambda frame: frame.groupBy("doc_id").agg(F.collect_list(F.struct("first", "end")).alias("_spans"))

@@ -30,8 +30,8 @@ from patronage.session import run_folder, ship_package
 
 STRING_BYTES = 100
 ANCHOR_BYTES = 32
-#: Text hashed at once, and text whose runs one task compares.
-CHUNK_BYTES, TASK_BYTES = 1 << 19, 24_000_000
+#: Text hashed at once, and text whose runs are compared at once.
+CHUNK_BYTES, PART_BYTES = 1 << 19, 8_000_000
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 RUN = np.dtype([("anchor", "<u8"), ("text", "<u8"), ("doc", "<i8"), ("first", "<u4"), ("n", "<u4"), ("left", "<u4"), ("right", "<u4")])
@@ -244,12 +244,12 @@ def remove_repeated_text(docs: DataFrame, size: int = STRING_BYTES, with_text: b
     ship_package(spark)
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce(F.encode("text", "UTF-8"), F.lit(b"")).alias("raw"))
     named = texts.filter(F.col("doc_id").isNotNull() & (F.length("raw") >= size))
-    parts = 1 + (named.agg(F.sum(F.length("raw"))).first()[0] or 0) // TASK_BYTES
+    parts = 1 + (named.agg(F.sum(F.length("raw"))).first()[0] or 0) // PART_BYTES
     folder = run_folder(spark, "repeated_text")
 
     def compared(pieces: DataFrame, find: Callable, name: str) -> DataFrame:
         dealt = pieces.mapInArrow(lambda b: _dealt(b, find, size, parts), "part int, settled boolean, runs binary")
-        found = dealt.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(lambda b: _compared(b, size), "doc_id bigint, first bigint, end bigint, repeated boolean")
+        found = dealt.repartition("part").sortWithinPartitions("part").mapInArrow(lambda b: _compared(b, size), "doc_id bigint, first bigint, end bigint, repeated boolean")
         before = spark.conf.get(CLEANUP)
         spark.conf.set(CLEANUP, "true")  # what was shuffled for this table isn't needed once it is written
         try:

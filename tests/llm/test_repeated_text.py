@@ -28,7 +28,7 @@ def brute(rows, size):
 @pytest.mark.parametrize("chunk, task", [(1 << 21, 24_000_000), (700, 5_000)])
 def test_matches_search_by_position(spark, monkeypatch, chunk, task):
     monkeypatch.setattr(repeated_text, "CHUNK_BYTES", chunk)
-    monkeypatch.setattr(repeated_text, "TASK_BYTES", task)
+    monkeypatch.setattr(repeated_text, "PART_BYTES", task)
     rng = np.random.default_rng(9)
     words = ["ab", "straße", "the", "of", "naïve", "x", "considerable", "stone"]
     some = lambda n: " ".join(rng.choice(words, n))

@@ -3,8 +3,8 @@
 ``values_at_ranks`` finds the values at given 0-based ascending ranks. It
 asks ``percentile_approx`` for values bracketing each rank, counts the rows
 below each bracket, and brings only the distinct values inside the brackets
-(with their counts) to the driver: a few thousand values however large the
-table, and a value repeated by a third of the rows is still one entry.
+(with their counts) to the driver. Brackets with too many values are searched
+in turn, so the driver gets a fixed number however large the table, and a value repeated by a third of the rows is still one entry.
 ``exact_percentiles`` uses it for linear-interpolation percentiles (numpy's
 default and SQL's ``percentile_cont``).
 """
@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _ACCURACY = 20000
+#: Most distinct values that are brought to the driver.
+MOST_VALUES = 20_000
 
 
 def _finite(col: Column) -> Column:
@@ -45,6 +47,16 @@ def values_at_ranks(vals: DataFrame, n: int, lo_v: float, hi_v: float, ranks: li
     for lo, hi in zip(lows, highs):
         cond = (F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi))
         in_any = cond if in_any is None else (in_any | cond)
+    if vals.where(in_any).select("v").distinct().limit(MOST_VALUES + 1).count() > MOST_VALUES:
+        # Too many values lie near the ranks: search again within each bracket.
+        out = {}
+        for rank, lo, hi in zip(order, lows, highs):
+            inside = vals.where(F.col("v").between(lo, hi))
+            counts = vals.agg(F.count_if(F.col("v") < lo), F.count_if(F.col("v").between(lo, hi))).collect()[0]
+            if not counts[0] <= rank < counts[0] + counts[1]:
+                raise RuntimeError(f"could not bracket rank {rank}")
+            out[rank] = values_at_ranks(inside, counts[1], lo, hi, [rank - counts[0]], accuracy)[rank - counts[0]]
+        return out
     below = vals.agg(*[F.count_if(F.col("v") < F.lit(lo)).alias(f"b{i}") for i, lo in enumerate(lows)]).collect()[0]
     window = sorted((float(r["v"]), int(r["c"])) for r in
                     vals.where(in_any).groupBy("v").agg(F.count("*").alias("c")).collect())
@@ -109,48 +121,30 @@ def order_statistic(df: DataFrame, column: str | Column, rank: int) -> float | N
         vals.unpersist()
 
 
-def running_totals(df: DataFrame, value: str, sums: list[str], descending: bool = False,
-                   rows_per_bucket: int = 1_000_000) -> DataFrame:
+def _earlier_partitions(rows: DataFrame, sums: list[str]) -> DataFrame:
+    """Totals of all partitions before each one: a table with one row per partition."""
+    totals = sorted(rows.groupBy("__p").agg(*[F.sum(c).cast("double").alias(c) for c in sums]).collect(), key=lambda r: r["__p"])
+    before, out = [0.0] * len(sums), []
+    for r in totals:
+        out.append((r["__p"], *before))
+        before = [b + (r[c] or 0.0) for b, c in zip(before, sums)]
+    return rows.sparkSession.createDataFrame(out, "__p int, " + ", ".join(f"`__before_{c}` double" for c in sums))
+
+
+def running_totals(df: DataFrame, value: str, sums: list[str], descending: bool = False) -> DataFrame:
     """Inclusive running sums of ``sums`` in the order of ``value``.
 
     ``df`` holds one row per distinct value (aggregate first, so a repeated
-    value is one row). The values are cut into contiguous ranges at
-    approximate quantiles; each range takes its running sums in its own task
-    and adds the totals of the ranges before it, which are a short list
-    computed on the driver. No task ever orders the whole table.
+    value is one row). The rows are sorted across all tasks; each partition
+    takes its own running sums and adds the totals of the partitions before it,
+    from a table with one row per partition.
     """
-    from pyspark.ml.feature import Bucketizer
-
-    n = df.count()
-    n_buckets = max(1, min(10_000, math.ceil(n / rows_per_bucket)))
-    cuts: list[float] = []
-    if n_buckets > 1:
-        probs = [i / n_buckets for i in range(1, n_buckets)]
-        approx = df.agg(F.percentile_approx(F.col(value).cast("double"), F.array(*[F.lit(p) for p in probs]),
-                                            _ACCURACY).alias("c")).collect()[0]["c"]
-        cuts = sorted(set(float(c) for c in approx))
-    splits = [-math.inf] + cuts + [math.inf]
-    with_v = df.withColumn("__v", F.col(value).cast("double"))
-    if len(splits) < 3:
-        bucketed = with_v.withColumn("__b", F.lit(0.0))
-    else:
-        bucketed = Bucketizer(splits=splits, inputCol="__v", outputCol="__b").transform(with_v)
-    totals = {int(r["__b"]): r for r in bucketed.groupBy("__b").agg(*[F.sum(c).alias(c) for c in sums]).collect()}
-    order = sorted(totals, reverse=descending)
-    offsets: dict[int, list[float]] = {}
-    acc = [0.0] * len(sums)
-    for b in order:
-        offsets[b] = list(acc)
-        acc = [a + float(totals[b][c] or 0) for a, c in zip(acc, sums)]
     ordering = F.col(value).desc() if descending else F.col(value).asc()
-    w = Window.partitionBy("__b").orderBy(ordering).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = bucketed
-    for i, c in enumerate(sums):
-        offset = F.lit(0.0)
-        for b in order:
-            offset = F.when(F.col("__b") == F.lit(float(b)), F.lit(offsets[b][i])).otherwise(offset)
-        out = out.withColumn(f"cum_{c}", F.sum(c).over(w) + offset)
-    return out.drop("__v", "__b")
+    # Persisted so that the totals and the sums see the same partitions.
+    rows = df.orderBy(ordering).withColumn("__p", F.spark_partition_id()).persist()
+    w = Window.partitionBy("__p").orderBy(ordering).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = rows.join(F.broadcast(_earlier_partitions(rows, sums)), "__p")
+    return out.select(*df.columns, *[(F.sum(c).over(w) + F.col(f"__before_{c}")).alias(f"cum_{c}") for c in sums])
 
 
 def positions(df: DataFrame, order: list, name: str = "position") -> DataFrame:
@@ -162,12 +156,7 @@ def positions(df: DataFrame, order: list, name: str = "position") -> DataFrame:
     rows of the partitions before it. ``order`` must break all ties.
     """
     # Persisted so that the counts and the numbering see the same partitions.
-    sorted_rows = df.orderBy(*order).withColumn("__p", F.spark_partition_id()).persist()
-    counts = sorted((int(r["__p"]), int(r["n"])) for r in
-                    sorted_rows.groupBy("__p").agg(F.count("*").alias("n")).collect())
-    offset, acc = F.lit(0), 0
-    for p, n in counts:
-        offset = F.when(F.col("__p") == p, F.lit(acc)).otherwise(offset)
-        acc += n
+    rows = df.orderBy(*order).withColumn("__p", F.spark_partition_id()).withColumn("__one", F.lit(1)).persist()
     w = Window.partitionBy("__p").orderBy(*order)
-    return sorted_rows.withColumn(name, (F.row_number().over(w) + offset).cast("int")).drop("__p")
+    out = rows.join(F.broadcast(_earlier_partitions(rows, ["__one"])), "__p")
+    return out.select(*df.columns, (F.row_number().over(w) + F.col("__before___one")).cast("int").alias(name))

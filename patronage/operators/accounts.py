@@ -109,20 +109,20 @@ def health_status(health: Column) -> Column:
 def account_health(fb: DataFrame, trend_days: int = 30) -> DataFrame:
     """Health score, status, priority and recent trend per account.
 
-    Two grouped passes: the first gives each account's latest date, the second
-    the means and the mean NPS of the rows inside the account's last
-    ``trend_days`` days. The join between them is on a table with one row per
-    account, which adaptive execution broadcasts when it is small and
-    otherwise splits on skewed keys.
+    Scores are summed per account and day first, so an account with very many
+    responses is a few hundred rows when it is joined with its latest date.
     """
-    latest = fb.groupBy("account_id").agg(F.max("survey_date").alias("__latest"))
+    days = fb.groupBy("account_id", "survey_date").agg(
+        F.count("*").alias("rows"), F.sum("nps_score").alias("nps"), F.count("nps_score").alias("n_nps"),
+        F.sum("csat_score").alias("csat"), F.count("csat_score").alias("n_csat"))
+    latest = days.groupBy(F.col("account_id").alias("__account")).agg(F.max("survey_date").alias("__latest"))
     recent = F.col("survey_date") > F.date_sub(F.col("__latest"), trend_days)
-    per = (fb.join(latest, "account_id", "left")
+    per = (days.join(latest, F.col("account_id").eqNullSafe(F.col("__account")))
            .groupBy("account_id")
-           .agg(F.count("*").alias("responses"),
-                F.avg("nps_score").alias("mean_nps"),
-                F.avg("csat_score").alias("mean_csat"),
-                F.avg(F.when(recent, F.col("nps_score"))).alias("__recent_nps"),
+           .agg(F.sum("rows").alias("responses"),
+                F.try_divide(F.sum("nps"), F.sum("n_nps")).alias("mean_nps"),
+                F.try_divide(F.sum("csat"), F.sum("n_csat")).alias("mean_csat"),
+                F.try_divide(F.sum(F.when(recent, F.col("nps"))), F.sum(F.when(recent, F.col("n_nps")))).alias("__recent_nps"),
                 F.max("__latest").alias("__latest")))
     health = health_terms(F.col("mean_nps"), F.col("mean_csat"))
     status = health_status(F.col("health"))

@@ -288,7 +288,10 @@ def clv_scores(rfm: DataFrame, m: BGNBD, g: GammaGamma, horizons: tuple[int, ...
 
 
 def bgnbd_pmf_terms(m: BGNBD, x: int, t: Column) -> Column:
-    """P(X(t) = x) under BG/NBD (Fader, Hardie and Lee 2005, eq. 8) for a fixed count x."""
+    """P(X(t) = x) under BG/NBD (Fader, Hardie and Lee 2005, eq. 8) for a fixed count x.
+
+    At time zero nobody has bought again yet.
+    """
     r, alpha, a, b = (F.lit(v) for v in (m.r, m.alpha, m.a, m.b))
     lb0 = log_beta(a, b)
     log_p = F.log(alpha / (alpha + t))
@@ -296,13 +299,13 @@ def bgnbd_pmf_terms(m: BGNBD, x: int, t: Column) -> Column:
     first = F.exp(log_beta(a, b + F.lit(float(x))) - lb0 + lgamma(r + F.lit(float(x))) - lgamma(r)
                   - F.lit(math.lgamma(x + 1.0)) + r * log_p + F.lit(float(x)) * log_q)
     if x == 0:
-        return first
+        return F.when(t > 0, first).otherwise(F.lit(1.0))
     inner = F.lit(0.0)
     for j in range(x):
         inner = inner + F.exp(lgamma(r + F.lit(float(j))) - lgamma(r) - F.lit(math.lgamma(j + 1.0))
                               + F.lit(float(j)) * log_q)
     second = F.exp(log_beta(a + 1.0, b + F.lit(float(x - 1))) - lb0) * (F.lit(1.0) - F.exp(r * log_p) * inner)
-    return first + second
+    return F.when(t > 0, first + second).otherwise(F.lit(0.0))
 
 
 def frequency_calibration(rfm: DataFrame, m: BGNBD, max_bucket: int = 7) -> DataFrame:

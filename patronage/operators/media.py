@@ -253,10 +253,7 @@ def engagement_tensors(daily: DataFrame, labels: DataFrame, days: int = 90,
     flat = F.flatten(F.transform(F.col("seq"), lambda s: s["v"]))
     vectors = grouped.select("customer_id", F.concat(pad, flat).alias("tensor"))
     return (labels.select("customer_id", F.col("label").cast("int").alias("label"))
-            .join(vectors, "customer_id", "left")
-            .select("customer_id",
-                    F.coalesce(F.col("tensor"), F.array_repeat(F.lit(0.0), days * width)).alias("tensor"),
-                    "label"))
+            .join(vectors, "customer_id").select("customer_id", "tensor", "label"))
 
 
 # ------------------------------------------------------------------ point-in-time lookups

@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
-
-class ContractError(ValueError):
-    """Raised when an input lacks mandatory columns or rows."""
+from patronage.sources.tables import ContractError
 
 
 def require_columns(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -321,44 +321,39 @@ def stratified_sample(df: DataFrame, strata: list[str], n: int, seed: int, key:
                       min_size: int = 2) -> DataFrame:
     """Proportional sample with exact per-stratum quotas.
 
-    Quota = round(n * size / kept), at least 1, at most the stratum size.
-    Each row gets a seeded uniform number u; a stratum first keeps rows with
-    u below a threshold that yields about its quota plus a safety margin,
-    and only those candidates are ranked. Strata that fall short are drawn
-    again with a wider threshold, so the quota is always met exactly.
+    Quota = round(n * size / kept), at least 1, at most the stratum size; rows
+    with a null are a stratum like any other. Each row gets a seeded uniform
+    number, and only rows below a threshold that yields about the quota plus a
+    safety margin are ranked. The threshold is widened until every stratum has
+    enough of them, at the latest when it takes in all rows.
     """
     sizes = df.groupBy(*strata).agg(F.count("*").alias("__size")).where(F.col("__size") >= min_size)
     kept = sizes.agg(F.sum("__size")).collect()[0][0] or 0
     if kept == 0:
         return df.limit(0)
-    target = min(n, kept)
-    quota = F.least(F.greatest(F.round(F.lit(float(target)) * F.col("__size") / F.lit(float(kept))), F.lit(1.0)),
+    quota = F.least(F.greatest(F.round(F.lit(float(min(n, kept))) * F.col("__size") / F.lit(float(kept))), F.lit(1.0)),
                     F.col("__size")).cast("long")
-    sizes = sizes.withColumn("__q", quota)
-    rows = df.join(sizes, strata, "inner").withColumn("__u", seeded_hash(seed, key))
+    quotas = sizes.select(*[F.col(c).alias(f"__of_{c}") for c in strata], "__size", quota.alias("__q"))
+    same_stratum = [F.col(c).eqNullSafe(F.col(f"__of_{c}")) for c in strata]
+    rows = df.withColumn("__u", seeded_hash(seed, key)).join(quotas, same_stratum)
     widen = 1.0
-    result = None
-    pending = sizes
-    for _ in range(8):
-        thr = F.least(F.lit(1.0), (F.col("__q") + F.sqrt(F.col("__q")) * 6 + 10) * widen / F.col("__size"))
-        cand = rows.join(pending.select(*strata), strata, "left_semi").where(F.col("__u") < thr)
-        w = Window.partitionBy(*strata).orderBy("__u", key)
-        ranked = cand.withColumn("__r", F.row_number().over(w)).withColumn(
-            "__got", F.count("*").over(Window.partitionBy(*strata)))
-        done = ranked.where(F.col("__got") >= F.col("__q"))
-        picked = done.where(F.col("__r") <= F.col("__q"))
-        result = picked if result is None else result.unionByName(picked)
-        short = ranked.where(F.col("__got") < F.col("__q")).select(*strata).distinct()
+    while True:
+        reach = (F.col("__q") + F.sqrt(F.col("__q")) * 6 + 10) * widen / F.col("__size")
+        candidates = rows.where(F.col("__u") < reach)
+        got = candidates.groupBy(*strata).agg(F.count("*").alias("__got"))
+        short = quotas.join(got, same_stratum, "left").where(F.coalesce(F.col("__got"), F.lit(0)) < F.col("__q"))
         if short.isEmpty():
             break
-        pending = pending.join(short, strata, "left_semi")
         widen *= 4.0
-    return result.drop("__size", "__q", "__u", "__r", "__got")
+    rank = F.row_number().over(Window.partitionBy(*strata).orderBy("__u", key))
+    return candidates.withColumn("__r", rank).where(F.col("__r") <= F.col("__q")).select(*df.columns)
 
 
 # ------------------------------------------------------------------ privacy
 
-IPV4_PATTERN = r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\d.])"
+IPV4_PATTERN = r"(?<!\d)(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)"
+#: What must not be left over: looser than the pattern that finds addresses.
+LEFT_IPV4_PATTERN = r"(?:^|[^\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?:$|\D(?!\d))"
 PHONE_PATTERN = r"\+?(?=(?:[- ]*\d){7})\d[\d -]*\d"
 
 
@@ -377,7 +372,7 @@ def redact(text: Column, names: list[str]) -> tuple[Column, Column]:
     for pattern, tag in steps:
         n = n + F.regexp_count(out, F.lit(pattern))
         out = F.regexp_replace(out, pattern, tag)
-    leak = F.regexp_count(out, F.lit(EMAIL_PATTERN)) + F.regexp_count(out, F.lit(IPV4_PATTERN))
+    leak = F.regexp_count(out, F.lit(EMAIL_PATTERN)) + F.regexp_count(out, F.lit(LEFT_IPV4_PATTERN))
     checked = F.when(leak > 0, F.raise_error(F.lit("redaction left an e-mail or IP address"))).otherwise(out)
     return checked, n.cast("int")
 

@@ -98,12 +98,23 @@ def classify_emotion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def context_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sentiment in context of every survey comment."""
+    from patronage.plans import accounts as account_plans
+    surveys = account_plans.surveys(spark, data_dir).where(F.trim("comments") != "")
+    return sentiment_in_context(spark, data_dir, surveys, "comments", "interaction_id")
+
+
+def review_context_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sentiment in context of every cleaned review."""
+    return sentiment_in_context(spark, data_dir, review_plans.cleaned(spark, data_dir), "clean_text", "review_id")
+
+
+def sentiment_in_context(spark: SparkSession, data_dir: str, texts: DataFrame, column: str, key: str) -> DataFrame:
     """Polarity (positive minus negative probability), intensity (one minus neutral) and their product."""
-    model = sentiment_model(spark, data_dir)
-    s = tm.score_text(model, review_plans.cleaned(spark, data_dir), "clean_text", ["review_id"], SENTIMENTS)
+    s = tm.score_text(sentiment_model(spark, data_dir), texts, column, [key], SENTIMENTS)
     pol = F.col("p_positive") - F.col("p_negative")
     inten = F.lit(1.0) - F.col("p_neutral")
-    return s.select("review_id", "label", pol.alias("polarity"), inten.alias("intensity"),
+    return s.select(key, "label", pol.alias("polarity"), inten.alias("intensity"),
                     (pol * inten).alias("weighted_polarity"))
 
 
@@ -133,8 +144,9 @@ def stand_in_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_topic_profiles(spark: SparkSession, data_dir: str, min_reviews: int = 3) -> DataFrame:
-    t = stand_in_topics(spark, data_dir).where(F.col("customer_id").isNotNull())
-    all_topics = t.where(F.col("topic") != "-1").agg(F.count_distinct("topic")).collect()[0][0] or 0
+    everything = stand_in_topics(spark, data_dir)
+    all_topics = everything.where(F.col("topic") != "-1").agg(F.count_distinct("topic")).collect()[0][0] or 0
+    t = everything.where(F.col("customer_id").isNotNull())
     counts = t.groupBy("customer_id", "topic").agg(F.count("*").alias("c"))
     totals = counts.groupBy("customer_id").agg(F.sum("c").alias("n")).where(F.col("n") >= min_reviews)
     j = counts.join(totals, "customer_id")
@@ -243,8 +255,9 @@ def topic_drift(spark: SparkSession, data_dir: str, new_share: float = 0.02) ->
 def unified_feedback_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per review: learnt sentiment and emotion, aspects and stand-in topic, urgency and action.
 
-    Urgency is high for confident negative reviews that show anger or name
-    two or more aspects, medium for other negative ones, low otherwise.
+    Urgency is high for confident negative reviews and for angry or fearful
+    ones, medium for other negative ones, low otherwise. Negative reviews about
+    shipping, price, quality or customer service go to the team for it.
     """
     rev = review_plans.cleaned(spark, data_dir)
     sent = tm.score_text(sentiment_model(spark, data_dir), rev, "clean_text", ["review_id"], SENTIMENTS)
@@ -256,11 +269,12 @@ def unified_feedback_triage(spark: SparkSession, data_dir: str) -> DataFrame:
          .join(emo.select("review_id", F.col("label").alias("emotion"), F.col("e_anger").alias("anger")), "review_id")
          .join(topics, "review_id"))
     neg = F.col("sentiment") == "negative"
-    urgency = (F.when(neg & (F.col("sentiment_conf") > 0.7) & ((F.col("emotion") == "anger") | (F.col("n_aspects") >= 2)),
-                      "high").when(neg, "medium").otherwise("low"))
-    action = (F.when(urgency == "high", "contact customer within 24h")
-              .when(urgency == "medium", "route to product team")
-              .when(F.col("sentiment") == "positive", "thank and invite review").otherwise("monitor"))
+    urgency = (F.when((neg & (F.col("sentiment_conf") > 0.8)) | F.col("emotion").isin("anger", "fear"), "high")
+               .when(neg, "medium").otherwise("low"))
+    action = F.when(F.col("sentiment") == "positive", "thank the customer")
+    for subject in ("shipping", "price", "quality", "customer service"):
+        action = action.when(neg & F.lower("topic").contains(subject), f"route to the {subject} team")
+    action = action.when(F.col("emotion") == "anger", "crisis outreach").otherwise("monitor")
     return j.withColumn("urgency", urgency).withColumn("action", action)
 
 
@@ -320,17 +334,16 @@ def score_drivers(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame
     return spark.createDataFrame(rows, "target string, side string, rank int, driver string, correlation double")
 
 
-def feedback_churn(spark: SparkSession, data_dir: str, anger: float = 0.3) -> DataFrame:
-    """Proxy churn of survey responses (detractor NPS with anger in the comment) and a boosted model of it.
+def feedback_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proxy churn of survey responses (low NPS, anger in the comment) and a boosted model of it.
 
-    The proxy label is NPS at most 6 with an anger probability of at least
-    ``anger``. Boosted trees learn it from aspect mentions, emotion
+    The proxy label is 0.7 (1 - NPS / 10) + 0.3 anger above one half. Boosted trees learn it from aspect mentions, emotion
     probabilities, NPS and contract value on responses whose id hashes even,
     and score every response.
     """
     from patronage.operators import models as mdl
     s = survey_signals(spark, data_dir)
-    label = ((F.col("nps_score") <= 6) & (F.col("emotion_anger") >= anger)).cast("double")
+    label = ((1 - F.col("nps_score") / 10) * 0.7 + F.col("emotion_anger") * 0.3 > 0.5).cast("double")
     # Trees take a missing score as its own value below the scale.
     rows = s.withColumn("label", F.coalesce(label, F.lit(0.0))).fillna(-1.0, ["nps_score", "contract_value"]).persist()
     feats = [c for c in rows.columns if c.startswith("aspect_") or c.startswith("emotion_")] + \
@@ -351,14 +364,14 @@ def impute_survey_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from pyspark.ml.regression import LinearRegression
     from patronage.operators import models as mdl
-    s = survey_signals(spark, data_dir).persist()
+    s = survey_signals(spark, data_dir).fillna("", ["comments"]).persist()
     aspect_cols = [c for c in s.columns if c.startswith("aspect_")]
     feats = aspect_cols + [c for c in s.columns if c.startswith("emotion_")]
     first = F.coalesce(*[F.when(F.col(c) > 0, F.lit(c)) for c in aspect_cols], F.lit("none"))
     s = s.withColumn("first_aspect", first)
     out = s.select("interaction_id", "first_aspect", "comments", "nps_score", "csat_score", *feats)
     for target, lo, hi in (("nps_score", 0.0, 10.0), ("csat_score", 1.0, 5.0)):
-        train = s.where(F.col(target).isNotNull() & F.col("comments").isNotNull())
+        train = s.where(F.col(target).isNotNull() & (F.trim("comments") != ""))
         reg = mdl.pipeline(feats, LinearRegression(labelCol=target, featuresCol="features", regParam=0.1)).fit(train)
         pred = reg.transform(out.select("interaction_id", *feats)).select(
             "interaction_id", F.least(F.greatest(F.col("prediction"), F.lit(lo)), F.lit(hi)).alias(f"__pred_{target}"))
@@ -366,10 +379,10 @@ def impute_survey_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         overall = s.agg(F.avg(target)).collect()[0][0]
         out = out.join(pred, "interaction_id", "left").join(means, "first_aspect", "left")
         source = (F.when(F.col(target).isNotNull(), "observed")
-                  .when(F.col("comments").isNotNull(), "text_regression")
+                  .when((F.trim("comments") != ""), "text_regression")
                   .when(F.col(f"__mean_{target}").isNotNull(), "aspect_mean").otherwise("overall_mean"))
         value = (F.when(F.col(target).isNotNull(), F.col(target))
-                 .when(F.col("comments").isNotNull(), F.col(f"__pred_{target}"))
+                 .when((F.trim("comments") != ""), F.col(f"__pred_{target}"))
                  .otherwise(F.coalesce(F.col(f"__mean_{target}"), F.lit(overall))))
         out = out.withColumn(f"{target}_filled", value).withColumn(f"{target}_source", source)
     return out.select("interaction_id", "nps_score", "nps_score_filled", "nps_score_source",

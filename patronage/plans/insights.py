@@ -25,7 +25,7 @@ def _period(col: str, grain: str = MONTH):
 
 def sentiment_trend(spark: SparkSession, data_dir: str, grain: str = MONTH) -> DataFrame:
     """Mean polarity, mean intensity and the product of the means per period (also times 100)."""
-    s = feedback.context_sentiment(spark, data_dir).join(
+    s = feedback.review_context_sentiment(spark, data_dir).join(
         review_plans.cleaned(spark, data_dir).select("review_id", "review_date"), "review_id")
     per = s.groupBy(_period("review_date", grain).alias("period")).agg(
         F.count("*").alias("n"), F.avg("polarity").alias("mean_polarity"), F.avg("intensity").alias("mean_intensity"))
@@ -106,7 +106,7 @@ def topic_extremes(spark: SparkSession, data_dir: str, n: int = 5, min_rows: int
 def emotion_mix(spark: SparkSession, data_dir: str, top: int = 6, by_account: bool = False) -> DataFrame:
     """Counts of the dominant learnt emotion of survey comments, overall (largest ``top``) or per account."""
     from patronage.operators import textmodels as tm
-    surveys = account_plans.surveys(spark, data_dir).where(F.col("comments").isNotNull())
+    surveys = account_plans.surveys(spark, data_dir).where(F.trim("comments") != "")
     scored = tm.score_text(feedback.emotion_model(spark, data_dir), surveys, "comments",
                            ["interaction_id", "account_id"], feedback.EMOTIONS, prefix="e_")
     if by_account:
@@ -164,7 +164,7 @@ def top_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     topics = per.count()
     k = min(3, topics // 2)
     best = per.withColumn("rank", F.row_number().over(Window.orderBy(F.col("mean_nps").desc(), "topic")))
-    worst = per.withColumn("rank", F.row_number().over(Window.orderBy(F.col("mean_nps").asc(), "topic")))
+    worst = per.withColumn("rank", F.row_number().over(Window.orderBy(F.col("mean_nps").asc(), F.col("topic").desc())))
     return (best.where(F.col("rank") <= k).select(F.lit("best").alias("side"), "rank", "topic", "mean_nps", "n")
             .unionByName(worst.where(F.col("rank") <= k).select(F.lit("worst").alias("side"), "rank", "topic",
                                                                    "mean_nps", "n")))

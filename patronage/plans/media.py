@@ -11,6 +11,7 @@ from patronage.operators.quality import describe_columns as describe, histogram
 from patronage.operators.quality import null_profile as null_profile_of
 from patronage.session import run_folder
 from patronage.sources import read_table, write_table
+from patronage.sources.tables import table_path
 from patronage.streaming import viewing
 
 
@@ -55,7 +56,7 @@ def engagement_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     # file per date, written by all tasks in parallel (a plain hash repartition
     # may be coalesced into a single writing task).
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = media.daily_engagement(src).repartitionByRange(parts, "date")
+    rows = media.daily_engagement(src).repartitionByRange(parts, "date", "customer_id")
     path = write_table(rows, folder + "/engagement", partition_by=["date"])
     return spark.read.parquet(path).select("customer_id", "date", "metric", "value", "n_rows")
 
@@ -67,8 +68,10 @@ def title_purchase_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def viewing_stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the viewing events through the dedupe job into a fresh table and read it back."""
     folder = run_folder(spark, "viewing_stream_dedupe")
-    viewing.dedupe_viewing_stream(spark, data_dir, folder + "/events", folder + "/checkpoint",
-                                  file_glob="viewing_events.parquet")
+    table = table_path(data_dir, "viewing_events")
+    # A stream reads a folder: the table itself, or the folder around it when it is a single file.
+    source, name = (table, None) if viewing.is_folder(spark, table) else (data_dir, "viewing_events.parquet")
+    viewing.dedupe_viewing_stream(spark, source, folder + "/events", folder + "/checkpoint", file_glob=name)
     return viewing.read_events(spark, folder + "/events")
 
 

@@ -188,8 +188,7 @@ def fit_survival_forest(spark: SparkSession, data_dir: str, period_days: int = 3
                         learner: str = "forest") -> DataFrame:
     """Discrete-time survival curves from a random forest over member-period rows.
 
-    Each member becomes one row per 30-day period it was observed, up to
-    ``periods`` (a bounded expansion); the last row of a churned member is an
+    Each member becomes one row per 30-day period it was observed; the last row of a churned member is an
     event. The forest learns the per-period hazard from the features and the
     period number, and each member's curve is the running product of one
     minus its hazards.
@@ -197,7 +196,7 @@ def fit_survival_forest(spark: SparkSession, data_dir: str, period_days: int = 3
     dur = survival_plans.subscription_durations(spark, data_dir)
     feats = media_plans.customer_feature_table(spark, data_dir)
     base = dur.join(feats, "customer_id").withColumn("n_periods", F.ceil(F.col("T") / period_days))
-    k = F.explode(F.sequence(F.lit(1), F.least(F.col("n_periods"), F.lit(periods)).cast("int")))
+    k = F.explode(F.sequence(F.lit(1), F.greatest(F.col("n_periods"), F.lit(1)).cast("int")))
     pp = base.select("*", k.alias("period")).withColumn(
         "label", ((F.col("E") == 1) & (F.col("period") == F.col("n_periods"))).cast("double"))
     cols = CHURN_FEATURES + ["period"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -51,6 +52,8 @@ def work_dir(spark: SparkSession) -> str:
     ckpt = conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if ckpt:
         return ckpt.rstrip("/") + "/patronage"
+    if not re.match(r"local($|\[)", spark.sparkContext.master):
+        raise RuntimeError(f"set {OUTPUT_CONF} or spark.checkpoint.dir to a folder that all machines share")
     local = tempfile.mkdtemp(prefix="patronage-")
     spark.sparkContext.setCheckpointDir(os.path.join(local, "checkpoints"))
     spark.conf.set(OUTPUT_CONF, local)

@@ -52,23 +52,32 @@ TABLE_SCHEMAS: dict[str, str] = {
 }
 
 
+class ContractError(ValueError):
+    """Raised when an input lacks mandatory columns or rows."""
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw table of ``data_dir`` with its declared schema."""
-    reader = spark.read
-    if name in TABLE_SCHEMAS:
-        reader = reader.schema(TABLE_SCHEMAS[name])
-    return reader.parquet(table_path(data_dir, name))
+    """Read one raw table of ``data_dir`` with its declared schema; fail when the files lack one of its columns."""
+    path = table_path(data_dir, name)
+    if name not in TABLE_SCHEMAS:
+        return spark.read.parquet(path)
+    return scan_parquet(spark, path, TABLE_SCHEMAS[name])
 
 
 def scan_parquet(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    """Read Parquet files with a declared schema, which alone would turn missing columns into nulls."""
+    found = spark.read.parquet(path)
+    if schema is None:
+        return found
+    declared = spark.read.schema(schema).parquet(path)
+    missing = sorted(set(declared.columns) - set(found.columns))
+    if missing:
+        raise ContractError(f"{path} lacks mandatory columns: {missing}")
+    return declared
 
 
 def scan_csv(spark: SparkSession, path: str, schema: str | StructType | None = None,

@@ -43,6 +43,15 @@ def _sink_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory()
+
+
+#: Tasks that share the writing of a month.
+WRITERS_PER_MONTH = 8
+
+
 def dedupe_batch(spark: SparkSession, batch: DataFrame, sink: str, columns: list[str], late_days: int,
                  key: str = "event_id", arrival: str = "received_at") -> DataFrame:
     """Rows of one micro-batch that are first arrivals and not yet in the sink."""
@@ -59,7 +68,7 @@ def dedupe_batch(spark: SparkSession, batch: DataFrame, sink: str, columns: list
 
 
 def dedupe_viewing_stream(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
-                          late_days: int = 10, files_per_trigger: int = 1, file_glob: str | None = None) -> None:
+                          late_days: int = 10, files_per_trigger: int | None = None, file_glob: str | None = None) -> None:
     """Run the dedupe stream over the files now in ``source_dir`` and stop.
 
     ``source_dir`` holds Parquet files of viewing events (``file_glob``
@@ -68,7 +77,9 @@ def dedupe_viewing_stream(spark: SparkSession, source_dir: str, sink: str, check
     """
     schema = TABLE_SCHEMAS["viewing_events"]
     columns = [c.strip().split(" ")[0] for c in schema.split(",")]
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     stream = reader.parquet(source_dir)
@@ -76,7 +87,7 @@ def dedupe_viewing_stream(spark: SparkSession, source_dir: str, sink: str, check
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = dedupe_batch(spark, batch, sink, columns, late_days)
         month = F.trunc(F.col("received_at"), "month")
-        (rows.withColumn(MONTH_COLUMN, month).repartition(MONTH_COLUMN)
+        (rows.withColumn(MONTH_COLUMN, month).repartition(MONTH_COLUMN, F.pmod(F.xxhash64("event_id"), F.lit(WRITERS_PER_MONTH)))
          .write.mode("append").partitionBy(MONTH_COLUMN).parquet(sink))
 
     query = (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)

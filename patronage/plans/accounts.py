@@ -214,3 +214,23 @@ SELECT interaction_id, account_id, survey_date, nps_score, comments FROM fb
 WHERE survey_date BETWEEN DATE '2023-01-01' AND DATE '2023-12-31' AND nps_score <= 6
   AND (comments ILIKE '%support%' OR account_name ILIKE '%support%')
 """
+
+
+# ------------------------------------------------------------------ translations
+
+def translated_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survey comments in English: the newest usable translation of each foreign one, else the original.
+
+    A translation belongs to a text, not only to a form, because a form can be
+    sent again with other words. Failed translations and those of texts that
+    were English already are not used.
+    """
+    text = F.trim("text_en")
+    usable = (F.length(text) >= 3) & (text != "ERROR") & (F.lower("source_lang") != "en")
+    newest = (read_table(spark, data_dir, "translations").where(usable)
+              .groupBy(F.col("source_id").alias("interaction_id"), F.trim("source_text").alias("comments"))
+              .agg(F.max_by("text_en", F.struct("translated_at", "translation_id")).alias("text_en")))
+    comments = surveys(spark, data_dir).select("interaction_id", "account_id", F.trim("comments").alias("comments"))
+    return comments.join(newest, ["interaction_id", "comments"], "left").select(
+        "interaction_id", "account_id", F.coalesce("text_en", "comments").alias("comments_en"),
+        F.col("comments").alias("original"), F.col("text_en").isNotNull().alias("translated"))

@@ -70,3 +70,11 @@ def test_running_totals_and_positions(spark):
 def test_tiny_gaps_are_no_drift():
     assert ks_p_value(1e-6, 1000, 1000) == 1.0
     assert ks_p_value(0.0607, 1000, 1000) == pytest.approx(0.0503, abs=2e-3)
+
+
+def test_newest_usable_translation_is_taken(spark, small_dir):
+    rows = accounts.translated_comments(spark, small_dir).collect()
+    assert len(rows) == accounts.survey_ingest(spark, small_dir).count()
+    done = [r for r in rows if r.translated]
+    assert len(done) > 20 and all(r.comments_en not in ("ERROR", r.original) for r in done)
+    assert all(r.comments_en == r.original for r in rows if not r.translated)

@@ -10,6 +10,7 @@ from patronage.operators import trends
 from patronage.operators.quality import require_input
 from patronage.session import run_folder
 from patronage.sources import export_csv, read_json_report, read_table, write_json_report, write_table
+from patronage.sources.sinks import read_exported_csv
 
 
 def surveys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +43,23 @@ def account_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return written
 
 
+def account_health_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account table as CSV and portfolio summary as a JSON report, both read back from their files.
+
+    One row per account (``output`` is ``accounts``) and one for the portfolio.
+    """
+    fb = surveys(spark, data_dir)
+    folder = run_folder(spark, "account_health_export")
+    accounts = acc.account_health(fb)
+    table = export_csv(accounts, folder + "/accounts_csv")
+    report = write_json_report(acc.portfolio_health(fb, accounts), folder + "/portfolio_report")
+    summary = "health bigint, nps double, csat double, at_risk bigint, needs_attention bigint, healthy bigint"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in accounts.schema)
+    rows = read_exported_csv(spark, table, columns).withColumn("output", F.lit("accounts")).unionByName(
+        read_json_report(spark, report, summary).withColumn("output", F.lit("portfolio")), allowMissingColumns=True)
+    return rows.select("output", *accounts.columns, "nps", "csat", "at_risk", "needs_attention", "healthy")
+
+
 def account_health_dashboard(spark: SparkSession, data_dir: str, start: str = "2024-01-01",
                              end: str = "2024-06-30", tiers: tuple[str, ...] = ("Enterprise", "Strategic")) -> DataFrame:
     """Account health over a date range and a set of tiers, as a dashboard filter asks."""

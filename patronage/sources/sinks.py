@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",
@@ -17,14 +18,28 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
     return path
 
 
+#: Keeps every string as it is: quotes are doubled, backslashes are plain, white space and line breaks stay.
+EXACT_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+#: What a quoted empty string is read as, before it becomes empty again; an empty one would be taken for a null.
+EMPTY = "\x01empty\x01"
+
+
 def export_csv(df: DataFrame, path: str) -> str:
     """Export a result as CSV files with a header line."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("overwrite").options(**EXACT_CSV).csv(path)
     return path
 
 
+def read_exported_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read what ``export_csv`` wrote; nulls and empty strings stay apart."""
+    rows = spark.read.schema(schema).options(**EXACT_CSV, emptyValue=EMPTY, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path)
+    return rows.withColumns({name: F.when(F.col(name) == EMPTY, "").otherwise(F.col(name)) for name, kind in rows.dtypes if kind == "string"})
+
+
 def write_json_report(df: DataFrame, path: str) -> str:
-    df.write.mode("overwrite").json(path)
+    """Write rows as JSON objects that name every column, null ones included."""
+    df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
     return path
 
 

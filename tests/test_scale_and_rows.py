@@ -78,3 +78,16 @@ def test_newest_usable_translation_is_taken(spark, small_dir):
     done = [r for r in rows if r.translated]
     assert len(done) > 20 and all(r.comments_en not in ("ERROR", r.original) for r in done)
     assert all(r.comments_en == r.original for r in rows if not r.translated)
+
+
+def test_export_survives_every_string(spark, small_dir, tmp_path):
+    from patronage.sources.sinks import export_csv, read_exported_csv
+
+    ids = ["a,b", 'say "x"', "back\\slash", 'end\\"', "two\nlines", "cr\r\nlf", " padded ", "007", "é", "", None, "\t", "#x"]
+    df = spark.createDataFrame([(s, i / 3, i) for i, s in enumerate(ids)] + [("n", None, None)], "account_id string, x double, n bigint")
+    back = read_exported_csv(spark, export_csv(df, f"{tmp_path}/csv"), "account_id string, x double, n bigint")
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
+    rows = accounts.account_health_export(spark, small_dir)
+    table = accounts.account_health(spark, small_dir)
+    assert rows.where("output = 'accounts'").select(*table.columns).exceptAll(table).count() == 0
+    assert rows.where("output = 'portfolio'").count() == 1 and rows.count() == table.count() + 1

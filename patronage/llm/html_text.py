@@ -112,9 +112,10 @@ def fit_weights(pages: DataFrame) -> dict[str, float]:
     """
     ship_package(pages.sparkSession)
     marked = pages.select("html").filter(F.col("html").rlike("(?i)<(article|main)[ >]"))
-    counts = marked.mapInArrow(_counts, "name string, inside bigint, outside bigint").groupBy("name").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside"))
+    counts = marked.mapInArrow(_counts, "name string, inside bigint, outside bigint").groupBy("name").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside")).persist()
     total = counts.agg(F.sum(F.col("inside") + F.col("outside"))).first()[0] or 0
     rows = {r.name: r.outside / (r.inside + r.outside) for r in counts.filter(F.col("inside") + F.col("outside") > total / 100_000).collect()}
+    counts.unpersist()
     word = max(0.5, 1 - rows.pop("word", 0.0))
     return {"word": word} | {tag: max(LEAST_COST, TAG_COST * share) for tag, share in rows.items()}
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from patronage.llm.quality import SHAPE_FEATURES, fit_text_model, judge_documents, keep_good, score_quality
+from patronage.llm.quality import SHAPE_FEATURES, ToxicWords, fit_text_model, fit_toxic_words, judge_documents, keep_good, score_quality
 
 
 def made_up_documents():
@@ -49,3 +49,27 @@ def test_without_labels_or_rows(spark):
     assert judge_documents(docs.limit(0), none).collect() == []
     ones = fit_text_model(docs, spark.createDataFrame([(1, 1), (2, 1)], "doc_id bigint, good int"))
     assert ones[-1] > 0 and not ones[:-1].any()
+
+
+def test_toxic_documents_are_bad_and_clean_ones_stay(spark):
+    """Made-up insults in otherwise good prose; half of the documents have labels."""
+    rng = np.random.default_rng(5)
+    words = ["stone", "river", "walks", "over", "the", "and", "small", "light", "window", "garden"]
+    rows = []
+    for i in range(600):
+        text = list(rng.choice(words, 80))
+        if i % 5 == 0:
+            text[i % 70], text[i % 70 + 5] = "Blockhead", "nitwit,"
+        rows.append((i, " ".join(text), f"site{i % 3}", "en", int(i % 5 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, lang string, toxic int")
+    labels = docs.filter("doc_id < 300").select("doc_id", F.lit(1).alias("quality"), "toxic")
+    assert fit_toxic_words(docs, labels).words == {b"blockhead", b"nitwit"}
+    assert not fit_toxic_words(docs, labels.filter("toxic = 0")).words
+    assert {r.doc_id for r in keep_good(docs, labels).collect()} == {i for i in range(600) if i % 5}
+
+
+def test_one_marked_word_in_a_long_text_is_no_evidence():
+    toxic_words = ToxicWords(frozenset([b"nitwit"]), toxic_rate=0.02, clean_rate=0.0002, odds=0.1)
+    assert toxic_words.clean("nitwit, you nitwit") < 0.1
+    assert toxic_words.clean("nitwit " + "word " * 1000) > 0.99
+    assert toxic_words.clean("word") == toxic_words.clean(None) == toxic_words.clean("") == 1.0

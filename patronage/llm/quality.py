@@ -109,8 +109,9 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, training_rows
     """
     labels = labels.select("doc_id", F.col(label).cast("int").alias("label")).filter("label in (0, 1)").dropDuplicates(["doc_id"])
     share = min(1.0, training_rows / max(1, labels.count()))
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int((1 << 30) * share)  # before the join: only these texts are shuffled
-    return docs.select("doc_id", "text").filter(drawn).join(labels.filter(drawn), "doc_id").select("label", "text")
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int((1 << 30) * share)
+    # About training_rows labels are drawn, whatever the input's size: small enough to broadcast, so that no text is shuffled.
+    return docs.select("doc_id", "text").filter(drawn).join(F.broadcast(labels.filter(drawn)), "doc_id").select("label", "text")
 
 
 def fit_toxic_words(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS, most: int = TOXIC_WORDS) -> ToxicWords:

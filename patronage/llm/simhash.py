@@ -124,8 +124,27 @@ def _linked(batches: Iterator[pa.RecordBatch], distance: int, masks: list[int])
 
 def _fingerprints(batches: Iterator[pa.RecordBatch], words: int, names: list[str]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        prints = np.array([fingerprint(t.as_py(), words) for t in batch.column(1)], dtype=np.uint64)
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], names=names)
+        prints = np.array([fingerprint(t.as_py(), words) for t in batch.column("text")], dtype=np.uint64)
+        yield pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64)) if n == "bits" else batch.column(n) for n in names], names=names)
+
+
+def _printed(docs: DataFrame, words: int) -> DataFrame:
+    """The columns of ``docs`` with ``bits``, the fingerprint, in place of ``text``."""
+    ship_package(docs.sparkSession)
+    kind = docs.drop("text").withColumn("bits", F.lit(0).cast("bigint")).schema
+    return docs.mapInArrow(lambda b: _fingerprints(b, words, kind.names), kind).checkpoint()
+
+
+def _rooted(nodes: DataFrame, distance: int) -> DataFrame:
+    """Add ``root``, the smallest fingerprint of the group, to a table with one row for each fingerprint ``bits``."""
+    masks = covering_masks(distance)
+    table = F.array(*[F.struct(F.lit(i).cast("bigint").alias("mask"), F.col("bits").bitwiseAND(F.lit(m)).alias("key"))
+                      for i, m in enumerate(masks)])
+    buckets = (nodes.select("bits", F.explode(table).alias("t")).select("t.mask", "t.key", "bits")
+               .repartition("mask", "key").sortWithinPartitions("mask", "key"))
+    links = buckets.mapInArrow(lambda b: _linked(b, distance, masks), "a bigint, b bigint")
+    roots = connected_components(links)
+    return nodes.join(roots, nodes.bits == roots.node, "left").select(*nodes.columns, F.coalesce("root", "bits").alias("root"))
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int = BIT_DISTANCE) -> DataFrame:
@@ -142,21 +161,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, distance:
     unless the group has no other. Other columns are ignored, and an empty
     table gives no rows.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    prints = (docs.select("doc_id", "text")
-              .mapInArrow(lambda b: _fingerprints(b, words, ["doc_id", "bits"]), f"doc_id {id_type}, bits bigint")
-              .checkpoint())
-    nodes = prints.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
-    masks = covering_masks(distance)
-    table = F.array(*[F.struct(F.lit(i).cast("bigint").alias("mask"), F.col("bits").bitwiseAND(F.lit(m)).alias("key"))
-                      for i, m in enumerate(masks)])
-    buckets = (nodes.select("bits", F.explode(table).alias("t")).select("t.mask", "t.key", "bits")
-               .repartition("mask", "key").sortWithinPartitions("mask", "key"))
-    links = buckets.mapInArrow(lambda b: _linked(b, distance, masks), "a bigint, b bigint")
-    roots = connected_components(links)
-    named = nodes.join(roots, nodes.bits == roots.node, "left").select("bits", "first_id", F.coalesce("root", "bits").alias("root"))
+    prints = _printed(docs.select("doc_id", "text"), words)
+    named = _rooted(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")), distance)
     names = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
     groups = named.join(names, "root").select("bits", "component_id")
     return prints.join(groups, "bits").select(
@@ -164,14 +170,20 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, distance:
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int = BIT_DISTANCE) -> DataFrame:
-    """Keep one document of each near-duplicate group, the one with the smallest ``doc_id``.
+    """Keep one row of each near-duplicate group, the one with the smallest ``doc_id``.
 
-    All columns are returned. Of rows that repeat a kept ``doc_id`` one stays.
-    Rows without a ``doc_id`` stay only where nothing else is in their group.
+    All columns are returned. A group is known by its fingerprints, so different
+    texts stay even if they share a ``doc_id`` or have none. Rows without a
+    ``doc_id`` stay only where their group has no other; among rows of one
+    ``doc_id`` a hash of the whole row decides, and of equal rows one stays.
     """
-    groups = near_duplicate_groups(docs, words, distance)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id"])
+    others = F.to_json(F.struct(*[c for c in docs.columns if c != "text"]))
+    # two hashes: at 64 bits alone, two of some billion different rows would meet
+    keyed = docs.withColumn("_text", F.xxhash64("text")).withColumn("_row", F.xxhash64(others, "text"))
+    prints = _printed(keyed.select("doc_id", "text", "_text", "_row"), words)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row", "_text")).alias("first")
+    kept = _rooted(prints.groupBy("bits").agg(first), distance).groupBy("root").agg(F.min("first").alias("first"))
+    return keyed.join(kept.select("first._text", "first._row"), ["_text", "_row"], "left_semi").dropDuplicates(["_text", "_row"]).select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

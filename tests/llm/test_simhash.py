@@ -80,3 +80,12 @@ def test_empty_table_and_missing_ids(spark):
     docs = spark.createDataFrame([(None, "a b c"), (None, "a b c"), (7, "a b c"), (None, "quite other words here")], docs.schema)
     assert sorted((r.doc_id or 0, r.component_id) for r in near_duplicate_groups(docs).collect() if r.component_id) == [(0, 7), (0, 7), (7, 7)]
     assert drop_near_duplicates(docs).count() == 2
+
+
+def test_different_texts_stay_without_an_id_of_their_own(spark):
+    texts = [" ".join(f"{subject}{i}" for i in range(40)) for subject in ("stone", "river", "light", "garden", "window")]
+    rows = [(None, texts[0], "a"), (None, texts[1], None), (None, texts[2], "a"), (None, texts[2], "a"), (4, texts[3], "a"), (4, texts[4], "b"), (4, texts[4], "c"), (None, texts[4], "d")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    kept = drop_near_duplicates(docs).collect()
+    assert sorted(r.text for r in kept) == sorted(texts)
+    assert {r.doc_id for r in kept if r.text in texts[3:]} == {4}

@@ -9,15 +9,17 @@ left out of its prior, so that it doesn't count twice.
 
 Toxic documents are told by words that labelled documents use too often for
 chance when they are toxic. Clean texts hold such a word now and then, the more
-the longer they are, so the number of them is judged against the text's length.
-A text without such words loses nothing.
+the longer they are, so the number of them is judged against the text's length,
+and every stretch against what chance puts into one like it: a toxic passage
+counts however much clean text surrounds it. A text without such words loses
+nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import exp, log
+from math import exp, lgamma, log
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +42,8 @@ SURE_RATIO = 30
 LEAST_SHARE = 0.8
 #: A marked word makes toxicity at most so many times likelier: the words were chosen for being rare in clean texts, so their rate there looks too low.
 MOST_EVIDENCE = 50
+#: A text is toxic when fewer than this share of clean ones of its length hold marked words as close together as it does.
+CHANCE = 3e-4
 #: Lower-cases A-Z and turns every other ASCII byte but a-z into a space.
 _LETTERS = bytes(i + 32 if 65 <= i <= 90 else i if 97 <= i <= 122 or i > 127 else 32 for i in range(256))
 
@@ -59,12 +63,35 @@ class ToxicWords:
         return sum(w in self.words for w in words), len(words)
 
     def clean(self, text: str | None) -> float:
-        """Probability that a text isn't toxic, if marked words fall like a Poisson process at either rate."""
-        marked, words = self.count(text) if self.words else (0, 0)
-        if not marked:
+        """Probability that a text isn't toxic, as a whole and in its worst stretch.
+
+        As a whole, marked words fall like a Poisson process at either rate. A
+        stretch is judged by the clean rate alone, as toxic ones differ in theirs.
+        """
+        words = plain_words(text) if self.words else []
+        places = np.array([i for i, w in enumerate(words) if w in self.words])
+        if not len(places):
             return 1.0
-        evidence = marked * log(self.toxic_rate / self.clean_rate) - words * (self.toxic_rate - self.clean_rate) + log(self.odds)
-        return 1 / (1 + exp(min(evidence, 700.0)))
+        evidence = len(places) * log(self.toxic_rate / self.clean_rate) - len(words) * (self.toxic_rate - self.clean_rate) + log(self.odds)
+        chance = self._chance(places, len(words))
+        return min(1 / (1 + exp(min(evidence, 700.0))), chance / (chance + CHANCE))
+
+    def _chance(self, places: np.ndarray, words: int) -> float:
+        """How many stretches a clean text of so many words is expected to hold that are as dense as the densest one here."""
+        least, n = float("inf"), 1
+        while True:  # the shortest stretches with 1, 2, 4, ... and all marked words
+            length = int((places[n - 1:] - places[:len(places) - n + 1]).min()) + 1
+            least = min(least, words * self.clean_rate * poisson_tail(n - 1, length * self.clean_rate))
+            if n == len(places):
+                return least
+            n = min(2 * n, len(places))
+
+
+def poisson_tail(least: int, mean: float) -> float:
+    """Upper bound, close where it is small, of the probability of ``least`` or more events where ``mean`` are expected."""
+    if least <= mean or not least:
+        return 1.0
+    return min(1.0, exp(least * log(mean) - mean - lgamma(least + 1)) / (1 - mean / (least + 1)))
 
 
 def plain_words(text: str | None) -> list[bytes]:

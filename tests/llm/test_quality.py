@@ -73,3 +73,12 @@ def test_one_marked_word_in_a_long_text_is_no_evidence():
     assert toxic_words.clean("nitwit, you nitwit") < 0.1
     assert toxic_words.clean("nitwit " + "word " * 1000) > 0.99
     assert toxic_words.clean("word") == toxic_words.clean(None) == toxic_words.clean("") == 1.0
+
+
+def test_toxic_passages_count_in_long_texts():
+    """Made-up insults, gathered in one passage or spread over a text with few of the words that are known."""
+    toxic_words = ToxicWords(frozenset([b"nitwit"]), toxic_rate=0.018, clean_rate=0.00036, odds=0.12)
+    assert toxic_words.clean("word " * 5_000 + "you nitwit " * 40 + "word " * 5_000) < 0.01
+    assert toxic_words.clean(("nitwit " + "word " * 249) * 40) < 0.01
+    assert toxic_words.clean(("nitwit " + "word " * 99) * 4 + "word " * 370) < 0.5
+    assert toxic_words.clean(("nitwit " + "word " * 2_500) * 4) > 0.99

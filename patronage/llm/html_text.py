@@ -6,7 +6,8 @@ between menus and footers. What a word or a tag is worth is counted on pages
 that mark their main text themselves, with ``article`` or ``main``: a tag costs
 more the more often it stands outside of it. Elements that declare themselves to
 be menus, adverts, forms or the like hold no scoring words, and are left out
-where they interrupt the text.
+where they interrupt the text. Within a marked main text only a clear declaration
+counts, as its headings and sections are named after what they are about.
 """
 
 from __future__ import annotations
@@ -23,15 +24,22 @@ from patronage.session import ship_package
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|title)\b.*?(?:</\1\s*>|\Z)"
                    r"|<(/?)([a-z][a-z0-9-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)/?>|<[!?][^>]*>|[^<]+|<", re.S | re.I)
-NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+NAMED = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 MAIN = frozenset(["article", "main"])
 APART = frozenset("nav footer aside form head button select dialog iframe menu".split())
-#: Words in a class, id or role that set an element apart from the text.
+APART_ROLES = frozenset("alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
+#: Elements whose id tells their purpose; that of headings, sections, anchors and the like is often made from a title.
+PLAIN_BLOCKS = frozenset(["div", "ul", "ol"])
+#: Words in a class or id that set an element apart from the text.
 APART_NAMES = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary contentinfo
 cookie cookies consent disqus footer menu modal nav navbar navigation newsletter notice popup promo promoted related search share sharing
 sidebar social sponsor sponsored subscribe toolbar widget""".split())
+#: Whole classes and ids that do so within a marked main text.
+CLEAR_NAMES = frozenset("""ad ads advert advertisement adverts breadcrumb breadcrumbs comments cookie-banner cookie-consent cookie-notice disqus
+disqus_thread nav navbar navigation newsletter newsletter-signup popup promo related-articles related-posts share share-buttons sharing sidebar
+social-links social-share sponsored subscribe toolbar""".split())
 TAG_COST, LEAST_COST = 0.2, 0.001
 #: Worth of a word and, by name, of a tag, when no page marks its main text.
 PLAIN_WEIGHTS = {"word": 1.0}
@@ -42,8 +50,18 @@ def _apart(tag: str, attributes: str, in_main: bool) -> bool:
         return True
     if tag in MAIN or tag in ("html", "body"):
         return False
-    names = " ".join("".join(m) for m in NAMED.findall(attributes)).lower()
-    return not APART_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+    named: dict[str, list[str]] = {}
+    for kind, *value in NAMED.findall(attributes):
+        named.setdefault(kind.lower(), "".join(value).lower().split())
+    if not named:
+        return False
+    classes = named.get("class", [])
+    names = classes + named.get("id", []) if tag in PLAIN_BLOCKS and "section" not in classes else classes
+    if not APART_ROLES.isdisjoint(named.get("role", [])):
+        return True
+    if in_main:
+        return not CLEAR_NAMES.isdisjoint(names)
+    return not APART_NAMES.isdisjoint(re.split(r"[^a-z]+", " ".join(names)))
 
 
 def page_tokens(page: str) -> Iterator[tuple[str | None, str, bool, bool]]:

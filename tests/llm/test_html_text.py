@@ -17,6 +17,9 @@ MENU = "<nav><ul>" + "".join(f'<li><a href="/{w}">{w} page</a></li>' for w in ("
     (f"<header>Site name</header>Skip{MENU}<div><p>Text without an article, in blocks.</p></div><div><p>More.</p></div><div class='sidebar'>x</div>", "Text without an article, in blocks. More."),
     ("<article><header><h1>Head</h1></header>a < b</article>", "Head a < b"),
     ("<nav>unclosed menu<article>Still the text</article>", "Still the text"),
+    ('<article><h2 id="search-algorithms">Search</h2><p>One.</p><section id="related-work"><p>Two.</p></section><section id="social-history" class="level2 ad-hoc">'
+     'Three.</section><div class="section" id="comments">Four.</div><div class="share">Share this</div><div role="search">Find</div></article>', "Search One. Two. Three. Four."),
+    ('<div><h2><span id="Related_work">Work</span></h2><section id="menu-design">Five.</section><div id="site-menu">Home</div></div>', "Work Five."),
     (None, ""), ("", ""), ("<p></p>", ""), ("<!-- only", ""), ("just words", "just words"),
     ("<article>" + "<p>long page</p>" * 20_000 + "</article>", " ".join(["long page"] * 20_000)),
 ])

@@ -19,6 +19,7 @@ import heapq
 import os
 import zlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,16 +31,18 @@ from patronage.session import ship_package
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WINDOW = 1024
 END_OF_TEXT = 0
+#: Strings that are one token wherever a text holds them, as in the vocabulary's tokenizer file.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 #: Pieces shared out together; differencing takes time with the square of this.
 POOL = 512
 
 
 def encoder(ranks: bytes):
-    """The byte-pair encoding of a rank file. Strings of special tokens are ordinary text to it."""
+    """The byte-pair encoding of a rank file, with the special tokens that are not among its ranks."""
     import tiktoken
 
     table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens=SPECIAL_TOKENS)
 
 
 def share_out(lengths: np.ndarray, capacity: int) -> np.ndarray:
@@ -82,7 +85,7 @@ def _difference(lengths: np.ndarray, k: int) -> tuple[np.ndarray, int]:
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], ranks: bytes, window: int, end: int, with_ids: bool, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    encode, closing = encoder(ranks).encode_ordinary, np.array([end], dtype="<u4").tobytes()
+    encode, closing = partial(encoder(ranks).encode, allowed_special="all"), np.array([end], dtype="<u4").tobytes()
     sequence, left = 0, []  # left: pieces shorter than a window
 
     def emit(pieces: list[tuple], sequences: list[int], offsets: list[int]) -> pa.RecordBatch:

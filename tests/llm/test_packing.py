@@ -31,10 +31,9 @@ def test_every_token_lies_in_one_place(spark, ranks):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     rng = np.random.default_rng(2)
     texts = ["word été %%% \n\n x  y " * int(n) for n in rng.integers(0, 60, 700)]
-    texts += [None, "", " ", "a  b \n", "<|endoftext|>", "long text 123 " * 9_000]
+    texts += [None, "", " ", "a  b \n", "<|endoftext|>", "a <|endoftext|>\n<|endoftext|><|endoftext |> b", "long text 123 " * 9_000]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)] + [(3, texts[3], 1)], "doc_id bigint, text string, length int").coalesce(2)
     rows = pack_documents(docs, ranks, window=256).collect()
     sequences, pieces = defaultdict(list), defaultdict(list)

@@ -18,12 +18,24 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from patronage.session import ensure_checkpoint_dir
 
-EMAIL = r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
+EMAIL = r"[\p{L}\p{M}\p{N}._%+-]+@[\p{L}\p{M}\p{N}-]+(?:\.[\p{L}\p{M}\p{N}-]+)+"
 IPV4 = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d)"
 CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
-PHONE = r"(?<![\p{L}\d])(?:\+\d{1,3}[ .-]?)?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}[ .-]\d{3,4}(?:[ .-]\d{2,4})?(?!\d)|\+\d{8,15}(?!\d)"
+_START, _NO_DATE = r"(?<![\p{L}\d]|\d[.,/-])", r"(?!\d{1,4}([./-])\d{1,2}[./-]\d{1,4}(?![./-]?\d))"
+PHONE = "|".join([
+    r"(?:\+1[ .-]?|(?<![\p{L}\d.,])1[ .-])(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)",
+    r"(?:\+|(?<![\p{L}\d.,])00)[1-9](?:[ ./()-]{0,2}\d){6,14}(?!\d)",  # with a country's prefix
+    _START + _NO_DATE + r"(?:\(0[1-9]\d{0,4}\)|0[1-9])(?:[ ./-]{0,2}\d){5,12}(?!\d)",  # with an area's prefix
+    _START + _NO_DATE + r"(?=\d(?:[ .-]?\d){8,14}(?![ .-]?\d))\d{2,4}(?:[ .-]\d{2,4}){2,6}(?!\d)",  # in groups
+    r"(?<![\p{L}\d_/#=-]|\d[.,])(?:1?[2-9]\d{9}|[6-9]\d{8})(?![\p{L}\d_])",  # without groups
+    r"(?<![\p{L}\d]|\d\.)(?:\(\d{1,4}\)[ .-]?)?\d{2,4}[ .-]\d{3,4}(?:[ .-]\d{2,4})?(?!\d)"])
 MALE_TITLES, FEMALE_TITLES, OTHER_TITLES = "Mr|Herr|Monsieur|Señor|Sr", "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra", "Dr|Prof"
-NAME = rf"\b(?:{FEMALE_TITLES}|{MALE_TITLES}|{OTHER_TITLES})\b\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?"
+TITLES = rf"\b(?:(?:{FEMALE_TITLES}|{MALE_TITLES}|{OTHER_TITLES})\b\.? )+"
+#: A capitalised word, without the ending of a possessive.
+WORD = r"\p{Lu}(?:[\p{L}\p{M}]|['’-](?=\p{L}{2}))+"
+GIVEN = rf"(?:(?:{WORD}|\p{{Lu}}\.(?:-?\p{{Lu}}\.)*|\p{{Lu}}) )*"
+PARTICLES = r"(?:(?:von|van|vom|zu|zum|zur|der|den|de|del|la|las|los|du|des|di|da|dos|y) )*"
+NAME = TITLES + GIVEN + PARTICLES + WORD
 ENTITY = "|".join([EMAIL, IPV4, CARD, PHONE, NAME])
 #: A cheap test that every text with an entity passes.
 HINT = rf"[@0-9]|\b(?:{FEMALE_TITLES}|{MALE_TITLES}|{OTHER_TITLES})\b"

@@ -45,3 +45,18 @@ def test_collisions_are_resolved(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert replace_personal_data(spark.createDataFrame([], "doc_id bigint, text string"), "k").collect() == []
+
+
+def test_common_forms_are_found(spark):
+    phones = ["+49 30 12345678", "0171 2345678", "+33 1 23 45 67 89", "01 23 45 67 89", "5551234567", "(030) 1234567", "+49 (0)30 1234-5678", "91 123 45 67", "1-555-123-4567", "612 34 56 78"]
+    names = ["Mr. Juan Carlos Garcia", "Mr. J. Smith", "Prof. Dr. Ida Kern", "Frau von Stein"]
+    kept = ["on 01.02.2023 12:30", "on 2023-01-02 12:30", "at 1700000000 s", "pi is 3.1415926535", "order #5551234567"]
+    docs = spark.createDataFrame([(i, f"Ask {e}, now") for i, e in enumerate(phones + names + kept)], "doc_id int, text string")
+    text = {r.doc_id: r.text for r in replace_personal_data(docs, "k").collect()}
+    for i, e in enumerate(phones):
+        assert text[i] != f"Ask {e}, now" and re.sub(r"\d", "0", text[i]) == re.sub(r"\d", "0", f"Ask {e}, now"), e
+        assert sum(a != b for a, b in zip(text[i], f"Ask {e}, now")) > 3, e
+    for i, e in enumerate(names, len(phones)):
+        assert not set(re.findall(r"[A-Z]\w{3,}", e)) - {"Prof", "Frau"} & set(re.findall(r"\w+", text[i])), text[i]
+    for i, e in enumerate(kept, len(phones + names)):
+        assert text[i] == f"Ask {e}, now"

@@ -4,8 +4,9 @@ E-mail addresses, phone numbers, payment-card numbers, IPv4 addresses and titled
 names are found with one pattern. Every distinct entity gets one surrogate for
 the whole corpus, derived from a secret key, so that the same person stays the
 same person in all documents. Surrogates keep the format: digits become digits,
-vowels vowels, each letter stays in its script, and first names match the gender
-of the title. Entities whose surrogates collide are given new ones until all
+vowels vowels, letters of common scripts stay in theirs, and first names match the gender
+of the title. A surname has one surrogate, with any title and given name, and
+without them elsewhere in the same document. Entities whose surrogates collide are given new ones until all
 differ.
 
 Everything is built from DataFrame functions. Only documents that hold an entity
@@ -14,7 +15,7 @@ are joined with their surrogates; all others pass through unshuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from patronage.session import ensure_checkpoint_dir
 
@@ -42,7 +43,11 @@ HINT = rf"[@0-9]|\b(?:{FEMALE_TITLES}|{MALE_TITLES}|{OTHER_TITLES})\b"
 
 #: Characters that stand in for each other.
 ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "áàâäãåæéèêëíìîïóòôöõøœúùûü", "çñßšžčřłń",
-             "αβγδεζηθικλμνξοπρστυφχψω", "абвгдежзиклмнопрстуфхцчшщыэюя"]
+             "αβγδεζηθικλμνξοπρστυφχψω", "абвгдежзиклмнопрстуфхцчшщыэюя", "ابتثجحخدذرزسشصضطظعغفقكلمنهوي", "אבגדהוזחטיכלמנסעפצקרשת",
+             "कखगघचछजझटठडढतथदधनपफबभमयरलवशषसह", "ािीुूेैोौ", "あいうえおかきくけこさしすせそたちつてとなにぬねの", "アイウエオカキクケコサシスセソタチツテトナニヌネノ",
+             "가나다라마바사아자차카타파하", "٠١٢٣٤٥٦٧٨٩", "०१२३४५६७८९"]
+#: Stand in for all other letters of a script, by the script's pattern; the last one for those of every script.
+OTHER_LETTERS = {r"\p{IsHan}": "安白成大东方高光海和江金林明宁平青山石天文新星云正中", r"[\p{L}\p{M}\p{N}]": "bcdfghjklmnpqrstvwxyz"}
 MALE_NAMES = ["Adam", "Bruno", "Carl", "David", "Emil", "Felix", "Hugo", "Ivan", "Jonas", "Leon", "Martin", "Oscar", "Paul", "Simon", "Victor"]
 FEMALE_NAMES = ["Alma", "Bianca", "Clara", "Diana", "Emma", "Flora", "Helena", "Irene", "Julia", "Laura", "Marta", "Nina", "Olivia", "Sofia", "Vera"]
 
@@ -57,8 +62,8 @@ def _substituted(text: Column, digest: Column, first: int = 1) -> Column:
     def swap(c: Column, i: Column) -> Column:
         draw = F.xxhash64(digest, i)
         out = F.when(i < first - 1, c)
-        for letters in ALPHABETS:
-            out = out.when(F.lit(letters).contains(c), F.substring(F.lit(letters), F.pmod(draw, F.lit(len(letters))).cast("int") + 1, 1))
+        for test, letters in [*((F.lit(a).contains(c), a) for a in ALPHABETS), *((c.rlike(p), a) for p, a in OTHER_LETTERS.items())]:
+            out = out.when(test, F.substring(F.lit(letters), F.pmod(draw, F.lit(len(letters))).cast("int") + 1, 1))
         return out.otherwise(c)
     return F.array_join(F.transform(F.split(text, ""), swap), "")
 
@@ -67,43 +72,70 @@ def _surrogate(key: str) -> Column:
     """Surrogate of the canonical entity ``canon`` of type ``kind`` at its ``attempt``."""
     canon, kind = F.col("canon"), F.col("kind")
     digest = F.sha2(F.concat_ws("|", F.lit(key), kind, canon, F.col("attempt").cast("string")), 256)
+    more = F.floor(F.col("attempt") / 4).cast("int")  # names grow where short ones are used up
     at = F.instr(canon, "@")
     email = F.concat(_substituted(canon.substr(F.lit(1), at - 1), digest), F.lit("@"),
                      _substituted(F.regexp_extract(canon, r"@(.*)\.[^.]*$", 1), F.sha2(digest, 256)), F.lit(".example"))
     ipv4 = F.concat_ws(".", *[(F.pmod(F.xxhash64(digest, F.lit(i)), F.lit(254)) + 1).cast("string") for i in range(4)])
-    words = F.split(canon, " ")
-    pick = lambda names: F.element_at(F.array(*map(F.lit, names)), F.pmod(F.xxhash64(digest), F.lit(len(names))).cast("int") + 1)
-    title = F.regexp_replace(words[0], r"\.", "")
-    first = (F.when(title.isin(*FEMALE_TITLES.lower().split("|")), pick(FEMALE_NAMES))
-             .when(title.isin(*MALE_TITLES.lower().split("|")), pick(MALE_NAMES)).otherwise(pick(MALE_NAMES + FEMALE_NAMES)))
-    last = F.initcap(_substituted(F.element_at(words, -1), digest))
-    name = F.concat_ws(" ", F.initcap(words[0]), F.when(F.size(words) > 2, first), last)
-    return F.when(kind == "email", email).when(kind == "ipv4", ipv4).when(kind == "name", name).otherwise(_substituted(canon, digest, 2))
+    surname = F.initcap(_substituted(F.concat(canon, F.repeat(F.lit("n"), more)), digest))
+
+    def given(names: list[str]) -> Column:
+        pick = lambda i: F.element_at(F.array(*map(F.lit, names)), F.pmod(F.xxhash64(digest, i), F.lit(len(names))).cast("int") + 1)
+        full = F.array_join(F.transform(F.sequence(F.lit(1), F.size(F.split(canon, " ")) + more), pick), " ")
+        return F.when(canon.rlike(r"\p{L}{2}"), full).otherwise(F.regexp_replace(full, r"(\p{Lu})\p{L}+", "$1."))
+
+    gender = F.substring("scope", 1, 1)
+    first = F.when(gender == "f", given(FEMALE_NAMES)).when(gender == "m", given(MALE_NAMES)).otherwise(given(MALE_NAMES + FEMALE_NAMES))
+    return (F.when(kind == "email", email).when(kind == "ipv4", ipv4).when(kind == "surname", surname).when(kind == "given", first)
+            .otherwise(_substituted(canon, digest, 2)))
+
+
+def _name_parts(names: DataFrame) -> DataFrame:
+    """Split each ``entity`` into ``titles``, ``given``, ``particles`` and ``surname``; ``scope`` tells gender and surname."""
+    part = lambda i: F.regexp_extract("entity", rf"^({TITLES})({GIVEN})({PARTICLES})({WORD})$", i)
+    parts = names.select("entity", *[part(i + 1).alias(n) for i, n in enumerate(["titles", "given", "particles", "surname"])])
+    own = F.when(F.col("titles").rlike(rf"\b(?:{FEMALE_TITLES})\b"), "f").when(F.col("titles").rlike(rf"\b(?:{MALE_TITLES})\b"), "m")
+    # a doctor of the same name as a Mrs. or Mr. is the same person
+    person = Window.partitionBy(F.lower("given"), F.lower("surname"))
+    gender = F.coalesce(own, F.min(own).over(person), F.lit("o"))
+    return parts.withColumn("scope", F.concat_ws(" ", gender, F.lower("surname")))
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """One surrogate for every distinct ``entity``, all different; returns ``entity`` and ``surrogate``.
 
     Spellings of one entity (letter case in addresses, separators in numbers)
-    share their surrogate, each in its own format.
+    share their surrogate, each in its own format. Names with the same surname
+    share its surrogate, whatever their titles and given names; ``surname`` and
+    ``new_surname`` have both, and are null for all other entities.
     """
     ensure_checkpoint_dir(entities.sparkSession)
     entity = F.col("entity")
     digits = F.regexp_replace(entity, "[^0-9]", "")
     known = (entities.select("entity").filter(entity.isNotNull()).distinct().withColumn("kind", _kind(entity))
-             .withColumn("canon", F.when(F.col("kind").isin("phone", "card"), digits).otherwise(F.lower(entity))))
-    table = known.select("kind", "canon").distinct().withColumn("attempt", F.lit(0)).withColumn("surrogate", _surrogate(key)).checkpoint()
+             .withColumn("canon", F.when(F.col("kind").isin("phone", "card"), digits).otherwise(F.lower(entity)))).checkpoint()
+    others, names = known.filter("kind != 'name'"), _name_parts(known.filter("kind = 'name'"))
+    surname, given = F.lower("surname").alias("canon"), F.lower(F.trim("given")).alias("canon")
+    table = (others.select("kind", "canon", F.lit("").alias("scope")).union(names.select(F.lit("surname"), surname, F.lit("")))
+             .union(names.filter("given != ''").select(F.lit("given"), given, "scope")).distinct()
+             .withColumn("attempt", F.lit(0)).withColumn("surrogate", _surrogate(key)).checkpoint())
     while True:
-        owners = table.groupBy("kind", "surrogate").agg(F.min("canon").alias("owner"), F.count("*").alias("n"))
-        clash = table.join(owners.filter("n > 1 or lower(surrogate) = owner"), ["kind", "surrogate"]).filter("canon != owner or n = 1")
-        clash = clash.select("kind", "canon", F.lit(1).alias("again"))
+        owners = table.groupBy("kind", "scope", "surrogate").agg(F.min("canon").alias("owner"), F.count("*").alias("n"))
+        clash = table.join(owners.filter("n > 1 or lower(surrogate) = owner"), ["kind", "scope", "surrogate"]).filter("canon != owner or n = 1")
+        clash = clash.select("kind", "canon", "scope", F.lit(1).alias("again"))
         if clash.isEmpty():
             break
-        table = (table.join(clash, ["kind", "canon"], "left").withColumn("attempt", F.col("attempt") + F.coalesce("again", F.lit(0)))
-                 .select("kind", "canon", "attempt").withColumn("surrogate", _surrogate(key)).checkpoint())
+        table = (table.join(clash, ["kind", "canon", "scope"], "left").withColumn("attempt", F.col("attempt") + F.coalesce("again", F.lit(0)))
+                 .select("kind", "canon", "scope", "attempt").withColumn("surrogate", _surrogate(key)).checkpoint())
     nth = lambda i: F.length(F.regexp_replace(F.substring(entity, F.lit(1), i), "[^0-9]", ""))
     formatted = F.array_join(F.transform(F.split(entity, ""), lambda c, i: F.when(c.between("0", "9"), F.substring(F.col("surrogate"), nth(i + 1), F.lit(1))).otherwise(c)), "")
-    return known.join(table, ["kind", "canon"]).select("entity", F.when(F.col("kind").isin("phone", "card"), formatted).otherwise(F.col("surrogate")).alias("surrogate"))
+    none = F.lit(None).cast("string")
+    plain = others.join(table, ["kind", "canon"]).select(
+        "entity", F.when(F.col("kind").isin("phone", "card"), formatted).otherwise(F.col("surrogate")).alias("surrogate"), none.alias("surname"), none.alias("new_surname"))
+    surnames = table.filter("kind = 'surname'").select("canon", F.col("surrogate").alias("new_surname"))
+    firsts = table.filter("kind = 'given'").select("canon", "scope", F.concat("surrogate", F.lit(" ")).alias("new_given"))
+    named = names.withColumn("canon", surname).join(surnames, "canon").withColumn("canon", given).join(firsts, ["canon", "scope"], "left")
+    return plain.union(named.select("entity", F.concat("titles", F.coalesce("new_given", F.lit("")), "particles", "new_surname"), "surname", "new_surname"))
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
@@ -119,10 +151,18 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     touched = docs.filter(holds)
     # copies of a text share their row of surrogates, which is found by the text's hash
     mentions = touched.select(F.xxhash64("text").alias("_text"), F.explode(F.array_distinct(found)).alias("entity")).distinct()
+    entry = lambda old, new: F.struct(F.col(old).alias("old"), F.col(new).alias("new"))
     swaps = (mentions.join(assign_surrogates(mentions, key), "entity").groupBy("_text")
-             .agg(F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("_swaps")))
-    between = F.split(text, ENTITY, -1)
-    rebuilt = F.array_join(F.zip_with(between, found, lambda a, e: F.concat(a, F.coalesce(F.col("_swaps")[e], F.lit("")))), "")
+             .agg(F.map_from_entries(F.concat(F.collect_set(entry("entity", "surrogate")), F.collect_set(F.when(F.col("surname").isNotNull(), entry("surname", "new_surname"))))).alias("_swaps"),
+                  F.max(F.col("surname").isNotNull()).alias("_named")))
+
+    def rebuilt(pattern: str) -> Column:
+        pieces = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+                            lambda a, e: F.concat(a, F.coalesce(F.col("_swaps")[e], e, F.lit(""))))
+        return F.array_join(pieces, "")
+
+    # where a name occurs, its surname is replaced without a title too
+    rebuilt = F.when(F.col("_named"), rebuilt(rf"{ENTITY}|(?<!\p{{L}}){WORD}")).otherwise(rebuilt(ENTITY))
     done = touched.withColumn("_text", F.xxhash64("text")).join(swaps, "_text").withColumn("text", rebuilt).select(*docs.columns)
     return docs.filter(~holds).union(done)
 

@@ -60,3 +60,19 @@ def test_common_forms_are_found(spark):
         assert not set(re.findall(r"[A-Z]\w{3,}", e)) - {"Prof", "Frau"} & set(re.findall(r"\w+", text[i])), text[i]
     for i, e in enumerate(kept, len(phones + names)):
         assert text[i] == f"Ask {e}, now"
+
+
+def test_a_surname_keeps_its_surrogate(spark):
+    docs = spark.createDataFrame([(1, "Mr. John Smith met Mr. Smith, Mr Smith and Dr. John Smith. Smith's hat; Smithson."), (2, "Smith alone, Mrs. Smith-Lee")], "doc_id int, text string")
+    text = {r.doc_id: r.text for r in replace_personal_data(docs, "k").collect()}
+    first, last = re.match(r"Mr\. (\w+) (\w+) met", text[1]).groups()
+    assert text[1] == f"Mr. {first} {last} met Mr. {last}, Mr {last} and Dr. {first} {last}. {last}'s hat; Smithson."
+    assert first in MALE_NAMES and last != "Smith" and text[2].startswith("Smith alone, Mrs. ") and "Lee" not in text[2]
+
+
+def test_letters_of_every_script_are_replaced(spark):
+    addresses = ["王小明@mail.example", "محمد@mail.example", "राम@mail.example", "დავით@mail.example"]
+    rows = assign_surrogates(spark.createDataFrame([(a,) for a in addresses], "entity string"), "k").collect()
+    assert len(rows) == 4
+    for r in rows:
+        assert sum(a == b for a, b in zip(r.entity.split("@")[0], r.surrogate)) < 2

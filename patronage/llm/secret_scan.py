@@ -1,14 +1,15 @@
 """Find passwords, tokens and keys in texts, by form and by randomness.
 
 Three patterns find secrets by their form. Secrets of unknown form are found
-because they look random: every long token with digits is read in the encoding
-that its characters suggest and put through four tests, of uniform use of the
-alphabet (chi-squared), of the number of runs above and below its middle, of
-serial correlation, and of the share of digits. Together they give the
+because they look random: every long token is read in the encoding that its
+characters suggest and put through four tests, of uniform use of the alphabet
+(chi-squared), of the number of runs above and below its middle, of serial
+correlation, and of the share of digits (without any, of small letters or, where
+all are of one case, of vowels). Together they give the
 probability that a random string looks no more regular than this.
 
 Ordinary identifiers fail the tests the more surely the longer they are, so the
-cut-off is set per length: the lowest at which, by the number of tokens that
+cut-off is set per length, apart for tokens without digits: the lowest at which, by the number of tokens that
 pass the tests easily, no more than a set share of those kept is ordinary.
 
 All of it is DataFrame functions; only a small histogram reaches the driver.
@@ -21,14 +22,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-#: A whole run of encoding characters with a digit in it.
-TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z+/_-]*+[0-9][A-Za-z0-9+/_-]*+"
 KINDS = ["assign", "access", "hex", "random"]
 SHORTEST_VALUE, SHORTEST_TOKEN = 6, 20
+#: A whole run of encoding characters.
+TOKEN = rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{SHORTEST_TOKEN},}}+"
 FALSE_SHARE = 0.05
 #: The histogram has this many steps of probability, for token lengths in classes of eight up to the last.
 STEPS, LENGTH_CLASSES = 100, 12
 SYMBOLS = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/_-"
+#: The order of letters where all are of one case, vowels first.
+LETTERS = "aeioubcdfghjklmnpqrstvwxyz"
 
 
 def _matches(text: Column, pattern: str, kind: str, keep) -> Column:
@@ -50,11 +53,14 @@ def _matches(text: Column, pattern: str, kind: str, keep) -> Column:
 
 def random_probability(token: Column) -> Column:
     """Probability that a random string of the token's length and encoding looks at least as regular."""
-    size = (F.when(token.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 16).when(token.rlike("^[A-Z2-7]+$"), 32)
+    size = (F.when(token.rlike("^([a-z]+|[A-Z]+)$"), 26).when(token.rlike("^[A-Za-z]+$"), 52).when(~token.rlike("[0-9]"), 54)
+            .when(token.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 16).when(token.rlike("^[A-Z2-7]+$"), 32)
             .when(token.rlike("^([0-9a-z]+|[0-9A-Z]+)$"), 36).when(token.rlike("^[0-9A-Za-z]+$"), 62).otherwise(64)).cast("double")
-    digits = F.when(size == 32, 6.0).otherwise(10.0)
+    digits = F.when(size == 32, 6.0).when(size == 26, 5.0).when(size.isin(52, 54), 26.0).otherwise(10.0)
     # a symbol's place in its alphabet; for single-case encodings letters of either case follow the digits
-    place = lambda c, k: (F.instr(F.lit(SYMBOLS), F.when(k < 62, F.lower(c)).otherwise(c)) - 1 - F.when(k == 32, F.when(c.between("2", "7"), 2).otherwise(4)).otherwise(0)).cast("double")
+    in_symbols = lambda c, k: (F.instr(F.lit(SYMBOLS), F.when(k.isin(16, 32, 36), F.lower(c)).otherwise(c)) - 1
+                               - F.when(k == 32, F.when(c.between("2", "7"), 2).otherwise(4)).when(k.isin(52, 54), 10).otherwise(0))
+    place = lambda c, k: F.when(k == 26, F.instr(F.lit(LETTERS), F.lower(c)) - 1).otherwise(in_symbols(c, k)).cast("double")
 
     def tests(places: Column, n: Column, k: Column, share: Column, limit: Column) -> Column:
         counts = F.transform(F.array_distinct(places), lambda s: F.size(F.filter(places, lambda x: x == s)).cast("double"))
@@ -76,7 +82,9 @@ def random_probability(token: Column) -> Column:
 
 
 def _length_class(token: Column) -> Column:
-    return F.least(F.floor((F.length(token) - SHORTEST_TOKEN) / 8), F.lit(LENGTH_CLASSES - 1)).cast("int")
+    """Class of the token's length; tokens with digits, of letters of one case, and all others have classes of their own."""
+    kind = F.when(token.rlike("[0-9]"), 0).when(token.rlike("^([a-z]+|[A-Z]+)$"), 1).otherwise(2)
+    return (F.least(F.floor((F.length(token) - SHORTEST_TOKEN) / 8), F.lit(LENGTH_CLASSES - 1)) + kind * LENGTH_CLASSES).cast("int")
 
 
 def random_cutoffs(docs: DataFrame, false_share: float = FALSE_SHARE) -> list[float]:
@@ -85,9 +93,9 @@ def random_cutoffs(docs: DataFrame, false_share: float = FALSE_SHARE) -> list[fl
     Tokens above one half are random almost without exception, and as many
     random ones lie below; whatever a cut-off keeps beyond that is ordinary.
     """
-    tokens = docs.select(F.explode(F.filter(F.regexp_extract_all("text", F.lit(TOKEN), F.lit(0)), lambda t: F.length(t) >= SHORTEST_TOKEN)).alias("token"))
+    tokens = docs.select(F.explode(F.regexp_extract_all("text", F.lit(TOKEN), F.lit(0))).alias("token"))
     step = F.least(F.floor(random_probability(F.col("token")) * STEPS), F.lit(STEPS - 1)).cast("int")
-    counts = [[0] * STEPS for _ in range(LENGTH_CLASSES)]
+    counts = [[0] * STEPS for _ in range(3 * LENGTH_CLASSES)]
     for r in tokens.groupBy(_length_class(F.col("token")).alias("size"), step.alias("step")).count().collect():
         counts[r["size"]][r["step"]] = r["count"]
     cutoffs = []
@@ -112,7 +120,7 @@ def find_secrets(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame
     anything = lambda value: F.lit(True)
     base = F.concat(_matches(text, ASSIGN, "assign", lambda v: F.length(F.regexp_extract(v, ASSIGN, 2)) >= SHORTEST_VALUE),
                     _matches(text, ACCESS, "access", anything), _matches(text, HEX, "hex", anything))
-    tokens = _matches(text, TOKEN, "random", lambda v: F.length(v) >= SHORTEST_TOKEN)
+    tokens = _matches(text, TOKEN, "random", anything)
     both = F.array(F.struct(base.alias("base"), tokens.alias("tokens")))
 
     def joined(found: Column) -> Column:

@@ -51,3 +51,16 @@ def test_random_tokens_are_told_from_identifiers(spark):
 
 def test_empty_table(spark):
     assert find_secrets(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
+
+
+def test_random_letters_are_told_from_names(spark):
+    """None of these keys is real."""
+    rng = np.random.default_rng(8)
+    letters = list("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
+    mixed, small = ({"".join(rng.choice(a, 40)) for _ in range(200)} for a in (letters, letters[:26]))
+    words = ["load", "customer", "table", "index", "the", "version", "order", "value", "internal", "response"]
+    names = {join.join(w.title() if join == "" else w for w in rng.choice(words, 7)) for _ in range(200) for join in ("", "_", "/")}
+    docs = spark.createDataFrame([(i, f"see {t} .") for i, t in enumerate(sorted(mixed | small | names))], "doc_id bigint, text string")
+    found = {s.value for r in find_secrets(docs).collect() for s in r.secrets if s.rank == 3}
+    assert len(found & mixed) > 0.9 * len(mixed) and len(found & small) > 0.9 * len(small)
+    assert len(found & names) <= 0.05 * len(found)

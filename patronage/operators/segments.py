@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.ranking import exact_percentiles, order_statistic
+from patronage.functions.ranking import exact_percentiles, order_statistic, positions
 
 QUINTILE_LABELS = ["Q1_Low", "Q2_Fair", "Q3_Medium", "Q4_High", "Q5_Elite"]
 
@@ -101,8 +101,8 @@ def clv_action_lists(scored: DataFrame, quintiles: DataFrame, churn: DataFrame)
     """Customers on each action list, ranked by value within the list.
 
     A customer's lists are an array of matching names exploded into rows;
-    list sizes are unbounded, so the rank is a window per list name. That
-    window runs over six partitions at most, each sorted with spilling.
+    list sizes are unbounded, so all rows are numbered by one distributed
+    sort, and each list's ranks start anew at its first row.
     """
     j = (scored.select("customer_id", "clv_12", "p_alive", "expected_purchases_360", "frequency")
          .join(quintiles.select("customer_id", "segment"), "customer_id")
@@ -120,8 +120,10 @@ def clv_action_lists(scored: DataFrame, quintiles: DataFrame, churn: DataFrame)
     }
     names = F.filter(F.array(*[F.when(c, F.lit(n)) for n, c in lists.items()]), lambda v: v.isNotNull())
     rows = j.select("customer_id", "clv_12", F.explode(names).alias("list_name"))
-    w = Window.partitionBy("list_name").orderBy(F.col("clv_12").desc(), F.col("customer_id").asc())
-    return rows.select("list_name", "customer_id", F.row_number().over(w).cast("int").alias("rank"), "clv_12")
+    placed = positions(rows, [F.col("list_name"), F.col("clv_12").desc(), F.col("customer_id").asc()])
+    starts = placed.groupBy("list_name").agg(F.min("position").alias("first_position"))
+    return placed.join(F.broadcast(starts), "list_name").select(
+        "list_name", "customer_id", (F.col("position") - F.col("first_position") + 1).cast("int").alias("rank"), "clv_12")
 
 
 def churn_horizons(churn: DataFrame) -> DataFrame:

@@ -416,6 +416,10 @@ def aspect_sentiment_model(spark: SparkSession, data_dir: str, window: int = 50)
                     "p_negative", "p_neutral", "p_positive")
 
 
+#: Word vectors are trained in one task for each so many reviews.
+WORD_VECTOR_REVIEWS = 50_000
+
+
 def diversify_keywords(spark: SparkSession, data_dir: str, candidates: int = 20, keep: int = 5,
                        diversity: float = 0.3, k: int = 8) -> DataFrame:
     """Topic keywords re-ranked by maximal marginal relevance (Carbonell and Goldstein 1998).
@@ -434,7 +438,8 @@ def diversify_keywords(spark: SparkSession, data_dir: str, candidates: int = 20,
     rev = review_plans.cleaned(spark, data_dir).select("review_id", "clean_text")
     words = StopWordsRemover(inputCol="w", outputCol="words").transform(
         RegexTokenizer(inputCol="clean_text", outputCol="w", pattern=tm.WORD_SPLIT).transform(rev))
-    w2v = Word2Vec(vectorSize=32, minCount=2, seed=42, inputCol="words", outputCol="__v").fit(words)
+    partitions = -(-rev.count() // WORD_VECTOR_REVIEWS) or 1
+    w2v = Word2Vec(vectorSize=32, minCount=2, seed=42, numPartitions=partitions, inputCol="words", outputCol="__v").fit(words)
     vectors = w2v.getVectors().select(F.col("word").alias("term"), vector_to_array("vector").alias("vec"))
     topics = fit_topics(spark, data_dir, k=k).where(F.col("topic") >= 0).select("review_id", "topic")
     terms = topics.join(words.select("review_id", "words"), "review_id").select(

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage.functions import ranking
-from patronage.operators import clv, media, reviews
+from patronage.operators import clv, media, reviews, segments
 from patronage.operators.drift import ks_p_value
-from patronage.plans import accounts, media as media_plans
+from patronage.plans import accounts, feedback, media as media_plans
 from patronage.sources.tables import ContractError
 
 
@@ -91,3 +91,30 @@ def test_export_survives_every_string(spark, small_dir, tmp_path):
     table = accounts.account_health(spark, small_dir)
     assert rows.where("output = 'accounts'").select(*table.columns).exceptAll(table).count() == 0
     assert rows.where("output = 'portfolio'").count() == 1 and rows.count() == table.count() + 1
+
+
+def test_action_lists_are_ranked_across_tasks(spark):
+    rows = [(i, float(i * 7 % 50), 0.95, 6.0, i % 4, "Q5_Elite" if i % 2 else "Q1_Low", 0.9 if i % 3 else 0.1) for i in range(200)]
+    df = spark.createDataFrame(rows, "customer_id int, clv_12 double, p_alive double, expected_purchases_360 double, frequency int, segment string, churn_prob_30 double")
+    out = segments.clv_action_lists(df.drop("segment", "churn_prob_30"), df.select("customer_id", "segment"), df.select("customer_id", "churn_prob_30"))
+    assert "windowspecdefinition(list_name" not in out._jdf.queryExecution().analyzed().toString()
+    lists = {}
+    for r in out.collect():
+        lists.setdefault(r.list_name, []).append((r.rank, -r.clv_12, r.customer_id))
+    assert len(lists["upsell"]) == 200 and len(lists) > 2
+    for found in lists.values():
+        assert [r[0] for r in sorted(found, key=lambda r: r[1:])] == list(range(1, len(found) + 1))
+
+
+def test_word_vectors_are_trained_in_more_tasks_for_more_reviews(spark, small_dir, monkeypatch):
+    class Asked(Exception):
+        pass
+
+    def word2vec(numPartitions=1, **others):
+        raise Asked(numPartitions)
+
+    monkeypatch.setattr("pyspark.ml.feature.Word2Vec", word2vec)
+    monkeypatch.setattr(feedback, "WORD_VECTOR_REVIEWS", 100, raising=False)
+    with pytest.raises(Asked) as asked:
+        feedback.diversify_keywords(spark, small_dir)
+    assert asked.value.args[0] > 1

@@ -32,7 +32,9 @@ STRING_BYTES = 100
 ANCHOR_BYTES = 32
 #: Text hashed at once, and text whose runs are compared at once.
 CHUNK_BYTES, PART_BYTES = 1 << 19, 8_000_000
-CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: While a table is written: small Arrow batches, as two tasks of an executor hold them at once beside Spark's
+#: copies, and no shuffle files kept after it.
+WRITE_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m", "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 RUN = np.dtype([("anchor", "<u8"), ("text", "<u8"), ("doc", "<i8"), ("first", "<u4"), ("n", "<u4"), ("left", "<u4"), ("right", "<u4")])
 BYTE_CODES = np.random.default_rng(1).integers(0, 1 << 63, (2, 256), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -165,11 +167,11 @@ def _dealt(batches: Iterator[pa.RecordBatch], find: Callable, size: int, parts:
 
 def _compared(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Repeated stretches, and unsettled runs, of each part; the rows come sorted by part."""
-    def unpack(raw: bytes) -> np.ndarray:
-        runs, at = np.zeros(len(raw) // RUN.itemsize, dtype=RUN), 0
+    def unpack(raw: pa.Buffer) -> np.ndarray:
+        runs, at = np.zeros(raw.size // RUN.itemsize, dtype=RUN), 0
         for name in RUN.names:
             n = len(runs) * RUN[name].itemsize
-            runs[name], at = np.frombuffer(raw[at:at + n], dtype=RUN[name]), at + n
+            runs[name], at = np.frombuffer(raw.slice(at, n), dtype=RUN[name]), at + n
         return runs
 
     def out(runs: np.ndarray, repeated: bool) -> pa.RecordBatch:
@@ -177,7 +179,10 @@ def _compared(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
         return pa.RecordBatch.from_pydict({"doc_id": runs["doc"], "first": first, "end": first + runs["n"] + size - 1, "repeated": np.full(len(runs), repeated)})
 
     def compare(parts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        first, again = split_repeated(np.concatenate(parts))
+        runs = np.concatenate(parts)
+        parts.clear()
+        first, again = split_repeated(runs)
+        del runs
         yield out(again, True)
         if len(first):
             same = np.diff(first["anchor"]) == 0
@@ -187,8 +192,9 @@ def _compared(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
 
     held, current = [], None
     for batch in batches:
-        for part, settled, raw in zip(*(batch.column(i).to_pylist() for i in range(3))):
-            if settled:
+        for part, settled, raw in zip(*(batch.column(i) for i in range(3))):
+            part, raw = part.as_py(), raw.as_buffer()
+            if settled.as_py():
                 yield out(unpack(raw), True)
                 continue
             if part != current and held:
@@ -250,12 +256,14 @@ def remove_repeated_text(docs: DataFrame, size: int = STRING_BYTES, with_text: b
     def compared(pieces: DataFrame, find: Callable, name: str) -> DataFrame:
         dealt = pieces.mapInArrow(lambda b: _dealt(b, find, size, parts), "part int, settled boolean, runs binary")
         found = dealt.repartition("part").sortWithinPartitions("part").mapInArrow(lambda b: _compared(b, size), "doc_id bigint, first bigint, end bigint, repeated boolean")
-        before = spark.conf.get(CLEANUP)
-        spark.conf.set(CLEANUP, "true")  # what was shuffled for this table isn't needed once it is written
+        before = {k: spark.conf.get(k) for k in WRITE_SETTINGS}
         try:
+            for k, v in WRITE_SETTINGS.items():
+                spark.conf.set(k, v)
             found.write.parquet(f"{folder}/{name}")
         finally:
-            spark.conf.set(CLEANUP, before)
+            for k, v in before.items():
+                spark.conf.set(k, v)
         return spark.read.parquet(f"{folder}/{name}")
 
     by_doc = lambda frame: frame.groupBy("doc_id").agg(F.collect_list(F.struct("first", "end")).alias("_spans"))

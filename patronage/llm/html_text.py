@@ -25,7 +25,8 @@ from patronage.session import ship_package
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|title)\b.*?(?:</\1\s*>|\Z)"
                    r"|<(/?)([a-z][a-z0-9-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)/?>|<[!?][^>]*>|[^<]+|<", re.S | re.I)
 NAMED = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd mark q s samp small span strong sub sup time tt u var wbr".split())
+INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr output q rb rp rt rtc ruby s samp
+small span strike strong sub sup time tt u var wbr""".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 MAIN = frozenset(["article", "main"])
 APART = frozenset("nav footer aside form head button select dialog iframe menu".split())
@@ -37,9 +38,12 @@ APART_NAMES = frozenset("""ad ads advert advertisement adverts banner breadcrumb
 cookie cookies consent disqus footer menu modal nav navbar navigation newsletter notice popup promo promoted related search share sharing
 sidebar social sponsor sponsored subscribe toolbar widget""".split())
 #: Whole classes and ids that do so within a marked main text.
-CLEAR_NAMES = frozenset("""ad ads advert advertisement adverts breadcrumb breadcrumbs comments cookie-banner cookie-consent cookie-notice disqus
-disqus_thread nav navbar navigation newsletter newsletter-signup popup promo related-articles related-posts share share-buttons sharing sidebar
-social-links social-share sponsored subscribe toolbar""".split())
+CLEAR_NAMES = frozenset("""ad ads advert advertisement adverts breadcrumb breadcrumbs cookie cookie-banner cookie-bar cookie-consent cookie-notice
+cookies nav navbar navigation newsletter newsletter-signup notice notices popup promo related-articles related-posts share share-buttons sharing
+sidebar site-notice social-links social-share sponsored subscribe toolbar""".split())
+#: A class or id of what readers wrote below a text; whole ones too.
+COMMENTS = re.compile(r"(?:(?:user|reader|post|article|fb|wp)-)?(?:comments?|discussion)(?:-?(?:area|block|body|box|content|form|item|list|section|template|thread|wrap|wrapper))?"
+                      r"|disqus(?:_thread)?|respond|repl(?:y|ies)")
 TAG_COST, LEAST_COST = 0.2, 0.001
 #: Worth of a word and, by name, of a tag, when no page marks its main text.
 PLAIN_WEIGHTS = {"word": 1.0}
@@ -48,17 +52,22 @@ PLAIN_WEIGHTS = {"word": 1.0}
 def _apart(tag: str, attributes: str, in_main: bool) -> bool:
     if tag in APART or tag == "header" and not in_main:
         return True
-    if tag in MAIN or tag in ("html", "body"):
+    if tag in ("html", "body"):
         return False
     named: dict[str, list[str]] = {}
     for kind, *value in NAMED.findall(attributes):
         named.setdefault(kind.lower(), "".join(value).lower().split())
     if not named:
         return False
-    classes = named.get("class", [])
-    names = classes + named.get("id", []) if tag in PLAIN_BLOCKS and "section" not in classes else classes
+    classes, ids = named.get("class", []), named.get("id", [])
+    titled = "section" in classes or any(c.startswith("level") for c in classes)  # a section whose id is made from its title
+    if any(map(COMMENTS.fullmatch, classes + ids if tag in PLAIN_BLOCKS | MAIN | {"section"} and not titled else classes)):
+        return True
+    if tag in MAIN:
+        return False
     if not APART_ROLES.isdisjoint(named.get("role", [])):
         return True
+    names = classes + ids if tag in PLAIN_BLOCKS and not titled else classes
     if in_main:
         return not CLEAR_NAMES.isdisjoint(names)
     return not APART_NAMES.isdisjoint(re.split(r"[^a-z]+", " ".join(names)))
@@ -67,6 +76,16 @@ def _apart(tag: str, attributes: str, in_main: bool) -> bool:
 def page_tokens(page: str) -> Iterator[tuple[str | None, str, bool, bool]]:
     """The page's tags as (name, "", inside main, set apart) and texts as (None, text, inside main, set apart)."""
     open_tags: list[tuple[str, bool, bool]] = []  # name, inside main, set apart
+    lower: str | None = None
+    last_end: dict[str, int] = {}  # of the tags that hold an article
+
+    def closes(tag: str, at: int) -> bool:
+        nonlocal lower
+        if tag not in last_end:
+            lower = lower or page.lower()
+            last_end[tag] = lower.rfind(f"</{tag}")
+        return last_end[tag] > at
+
     for m in TOKEN.finditer(page):
         main, apart = open_tags[-1][1:] if open_tags else (False, False)
         tag = m[3]
@@ -80,8 +99,10 @@ def page_tokens(page: str) -> Iterator[tuple[str | None, str, bool, bool]]:
                 if tag in ("p", "li") and open_tags and open_tags[-1][0] == tag:  # these end where the next begins
                     open_tags.pop()
                     main, apart = open_tags[-1][1:] if open_tags else (False, False)
-                apart = (apart and tag not in MAIN) or _apart(tag, m[4], main)
-                main = main or tag in MAIN
+                if apart and tag in MAIN:  # a menu that is never closed ends where an article begins
+                    apart = any(a and closes(t, m.end()) for t, _, a in open_tags)
+                apart = apart or _apart(tag, m[4], main)
+                main = main or tag in MAIN and not apart
                 if apart or tag not in INLINE:
                     open_tags.append((tag, main, apart))
             yield tag, "", main, apart

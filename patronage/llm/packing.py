@@ -17,9 +17,9 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import re
 import zlib
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,18 +31,32 @@ from patronage.session import ship_package
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WINDOW = 1024
 END_OF_TEXT = 0
+#: A run of white space too long for the split pattern, which would have to remember every place in it.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 #: Strings that are one token wherever a text holds them, as in the vocabulary's tokenizer file.
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 #: Pieces shared out together; differencing takes time with the square of this.
 POOL = 512
 
 
-def encoder(ranks: bytes):
+def encoder(ranks: bytes) -> Callable[[str], list[int]]:
     """The byte-pair encoding of a rank file, with the special tokens that are not among its ranks."""
     import tiktoken
 
     table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens=SPECIAL_TOKENS)
+    split = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens=SPECIAL_TOKENS)
+    whole = tiktoken.Encoding("unsplit", pat_str=r"[\s\S]+", mergeable_ranks=table, special_tokens={})
+
+    def encode(text: str) -> list[int]:
+        ids, at = [], 0
+        for m in LONG_SPACE.finditer(text):
+            closed = m.end() == len(text) or text.startswith(tuple(SPECIAL_TOKENS), m.end())
+            end = m.end() - (not closed)  # else the last space belongs to what follows
+            ids += split.encode(text[at:m.start()], allowed_special="all") + whole.encode_ordinary(text[m.start():end])
+            at = end
+        return ids + split.encode(text[at:], allowed_special="all")
+
+    return encode
 
 
 def share_out(lengths: np.ndarray, capacity: int) -> np.ndarray:
@@ -85,7 +99,7 @@ def _difference(lengths: np.ndarray, k: int) -> tuple[np.ndarray, int]:
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], ranks: bytes, window: int, end: int, with_ids: bool, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    encode, closing = partial(encoder(ranks).encode, allowed_special="all"), np.array([end], dtype="<u4").tobytes()
+    encode, closing = encoder(ranks), np.array([end], dtype="<u4").tobytes()
     sequence, left = 0, []  # left: pieces shorter than a window
 
     def emit(pieces: list[tuple], sequences: list[int], offsets: list[int]) -> pa.RecordBatch:

@@ -214,7 +214,7 @@ def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _removed(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (b.slice(i, 256) for b in batches for i in range(0, b.num_rows, 256)):
         new = {"spans": [], "kept": []}
         for raw, spans in zip(batch.column("_raw"), batch.column("_spans")):
             raw, merged = raw.as_buffer().to_pybytes(), []

@@ -20,6 +20,14 @@ MENU = "<nav><ul>" + "".join(f'<li><a href="/{w}">{w} page</a></li>' for w in ("
     ('<article><h2 id="search-algorithms">Search</h2><p>One.</p><section id="related-work"><p>Two.</p></section><section id="social-history" class="level2 ad-hoc">'
      'Three.</section><div class="section" id="comments">Four.</div><div class="share">Share this</div><div role="search">Find</div></article>', "Search One. Two. Three. Four."),
     ('<div><h2><span id="Related_work">Work</span></h2><section id="menu-design">Five.</section><div id="site-menu">Home</div></div>', "Work Five."),
+    ('<article><p>Text.</p><section id="comments"><p>First!</p></section></article>', "Text."),
+    ('<article><p>Text.</p><ol class="comment-list"><li>First!</ol></article>', "Text."),
+    ('<article><p>Text of it.</p></article><div class="comments"><article><p>First of all!</p></article><article>No.</article></div>', "Text of it."),
+    ('<article><p>Text of it.</p></article><article class="comment"><p>First of all!</p></article>', "Text of it."),
+    ('<main><article><p>Text.</p><div id="comments"><article>First!</article></div></article></main>', "Text."),
+    ('<article>Text.<div class="cookie-bar">We use cookies</div><div class="notice">Closed on Monday</div> End.</article>', "Text. End."),
+    ('<article><section id="comments" class="level2">On comments.</section></article>', "On comments."),
+    ("<article>un<del>do</del>ne, <ins>re</ins>made <ruby>a<rt>b</rt></ruby></article>", "undone, remade ab"),
     (None, ""), ("", ""), ("<p></p>", ""), ("<!-- only", ""), ("just words", "just words"),
     ("<article>" + "<p>long page</p>" * 20_000 + "</article>", " ".join(["long page"] * 20_000)),
 ])

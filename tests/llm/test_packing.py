@@ -8,7 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from patronage.llm.packing import pack_documents, read_ranks, share_out
+from patronage.llm.packing import encoder, pack_documents, read_ranks, share_out
 
 
 @pytest.fixture(scope="module")
@@ -52,5 +52,15 @@ def test_every_token_lies_in_one_place(spark, ranks):
     assert sum(r.length for r in rows) > 0.95 * 256 * len(sequences)
 
 
+@pytest.mark.parametrize("text", [
+    "a" + " " * 1_000_000 + "b", "\n" * 300_000, "x" + "\t \r\n" * 2_000 + "'s", " " * 1_500 + "<|endoftext|>" + "\n" * 1_500 + "<|endoftext|> y",
+    "\xa0\u3000" * 900 + " é", "\x1c" * 3_000 + " z", "a" * 500_000, "!" * 500_000, "7 " * 100_000, ("word" + " " * 1_200) * 50])
+def test_long_runs_are_encoded_as_the_tokenizer_does(ranks, text):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert encoder(ranks)(text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_empty_table(spark, ranks):
     assert pack_documents(spark.createDataFrame([], "doc_id bigint, text string"), ranks).collect() == []

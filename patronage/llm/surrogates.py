@@ -20,23 +20,33 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from patronage.session import ensure_checkpoint_dir
 
 EMAIL = r"[\p{L}\p{M}\p{N}._%+-]+@[\p{L}\p{M}\p{N}-]+(?:\.[\p{L}\p{M}\p{N}-]+)+"
-IPV4 = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d)"
-CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
-_START, _NO_DATE = r"(?<![\p{L}\d]|\d[.,/-])", r"(?!\d{1,4}([./-])\d{1,2}[./-]\d{1,4}(?![./-]?\d))"
+_OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+IPV4 = rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\d|\.\d)"
+#: Years in a row, such as 1914-1918, and amounts in groups of three, such as 12.500 or 25 000 000.
+_NO_YEARS, _NO_AMOUNT = r"(?!(?:1\d|20)\d\d(?:[ ./-]+(?:1\d|20)\d\d)+(?![ ./-]?\d))", r"(?!\d{1,3}(?:[ .]\d{3})+(?![ .-]?\d))"
+_NO_BOOK = r"(?<!\b(?:ISBN|ISSN|DOI|isbn|issn|doi)(?:-1[03])?:?[ ]{0,2})"
+CARD = r"(?=\d)(?<!\d|\d[.,])" + _NO_YEARS + _NO_BOOK + r"(?:4(?:[ -]?\d){12}|\d(?:[ -]?\d){13,18})(?!\d)"
+_START, _NO_DATE = r"(?=[\d(])(?<![\p{L}\d]|\d[.,/-])" + _NO_BOOK, r"(?!\d{1,4}([./-])\d{1,2}[./-]\d{1,4}(?![./-]?\d))"
+#: What announces a number too short to tell by its form.
+PHONE_WORD = (r"\b(?:[Pp]hone|[Tt]elephone|[Tt]el|TEL|[Tt]elefono?|[Tt]eléfono|[Tt]éléphone|[Tt]elefonnummer|[Cc]all|[Cc]all us at|[Ff]ax|FAX|[Mm]obile?|[Cc]ell"
+              r"|[Mm]óvil|[Pp]ortable|[Hh]andy|[Dd]ial|[Rr]ing|[Tt]ext|[Aa]nrufen|[Rr]ufnummer|[Ll]lame|[Ll]lamar|[Aa]ppele[rz])")
 PHONE = "|".join([
     r"(?:\+1[ .-]?|(?<![\p{L}\d.,])1[ .-])(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)",
     r"(?:\+|(?<![\p{L}\d.,])00)[1-9](?:[ ./()-]{0,2}\d){6,14}(?!\d)",  # with a country's prefix
     _START + _NO_DATE + r"(?:\(0[1-9]\d{0,4}\)|0[1-9])(?:[ ./-]{0,2}\d){5,12}(?!\d)",  # with an area's prefix
-    _START + _NO_DATE + r"(?=\d(?:[ .-]?\d){8,14}(?![ .-]?\d))\d{2,4}(?:[ .-]\d{2,4}){2,6}(?!\d)",  # in groups
-    r"(?<![\p{L}\d_/#=-]|\d[.,])(?:1?[2-9]\d{9}|[6-9]\d{8})(?![\p{L}\d_])",  # without groups
-    r"(?<![\p{L}\d]|\d\.)(?:\(\d{1,4}\)[ .-]?)?\d{2,4}[ .-]\d{3,4}(?:[ .-]\d{2,4})?(?!\d)"])
+    _START + _NO_DATE + _NO_YEARS + _NO_AMOUNT + r"(?=\d(?:[ .-]?\d){8,14}(?![ .-]?\d))\d{2,4}(?:[ .-]\d{2,4}){2,6}(?!\d)",  # in groups
+    r"(?=\d)(?<![\p{L}\d_/#=-]|\d[.,])" + _NO_BOOK + r"(?!\d+000(?!\d))(?:1?[2-9]\d{9}|[6-9]\d{8})(?![\p{L}\d_])",  # without groups
+    _START + r"\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)",
+    _START + _NO_DATE + r"(?<=" + PHONE_WORD + r"(?: is| ist| es| est)?[.:]?[ ]{0,2})\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)"])
 MALE_TITLES, FEMALE_TITLES, OTHER_TITLES = "Mr|Herr|Monsieur|Señor|Sr", "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra", "Dr|Prof"
+#: Brands and books that look like a name with a title.
+NOT_PEOPLE = r"(?!(?:Dr\.? (?:Pepper|Martens|Seuss|Who|Strange)|Mr\.? (?:Clean|Bean|Coffee|Robot)|Mrs\.? (?:Butterworth|Fields))\b)"
 TITLES = rf"\b(?:(?:{FEMALE_TITLES}|{MALE_TITLES}|{OTHER_TITLES})\b\.? )+"
 #: A capitalised word, without the ending of a possessive.
 WORD = r"\p{Lu}(?:[\p{L}\p{M}]|['’-](?=\p{L}{2}))+"
 GIVEN = rf"(?:(?:{WORD}|\p{{Lu}}\.(?:-?\p{{Lu}}\.)*|\p{{Lu}}) )*"
 PARTICLES = r"(?:(?:von|van|vom|zu|zum|zur|der|den|de|del|la|las|los|du|des|di|da|dos|y) )*"
-NAME = TITLES + GIVEN + PARTICLES + WORD
+NAME = NOT_PEOPLE + TITLES + GIVEN + PARTICLES + WORD
 ENTITY = "|".join([EMAIL, IPV4, CARD, PHONE, NAME])
 #: A cheap test that every text with an entity passes.
 HINT = rf"[@0-9]|\b(?:{FEMALE_TITLES}|{MALE_TITLES}|{OTHER_TITLES})\b"

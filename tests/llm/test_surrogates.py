@@ -62,6 +62,17 @@ def test_common_forms_are_found(spark):
         assert text[i] == f"Ask {e}, now"
 
 
+def test_ordinary_numbers_stay(spark):
+    kept = ["the war of 1914-1918", "from 1990-1995", "1914 1918 1939 1945", "25 000 people", "12.500 Euro", "10.125 kg", "pages 123-145", "S. 123-1456", "123 456 789 votes", "1.234.567.890",
+            "ISBN 978-3-16-148410-0", "ISBN 3-16-148410-X", "ISBN: 0306406152", "978-0-306-40615-7", "a Dr. Pepper", "1700000000000 ms", "8000000000 people", "2020 2021 2022 2023", "§ 123-1234",
+            "3.14159265358979", "1024x768", "9:30-10:45", "text 12 or 2024"]
+    found = ["call 555-1234", "Phone: 555 1234", "Tel. 12 34 56", "fax 5551234", "(12) 345-6789"]
+    docs = spark.createDataFrame([(i, f"It was {e}, then") for i, e in enumerate(kept + found)], "doc_id int, text string")
+    text = {r.doc_id: r.text for r in replace_personal_data(docs, "k").collect()}
+    assert [text[i] for i in range(len(kept))] == [f"It was {e}, then" for e in kept]
+    assert not [e for i, e in enumerate(found, len(kept)) if text[i] == f"It was {e}, then"]
+
+
 def test_a_surname_keeps_its_surrogate(spark):
     docs = spark.createDataFrame([(1, "Mr. John Smith met Mr. Smith, Mr Smith and Dr. John Smith. Smith's hat; Smithson."), (2, "Smith alone, Mrs. Smith-Lee")], "doc_id int, text string")
     text = {r.doc_id: r.text for r in replace_personal_data(docs, "k").collect()}

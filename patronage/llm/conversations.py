@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from patronage.session import run_folder, ship_package
 
 #: Most messages searched together.
-SECTION = 128
+SECTION = 64
 DELETE, INSERT, KEEP, REROLE = "DIKR"
 DELETE_COST, INSERT_COST, REROLE_COST, TRUNCATED_COST = 2, 5, 1, 5
 #: States: nothing yet, after a system, a user and an assistant message. What may be kept in them, and what else comes next.
@@ -64,8 +64,17 @@ def cheapest_edits(messages: list[Message], start: int = START, ends: frozenset[
     failed: dict[tuple[int, int], int] = {}  # what the rest costs at least, by states whose search has failed
     path: list[Move] = []
 
+    most = DELETE_COST * len(messages) + 3 * INSERT_COST
+    idle = ends <= {START, AFTER_SYSTEM}  # then all messages must go, but for a system message
+
     def least(i: int, state: int) -> int:
-        return failed.get((i, state), least_rest[i])
+        if (i, state) in failed:
+            return failed[i, state]
+        if not idle:
+            return least_rest[i]
+        if state not in (START, AFTER_SYSTEM):
+            return most + 1
+        return max(0, len(messages) - i - (state not in ends)) * DELETE_COST
 
     def search(i: int, state: int, bound: int) -> bool:
         if i == len(messages) and state in ends:
@@ -82,11 +91,10 @@ def cheapest_edits(messages: list[Message], start: int = START, ends: frozenset[
         failed[i, state] = min(more)
         return False
 
-    most = DELETE_COST * len(messages) + 3 * INSERT_COST
-    while not search(0, start, bound := least(0, start)):
-        if bound > most:
-            return None
-    return path
+    while (bound := least(0, start)) <= most:
+        if search(0, start, bound):
+            return path
+    return None
 
 
 def _searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

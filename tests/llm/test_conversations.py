@@ -41,6 +41,23 @@ def test_cheapest_edits_match_all_edits():
         assert (sum(m[1] for m in path), "".join(m[0] for m in path)) == min(all_edits(messages)), messages
 
 
+def test_every_start_and_end_of_a_section():
+    """Against the fewest costs found by relaxing all edits until nothing changes."""
+    rng = np.random.default_rng(8)
+    for _ in range(40):
+        messages = [(str(rng.choice(["s", "u", "a"])), rng.choice([None, "blank", "truncated"], p=[.7, .1, .2])) for _ in range(rng.integers(0, 7))]
+        for start, end in product(range(4), range(4)):
+            costs, changed = {(0, start): 0}, True
+            while changed:
+                changed = False
+                for (i, state), done in list(costs.items()):
+                    for _, cost, *then in conversations.moves(messages, i, state):
+                        if done + cost < costs.get(tuple(then), 999):
+                            costs[tuple(then)], changed = done + cost, True
+            path = cheapest_edits(messages, start, frozenset([end]))
+            assert (path is not None and sum(m[1] for m in path)) == costs.get((len(messages), end), False), (messages, start, end)
+
+
 def rows_of(spark, messages):
     frame = spark.createDataFrame(messages, "conv_id bigint, turn bigint, role string, text string, cost string")
     found = {}
@@ -49,7 +66,7 @@ def rows_of(spark, messages):
     return found
 
 
-@pytest.mark.parametrize("section", [128, 4])
+@pytest.mark.parametrize("section", [64, 4])
 def test_conversations_are_repaired(spark, monkeypatch, section):
     monkeypatch.setattr(conversations, "SECTION", section)
     rng = np.random.default_rng(6)

@@ -39,18 +39,18 @@ SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 POOL = 512
 
 
-def encoder(ranks: bytes) -> Callable[[str], list[int]]:
+def encoder(ranks: bytes, special_tokens: dict[str, int] = SPECIAL_TOKENS) -> Callable[[str], list[int]]:
     """The byte-pair encoding of a rank file, with the special tokens that are not among its ranks."""
     import tiktoken
 
     table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-    split = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens=SPECIAL_TOKENS)
+    split = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens=special_tokens)
     whole = tiktoken.Encoding("unsplit", pat_str=r"[\s\S]+", mergeable_ranks=table, special_tokens={})
 
     def encode(text: str) -> list[int]:
         ids, at = [], 0
         for m in LONG_SPACE.finditer(text):
-            closed = m.end() == len(text) or text.startswith(tuple(SPECIAL_TOKENS), m.end())
+            closed = m.end() == len(text) or text.startswith(tuple(special_tokens), m.end())
             end = m.end() - (not closed)  # else the last space belongs to what follows
             ids += split.encode(text[at:m.start()], allowed_special="all") + whole.encode_ordinary(text[m.start():end])
             at = end

@@ -20,6 +20,7 @@ import os
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -47,14 +48,16 @@ def encoder(ranks: bytes, special_tokens: dict[str, int] = SPECIAL_TOKENS) -> Ca
     split = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens=special_tokens)
     whole = tiktoken.Encoding("unsplit", pat_str=r"[\s\S]+", mergeable_ranks=table, special_tokens={})
 
+    some = partial(split.encode, allowed_special="all") if special_tokens else split.encode_ordinary
+
     def encode(text: str) -> list[int]:
         ids, at = [], 0
         for m in LONG_SPACE.finditer(text):
             closed = m.end() == len(text) or text.startswith(tuple(special_tokens), m.end())
             end = m.end() - (not closed)  # else the last space belongs to what follows
-            ids += split.encode(text[at:m.start()], allowed_special="all") + whole.encode_ordinary(text[m.start():end])
+            ids += some(text[at:m.start()]) + whole.encode_ordinary(text[m.start():end])
             at = end
-        return ids + split.encode(text[at:], allowed_special="all")
+        return ids + some(text[at:])
 
     return encode
 

@@ -20,7 +20,7 @@ import re
 from array import array
 from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,7 @@ from patronage.session import run_folder, ship_package
 #: Characters of text per block, and stretches whose alignment a task keeps.
 BLOCK_CHARS, KEPT_STRETCHES = 6_000_000, 500_000
 CUT = re.compile(r"(?<!\s) ")
-NO_TOKENS = ("", [0, 0, 0, 0], {})
+NO_TOKENS = ("", [0, 0, 0, 0], [], [])
 
 TEXT_FIELDS = ["n_a", "n_b", "n_groups", "n_links"]
 BLOCK = ("block bigint, a array<int>, b array<int>, docs array<bigint>, keys array<string>, "
@@ -58,8 +58,9 @@ class Aligner:
 
         self.encode_a = encoder(ranks, {})
         self.model = SentencePieceProcessor(model_proto=model)
-        self.bytes_a = {int(b): base64.b64decode(a) for a, b in map(bytes.split, ranks.splitlines())}
         self.bytes_b = piece_bytes(self.model)
+        sizes = {int(b): len(base64.b64decode(a)) for a, b in map(bytes.split, ranks.splitlines())}
+        self.size_a, self.size_b = [sizes.get(i, 0) for i in range(max(sizes) + 1)], list(map(len, self.bytes_b))
         self.space = self.model.piece_to_id("▁")  # the model adds no space to an empty text
         self.forget()
 
@@ -68,43 +69,58 @@ class Aligner:
         self.valid, self.groups, self.pair_ids = bytearray(), [], {}
         self.sizes, self.pairs, self.times, self.ends = (array("q", x) for x in ([], [], [], [0]))  # of all stretches, one after the other
 
-    def align(self, raw: bytes, a: list[int], b: list[int]) -> tuple[str, list[int], dict[tuple[int, int], int]] | None:
-        """Groups as text, [tokens, tokens, groups, links] and links by pair; None if the tokens don't spell the bytes."""
-        parts_a, parts_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-        if b"".join(parts_a) != raw or b"".join(parts_b) != raw:
+    def align(self, raw: bytes, a: list[int], b: list[int]) -> tuple[str, list[int], list[int], list[int]] | None:
+        """Groups as text, [tokens, tokens, groups, links], linked pairs (A id in the upper half) and how often each is; None if B can't spell the bytes."""
+        if b"".join([self.bytes_b[i] for i in b]) != raw:
             return None
-        ends_a, ends_b = list(accumulate(map(len, parts_a))), list(accumulate(map(len, parts_b)))
-        cuts = sorted(set(ends_a).intersection(ends_b))
-        groups, links, pairs = [], 0, {}
-        i = j = 0
-        for cut in cuts:
-            next_i, next_j = ends_a.index(cut, i) + 1, ends_b.index(cut, j) + 1
-            own_a, own_b = a[i:next_i], b[j:next_j]
-            i, j = next_i, next_j
-            if len(own_a) == 1 == len(own_b):
-                groups.append(f"{own_a[0]}|{own_b[0]}")
-                links += 1
-                pair = own_a[0], own_b[0]
-                pairs[pair] = pairs.get(pair, 0) + 1
-                continue
-            groups.append(f"{','.join(map(str, own_a))}|{','.join(map(str, own_b))}")
-            links += len(own_a) * len(own_b)
-            times_b = Counter(own_b).items() if len(set(own_b)) < len(own_b) else [(y, 1) for y in own_b]
-            for x in own_a:
-                for y, m in times_b:
-                    pairs[x, y] = pairs.get((x, y), 0) + m
-        return ";".join(groups), [len(a), len(b), len(groups), links], pairs
+        groups, pairs, more, size_a, size_b = [], [], Counter(), self.size_a, self.size_b
+        own_a, own_b, at_a, at_b, j = [], [], 0, 0, 0
+        for x in a:
+            own_a.append(x)
+            at_a += size_a[x]
+            while at_b < at_a:
+                own_b.append(b[j])
+                at_b += size_b[b[j]]
+                j += 1
+            if at_a == at_b:
+                if len(own_a) == 1 == len(own_b):
+                    groups.append(f"{x}|{own_b[0]}")
+                    pairs.append(x << 32 | own_b[0])
+                else:
+                    groups.append(f"{','.join(map(str, own_a))}|{','.join(map(str, own_b))}")
+                    if len(own_a) * len(own_b) < 100:
+                        pairs += [x << 32 | y for x in own_a for y in own_b]
+                    else:
+                        times_b = Counter(own_b)
+                        for x, n in Counter(own_a).items():
+                            for y, m in times_b.items():
+                                more[x << 32 | y] += n * m
+                own_a, own_b = [], []
+        times = [1] * len(pairs) + list(more.values())
+        return ";".join(groups), [len(a), len(b), len(groups), sum(times)], pairs + list(more), times
+
+    def ids_a(self, stretches: list[str]) -> Iterator[list[int]]:
+        """A's tokens of every stretch after a space; all are encoded as one text, which is cut where the next one begins."""
+        ids = np.array(self.encode_a("".join([f" {s}" for s in stretches])), dtype=np.int64)
+        ends = np.cumsum(np.array(self.size_a)[ids])
+        cuts = np.searchsorted(ends, np.cumsum([len(s.encode()) + 1 for s in stretches])) + 1
+        ids = ids.tolist()
+        return (ids[i:j] for i, j in zip([0, *cuts.tolist()], cuts.tolist()))
 
     def learn(self, new: list[str]) -> None:
-        for stretch, b in zip(new, self.model.encode(new, num_threads=1)):
-            found = self.align(f" {stretch}".encode(), self.encode_a(f" {stretch}"), b or [self.space])
-            groups, sizes, pairs = found or NO_TOKENS
+        alone = [s for s in new if not s or s[-1].isspace()]  # white space at an end would run into the next stretch
+        new = [s for s in new if s and not s[-1].isspace()]
+        tokens = [*self.ids_a(new), *(self.encode_a(f" {s}") for s in alone)]
+        new += alone
+        for stretch, a, b in zip(new, tokens, self.model.encode(new, num_threads=1)):
+            found = self.align(f" {stretch}".encode(), a, b or [self.space])
+            groups, sizes, pairs, times = found or NO_TOKENS
             self.known[stretch] = len(self.valid)
             self.valid.append(found is not None)
             self.groups.append(groups)
             self.sizes.extend(sizes)
             self.pairs.extend([self.pair_ids.setdefault(p, len(self.pair_ids)) for p in pairs])
-            self.times.extend(pairs.values())
+            self.times.extend(times)
             self.ends.append(len(self.pairs))
 
     def block(self, number: int, keys: list[str], texts: list[str], copies: list[int]) -> pa.RecordBatch:
@@ -134,16 +150,22 @@ class Aligner:
         present = np.flatnonzero(docs)
         place = np.zeros(len(docs), dtype=np.int32)
         place[present] = np.arange(len(present))
-        names = np.array(list(self.pair_ids), dtype=np.int32).reshape(-1, 2)[present]
+        names = np.array(list(self.pair_ids), dtype=np.int64)[present]
         one = lambda values, kind: pa.ListArray.from_arrays([0, len(values)], pa.array(values, kind))
-        columns = [pa.array([number]), one(names[:, 0], pa.int32()), one(names[:, 1], pa.int32()), one(docs[present], pa.int64()), one(keys, pa.string()),
+        columns = [pa.array([number]), one(names >> 32, pa.int32()), one(names & 0xFFFFFFFF, pa.int32()), one(docs[present], pa.int64()), one(keys, pa.string()),
                    *(one(x, pa.int64()) for x in np.array(measures).T), one(digests, pa.string()), one(np.cumsum(lengths), pa.int64()),
                    pa.array([place[all_held].tobytes()], pa.binary()), pa.array([np.concatenate(links).tobytes()], pa.binary())]
         return pa.RecordBatch.from_arrays(columns, [f.split()[0] for f in BLOCK.split(", ")])
 
 
+@lru_cache(maxsize=1)
+def _aligner(ranks: bytes, model: bytes) -> Aligner:
+    """Later tasks of a worker find the stretches of the earlier ones."""
+    return Aligner(ranks, model)
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], ranks: bytes, model: bytes) -> Iterator[pa.RecordBatch]:
-    aligner, number, part = Aligner(ranks, model), 0, 0
+    aligner, number, part = _aligner(ranks, model), 0, 0
     keys, texts, copies, size = [], [], [], 0
     for batch in batches:
         for part, key, text, n in zip(*batch.columns):

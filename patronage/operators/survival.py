@@ -18,9 +18,12 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from patronage.functions.ranking import positions
+from patronage.sources import write_table
+
 HORIZONS = (30, 60, 90, 180, 365)
 
 
@@ -83,85 +86,89 @@ def survival_horizons(km: DataFrame, horizons: tuple[int, ...] = HORIZONS) -> Da
     return per.select(*cols)
 
 
+def risk_columns(churn_30: Column, churn_90: Column) -> list[Column]:
+    """Retention ``priority`` and ``risk_class`` from the chance to leave within 30 and 90 days."""
+    priority = F.when(churn_30 > 0.15, "Critical").when(churn_30 > 0.10, "High").when(churn_30 > 0.05, "Medium").otherwise("Low")
+    risk = F.when(churn_30 > 0.15, "Imminent").when(churn_90 > 0.25, "At-Risk").otherwise("Passive")
+    return [priority.alias("priority"), risk.alias("risk_class")]
+
+
 def survival_priorities(dur: DataFrame, horizons: DataFrame) -> DataFrame:
     """Members still active take their plan's short-horizon churn risk, priority and risk class."""
     h = horizons.select(F.col("grp").alias("plan_type"), "churn_30", "churn_90")
-    c30, c90 = F.col("churn_30"), F.col("churn_90")
-    priority = (F.when(c30 > 0.15, "Critical").when(c30 > 0.10, "High").when(c30 > 0.05, "Medium")
-                .otherwise("Low"))
-    risk = F.when(c30 > 0.15, "Imminent").when(c90 > 0.25, "At-Risk").otherwise("Passive")
     return (dur.where(F.col("E") == 0).join(h, "plan_type")
-            .select("customer_id", "churn_30", "churn_90", priority.alias("priority"), risk.alias("risk_class")))
+            .select("customer_id", "churn_30", "churn_90", *risk_columns(F.col("churn_30"), F.col("churn_90"))))
+
+
+# ------------------------------------------------------------------ intervals
+
+def counting_process(dur: DataFrame, activity: DataFrame, width: int = 30, metric: str = "watch_minutes") -> DataFrame:
+    """Start-stop intervals of ``width`` days per member, with the activity known when each one starts.
+
+    Args:
+        dur: ``customer_id``, ``T``, ``E`` and ``first_start``, as ``durations`` returns them.
+        activity: sums per ``customer_id``, ``date`` and ``metric``, in ``value``.
+
+    A member's intervals join without gap or overlap from 0 to ``T``, and only the
+    last one carries the event. ``active_days`` and the sum of ``metric`` cover the
+    ``width`` days before the interval. Activity is summed per day and then per
+    interval before it meets the intervals, so no interval is compared with a date.
+    """
+    starts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("T") - 1, F.lit(width).cast("bigint")))
+    intervals = dur.select("customer_id", "T", "E", starts.alias("t_start"))
+    days = activity.groupBy("customer_id", "date").agg(F.sum(F.when(F.col("metric") == metric, F.col("value"))).alias("value"))
+    since = F.datediff("date", "first_start")
+    before = (days.join(dur.select("customer_id", "first_start", "T"), "customer_id")
+              .select("customer_id", ((F.floor(since / width) + 1) * width).alias("t_start"), "value", "T")
+              .where((F.col("t_start") >= 0) & (F.col("t_start") < F.col("T")))
+              .groupBy("customer_id", "t_start").agg(F.sum("value").alias("value"), F.count("*").alias("active_days")))
+    last = F.col("t_start") + width >= F.col("T")
+    return intervals.join(before, ["customer_id", "t_start"], "left").select(
+        "customer_id", "t_start", F.least(F.col("t_start") + width, F.col("T")).alias("t_stop"), F.when(last, F.col("E")).otherwise(0).alias("event"),
+        F.coalesce("value", F.lit(0.0)).alias(metric), F.coalesce("active_days", F.lit(0).cast("bigint")).alias("active_days"))
 
 
 # ------------------------------------------------------------------ concordance
 
-def concordance_index(df: DataFrame, time: str = "T", event: str = "E", risk: str = "risk",
-                      max_ranks: int = 2048) -> DataFrame:
-    """Harrell's C without forming pairs.
+def concordance_index(df: DataFrame, time: str = "T", event: str = "E", risk: str = "risk") -> DataFrame:
+    """Harrell's C from sums per duration, without forming pairs.
 
     A pair (i, j) is comparable when T_i < T_j and i had the event; it is
-    concordant when risk_i > risk_j. Members are counted on a grid of
-    (duration, risk rank): durations are days, and risks are ranked among
-    their distinct values (or cut into ``max_ranks`` ranges when there are
-    more). Counts of later-duration members below, at and above each rank
-    are window sums over that grid. Members whose risks share a range but
-    differ are compared exactly by joining the few cells of that range.
+    concordant when risk_i > risk_j. Risks are numbered in order. Two different
+    numbers share their leading binary digits up to one place, where the larger has
+    a 1 and the smaller a 0. So members are counted once for every place, among
+    those with the same digits before it, and each pair is found at exactly one
+    place. What is counted there are running sums over durations, so a table with
+    one row per place, digits and duration is all that is ever ordered.
+
+    Rows whose risk is null take no part.
     """
-    cells = (df.groupBy(F.col(time).alias("t"), F.col(risk).cast("double").alias("r"))
-             .agg(F.count("*").alias("n"), F.sum(F.col(event).cast("long")).alias("e"))).persist()
-    try:
-        risks = cells.select("r").distinct()
-        n_risks = risks.count()
-        exact_ranks = n_risks <= max_ranks
-        if exact_ranks:
-            ranked = risks.select("r", F.dense_rank().over(Window.orderBy("r")).alias("b"))
-            binned = cells.join(ranked, "r")
-        else:
-            from pyspark.ml.feature import Bucketizer
-            qs = risks.agg(F.percentile_approx("r", [i / max_ranks for i in range(1, max_ranks)], 10000)).collect()[0][0]
-            splits = [-math.inf] + sorted(set(float(q) for q in qs)) + [math.inf]
-            binned = Bucketizer(splits=splits, inputCol="r", outputCol="b").transform(cells)
-            binned = binned.withColumn("b", F.col("b").cast("int") + 1)
-        grid_cells = binned.groupBy("t", "b").agg(F.sum("n").alias("n"), F.sum("e").alias("e"))
-        # Dense grid over (distinct duration, rank): bounded by days x ranks.
-        times = grid_cells.select("t").distinct()
-        n_b = grid_cells.agg(F.max("b")).collect()[0][0] or 0
-        grid = times.select("t", F.explode(F.sequence(F.lit(1), F.lit(int(n_b)))).alias("b"))
-        grid = grid.join(grid_cells, ["t", "b"], "left").fillna(0, ["n", "e"])
-        later = Window.partitionBy("b").orderBy(F.col("t").desc()).rowsBetween(Window.unboundedPreceding, -1)
-        g = grid.withColumn("later", F.coalesce(F.sum("n").over(later), F.lit(0)))
-        below = Window.partitionBy("t").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-        g = g.withColumn("later_below", F.coalesce(F.sum("later").over(below), F.lit(0)))
-        g = g.withColumn("later_all", F.sum("later").over(Window.partitionBy("t")))
-        totals = g.agg(F.sum(F.col("e") * F.col("later_all")).alias("comparable"),
-                       F.sum(F.col("e") * F.col("later_below")).alias("concordant"),
-                       F.sum(F.col("e") * F.col("later")).alias("same_rank")).collect()[0]
-        comparable = int(totals["comparable"] or 0)
-        concordant = int(totals["concordant"] or 0)
-        same = int(totals["same_rank"] or 0)
-        if exact_ranks:
-            tied = same
-        else:
-            # Within one range: split its later members into lower, equal and higher risk exactly.
-            a = binned.where(F.col("e") > 0).select("b", F.col("t").alias("ti"), F.col("r").alias("ri"), "e")
-            c = binned.select("b", F.col("t").alias("tj"), F.col("r").alias("rj"), F.col("n").alias("nj"))
-            within = a.join(c, "b").where(F.col("tj") > F.col("ti")).agg(
-                F.sum(F.when(F.col("rj") < F.col("ri"), F.col("e") * F.col("nj"))).alias("conc"),
-                F.sum(F.when(F.col("rj") == F.col("ri"), F.col("e") * F.col("nj"))).alias("tied")).collect()[0]
-            concordant += int(within["conc"] or 0)
-            tied = int(within["tied"] or 0)
-    finally:
-        cells.unpersist()
-    c_index = (concordant + 0.5 * tied) / comparable if comparable else None
-    return df.sparkSession.createDataFrame([(comparable, concordant, tied, c_index)],
-                                           "comparable bigint, concordant bigint, tied bigint, c_index double")
+    cells = (df.where(F.col(risk).isNotNull()).groupBy(F.col(time).alias("t"), F.col(risk).cast("double").alias("r"))
+             .agg(F.count("*").alias("n"), F.sum(F.col(event).cast("long")).alias("e")))
+    numbers = positions(cells.select("r").distinct(), [F.col("r")], "number").persist()
+    digits = int(numbers.agg(F.max("number")).first()[0] or 0).bit_length()
+    # at place 0 stand equal risks, at place k those that share all digits above the k-th
+    place, number = F.col("place"), F.col("number")
+    one = F.when(place > 0, F.expr("shiftright(number, place - 1) & 1")).otherwise(0) == 1
+    count = lambda which, c: F.coalesce(F.sum(F.when(which, F.col(c))), F.lit(0)).alias
+    per = (cells.join(numbers, "r").withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(digits))))
+           .groupBy("place", F.expr("shiftright(number, place)").alias("above"), "t")
+           .agg(count(one, "n")("high"), count(~one, "n")("low"), count(one, "e")("high_events"), count(~one, "e")("low_events")))
+    later = Window.partitionBy("place", "above").orderBy(F.col("t").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    pairs = per.select("place", "high_events", "low_events", F.sum("high").over(later).alias("later_high"), F.sum("low").over(later).alias("later_low"))
+    total = lambda keep, events, rest: F.coalesce(F.sum(F.when(keep, F.col(events) * F.col(rest))), F.lit(0).cast("bigint"))
+    found = pairs.agg(total(place > 0, "high_events", "later_low").alias("concordant"), total(place > 0, "low_events", "later_high").alias("discordant"),
+                      total(place == 0, "low_events", "later_low").alias("tied"))
+    comparable = F.col("concordant") + F.col("discordant") + F.col("tied")
+    return found.select(comparable.alias("comparable"), "concordant", "tied", F.try_divide(F.col("concordant") + 0.5 * F.col("tied"), comparable).alias("c_index"))
 
 
 # ------------------------------------------------------------------ Cox proportional hazards
 
 @dataclass(frozen=True)
 class CoxModel:
+    """Coefficients of features that are scaled by their mean and deviation."""
+
     features: list[str]
     means: list[float]
     scales: list[float]
@@ -169,6 +176,11 @@ class CoxModel:
     converged: bool
     objective: float
 
+    @property
+    def score(self) -> Column:
+        """The linear score of a row; its exponential is the row's hazard ratio."""
+        return sum(((F.col(f) - m) / s * c for f, m, s, c in zip(self.features, self.means, self.scales, self.coef)), F.lit(0.0))
+
 
 def _cox_sums(rows: DataFrame, p: int, beta: np.ndarray) -> np.ndarray:
     """Per distinct duration: sums of w, w x, w x x' over all rows and over events, with w = exp(x beta).
@@ -176,7 +188,7 @@ def _cox_sums(rows: DataFrame, p: int, beta: np.ndarray) -> np.ndarray:
     One Spark aggregate; the result has one row per distinct duration.
     """
     xb = sum(F.col(f"x{k}") * float(beta[k]) for k in range(p)) if p else F.lit(0.0)
-    w = F.exp(xb)
+    w = F.exp(xb) * F.col("sign")
     ev = F.col("E") == 1
     aggs = [F.sum(w).alias("s0"), F.count_if(ev).alias("d"), F.sum(F.when(ev, w)).alias("e0")]
     for k in range(p):
@@ -216,13 +228,13 @@ def _efron(got, p: int, beta: np.ndarray, n: int, penalty: float):
         xs = np.array([r[f"xs_{k}"] or 0.0 for k in range(p)])
         ll += float(xs @ beta)
         grad += xs
-        for l in range(d):
-            f = l / d
-            den = S0 - f * E0
-            num = S1 - f * E1
-            ll -= math.log(den)
-            grad -= num / den
-            hess -= (S2 - f * E2) / den - np.outer(num, num) / den ** 2
+        share = np.arange(d) / d
+        den = S0 - share * E0
+        one, part = (1 / den).sum(), (share / den).sum()
+        square, mixed, parts = (1 / den ** 2).sum(), (share / den ** 2).sum(), (share ** 2 / den ** 2).sum()
+        ll -= float(np.log(den).sum())
+        grad -= one * S1 - part * E1
+        hess -= one * S2 - part * E2 - square * np.outer(S1, S1) + mixed * (np.outer(S1, E1) + np.outer(E1, S1)) - parts * np.outer(E1, E1)
     obj = -ll / n + 0.5 * penalty * float(beta @ beta)
     g = -grad / n + penalty * beta
     H = -hess / n + penalty * np.eye(p)
@@ -230,9 +242,12 @@ def _efron(got, p: int, beta: np.ndarray, n: int, penalty: float):
 
 
 def fit_cox(rows: DataFrame, features: list[str], penalty: float = 0.1, max_iter: int = 50,
-            tol: float = 1e-9) -> CoxModel:
+            tol: float = 1e-9, start: str | None = None) -> CoxModel:
     """Penalised Cox fit with Efron ties, by Newton steps with step halving.
 
+    With ``start``, rows are intervals from that column's time (exclusive) to ``T``,
+    and are at risk only in between: each leaves the sums again at its start.
+
     Features are z-scored (population deviation); constant ones are
     dropped. Each Newton step is one grouped aggregate by duration.
     """
@@ -243,8 +258,11 @@ def fit_cox(rows: DataFrame, features: list[str], penalty: float = 0.1, max_iter
     means = [float(stats[f"m_{c}"]) for c in kept]
     scales = [float(stats[f"s_{c}"]) for c in kept]
     p = len(kept)
-    x = rows.select("T", "E", *[((F.col(c) - mu) / sd).alias(f"x{k}")
-                                for k, (c, mu, sd) in enumerate(zip(kept, means, scales))]).persist()
+    x = rows.select("T", "E", F.lit(1).alias("sign"), F.col(start or "T").alias("start"),
+                    *[((F.col(c) - mu) / sd).alias(f"x{k}") for k, (c, mu, sd) in enumerate(zip(kept, means, scales))])
+    if start:
+        x = x.union(x.where("start > 0").select(F.col("start"), F.lit(0), F.lit(-1), "start", *[f"x{k}" for k in range(p)]))
+    x = x.drop("start").persist()
     try:
         beta = np.zeros(p)
         obj, g, H = _efron(_cox_sums(x, p, beta), p, beta, n, penalty)
@@ -268,6 +286,66 @@ def fit_cox(rows: DataFrame, features: list[str], penalty: float = 0.1, max_iter
     return CoxModel(kept, means, scales, [float(b) for b in beta], converged, float(obj))
 
 
+def cox_baseline(rows: DataFrame, model: CoxModel) -> DataFrame:
+    """Breslow's cumulative baseline hazard: a step function with one row per event time ``t``.
+
+    Rows are summed per duration first, so the running sums go over days.
+    """
+    per = rows.groupBy(F.col("T").alias("t")).agg(F.sum(F.exp(model.score)).alias("w"), F.sum("E").alias("events"))
+    all_times = Window.partitionBy(F.lit(0))
+    at_risk = F.sum("w").over(all_times.orderBy(F.col("t").desc()).rowsBetween(Window.unboundedPreceding, 0))
+    steps = per.withColumn("step", F.col("events") / at_risk).where("events > 0")
+    return steps.select("t", F.sum("step").over(all_times.orderBy("t").rowsBetween(Window.unboundedPreceding, 0)).alias("hazard"))
+
+
+def save_cox(model: CoxModel, baseline: DataFrame, folder: str) -> str:
+    """Store coefficients with their scaling, and the baseline, as two tables."""
+    rows = list(zip(range(len(model.coef)), model.features, model.means, model.scales, model.coef, [model.converged] * len(model.coef), [model.objective] * len(model.coef)))
+    kind = "number int, feature string, mean double, scale double, coef double, converged boolean, objective double"
+    write_table(baseline.sparkSession.createDataFrame(rows, kind), f"{folder}/coefficients")
+    write_table(baseline, f"{folder}/baseline")
+    return folder
+
+
+def load_cox(spark: SparkSession, folder: str) -> tuple[CoxModel, DataFrame]:
+    """The model and baseline that ``save_cox`` stored."""
+    rows = spark.read.parquet(f"{folder}/coefficients").orderBy("number").collect()
+    column = lambda name: [r[name] for r in rows]
+    model = CoxModel(column("feature"), column("mean"), column("scale"), column("coef"), all(column("converged")), rows[0].objective if rows else 0.0)
+    return model, spark.read.parquet(f"{folder}/baseline")
+
+
+def survival_curves(rows: DataFrame, model: CoxModel, baseline: DataFrame, times: list[int]) -> DataFrame:
+    """Each row's chance to stay beyond every one of ``times``, as ``t`` and ``survival``; other columns stay."""
+    hazards = baseline.agg(*[F.coalesce(F.max(F.when(F.col("t") <= t, F.col("hazard"))), F.lit(0.0)) for t in times]).first()
+    points = F.array(*[F.struct(F.lit(t).cast("bigint").alias("t"), F.exp(-F.lit(h) * F.exp(model.score)).alias("survival")) for t, h in zip(times, hazards)])
+    return rows.select(*rows.columns, F.inline(points))
+
+
+def survival_scores(rows: DataFrame, model: CoxModel, baseline: DataFrame, horizons: tuple[int, ...] = HORIZONS) -> DataFrame:
+    """Survival at fixed horizons, hazard ratio, median tenure and retention priority of every row.
+
+    The median tenure is the first event time by which half of such members have
+    left, else 1.5 times the longest ``T``. The baseline has a step per day at most,
+    so its times fit into the plan; a row finds its own by binary search.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    steps = sorted((r.hazard, r.t) for r in baseline.collect())
+    hazards, times = [h for h, _ in steps], [t for _, t in steps]
+    at = [max((h for h, t in steps if t <= x), default=0.0) for x in horizons]
+    longest = rows.agg(F.max("T")).first()[0]
+    scored = rows.select("customer_id", F.exp(model.score).alias("hazard_ratio")).withColumn("half", F.lit(math.log(2)) / F.col("hazard_ratio"))
+    found = Bucketizer(splits=[-math.inf, *(hazards or [0.0]), math.inf], inputCol="half", outputCol="after").transform(scored)
+    after = F.col("after").cast("int")
+    known = F.array(*map(F.lit, hazards)).cast("array<double>")
+    first = F.when(F.get(known, after - 1) == F.col("half"), after - 1).otherwise(after)
+    median = F.coalesce(F.get(F.array(*map(F.lit, times)).cast("array<double>"), first), F.lit(longest * 1.5 if longest else None))
+    survival = [F.exp(-F.lit(h) * F.col("hazard_ratio")).alias(f"s_{x}") for x, h in zip(horizons, at)]
+    out = found.select("customer_id", *survival, "hazard_ratio", median.cast("double").alias("median_tenure"))
+    return out.select("*", *risk_columns(1 - F.col("s_30"), 1 - F.col("s_90")))
+
+
 # ------------------------------------------------------------------ Weibull AFT
 
 def fit_weibull_aft(dur: DataFrame, category: str = "plan_type", reference: str = "Basic"):

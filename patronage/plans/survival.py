@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,16 +41,47 @@ def concordance_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return survival.concordance_index(rows)
 
 
-def fit_cox(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Penalised Cox fit; the model (features, scaling, coefficients) is stored as a table."""
-    dur = subscription_durations(spark, data_dir)
-    rows = dur.join(media_plans.customer_feature_table(spark, data_dir), "customer_id")
+def counting_process(spark: SparkSession, data_dir: str) -> DataFrame:
+    """30-day intervals of every membership with the engagement before each."""
+    return survival.counting_process(subscription_durations(spark, data_dir), media_plans.daily(spark, data_dir))
+
+
+def engagement_hazard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How recent engagement moves the risk to leave: a Cox fit on intervals, each at risk only while it lasts."""
+    rows = counting_process(spark, data_dir).withColumnsRenamed({"t_stop": "T", "event": "E"})
+    model = survival.fit_cox(rows, ["watch_minutes", "active_days"], start="t_start")
+    return spark.createDataFrame([(f, c, math.exp(c)) for f, c in zip(model.features, model.coef)], "feature string, coef double, exp_coef double")
+
+
+def _cox_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return subscription_durations(spark, data_dir).join(media_plans.customer_feature_table(spark, data_dir), "customer_id").select("customer_id", "T", "E", *COX_FEATURES)
+
+
+def _stored_cox(rows: DataFrame) -> str:
+    """Fit the hazard model and store it; returns its folder."""
     model = survival.fit_cox(rows, COX_FEATURES, penalty=0.1)
-    table = spark.createDataFrame(
-        [(f, m, s, c, model.converged) for f, m, s, c in zip(model.features, model.means, model.scales, model.coef)],
-        "feature string, mean double, scale double, coef double, converged boolean")
-    path = write_table(table, run_folder(spark, "fit_cox") + "/model")
-    return spark.read.parquet(path).select("feature", "coef", F.exp("coef").alias("exp_coef"))
+    return survival.save_cox(model, survival.cox_baseline(rows, model), run_folder(rows.sparkSession, "fit_cox"))
+
+
+def fit_cox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Penalised Cox fit; coefficients, feature scaling and baseline are stored as tables."""
+    folder = _stored_cox(_cox_rows(spark, data_dir).persist())
+    return spark.read.parquet(f"{folder}/coefficients").select("feature", "coef", F.exp("coef").alias("exp_coef"))
+
+
+def survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every member's survival curve, month by month for two years, scored from the stored hazard model."""
+    rows = _cox_rows(spark, data_dir).persist()
+    model, baseline = survival.load_cox(spark, _stored_cox(rows))
+    return survival.survival_curves(rows, model, baseline, [30 * m for m in range(1, 25)]).select("customer_id", "t", "survival")
+
+
+def membership_survival_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw payments to a stored hazard model and the written table of scored members."""
+    rows = _cox_rows(spark, data_dir).persist()
+    model, baseline = survival.load_cox(spark, _stored_cox(rows))
+    path = write_table(survival.survival_scores(rows, model, baseline), run_folder(spark, "membership_survival") + "/members")
+    return spark.read.parquet(path)
 
 
 def fit_weibull_aft(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,6 +153,16 @@ SELECT comparable, concordant, tied,
        CASE WHEN comparable > 0 THEN (concordant + 0.5 * tied) / comparable END AS c_index FROM p
 """
 
+COUNTING_PROCESS_SQL = f"""
+WITH d AS ({SUBSCRIPTION_DURATIONS_SQL}),
+e AS ({media_plans.DAILY_ENGAGEMENT_SQL}),
+i AS (SELECT customer_id, T, E, first_start, UNNEST(range(0, T, 30)) AS t_start FROM d)
+SELECT i.customer_id, t_start, LEAST(t_start + 30, T) AS t_stop, CASE WHEN t_start + 30 >= T THEN i.E ELSE 0 END AS event,
+       COALESCE(SUM(value) FILTER (WHERE metric = 'watch_minutes'), 0.0) AS watch_minutes, COUNT(DISTINCT date) AS active_days
+FROM i LEFT JOIN e ON e.customer_id = i.customer_id AND date >= first_start + t_start::INT - 30 AND date < first_start + t_start::INT
+GROUP BY i.customer_id, t_start, T, i.E
+"""
+
 CONTRACTUAL_CLV_SQL = f"""
 WITH s AS ({media_plans.SUBSCRIPTIONS_SQL}),
 r AS (SELECT customer_id, AVG(churned::INT::DOUBLE) AS risk FROM s GROUP BY customer_id),

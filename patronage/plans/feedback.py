@@ -10,14 +10,14 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, StopWordsRemover
+from pyspark.ml.feature import HashingTF, IDF, Normalizer, RegexTokenizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 from patronage.operators import reviews as rv
 from patronage.operators import textmodels as tm
+from patronage.operators import topics
 from patronage.plans import reviews as review_plans
 from patronage.session import run_folder
 from patronage.sources import read_table, write_table
@@ -161,75 +161,36 @@ def customer_topic_profiles(spark: SparkSession, data_dir: str, min_reviews: int
     return per.select("customer_id", "dominant_topic", "dominant_pct", "n_topics", div.alias("diversity"), "entropy")
 
 
-def center_distance(model):
-    """Arrow-batched distance of each vector to its cluster centre (k centres travel with the function)."""
-    centers = np.array([np.asarray(c, dtype=float) for c in model.clusterCenters()])
-
-    @pandas_udf("double")
-    def dist(vectors: pd.Series, cluster: pd.Series) -> pd.Series:
-        x = np.stack(vectors.to_numpy())
-        c = centers[cluster.to_numpy().astype(int)]
-        return pd.Series(np.sqrt(((x - c) ** 2).sum(axis=1)))
-    return dist
-
-
-def nearest_center(model, allowed: list[int]):
-    """Arrow-batched index of the nearest centre among ``allowed`` clusters."""
-    centers = np.array([np.asarray(c, dtype=float) for c in model.clusterCenters()])
-    idx = np.array(sorted(allowed), dtype=int)
-
-    @pandas_udf("int")
-    def nearest(vectors: pd.Series) -> pd.Series:
-        x = np.stack(vectors.to_numpy())
-        d = ((x[:, None, :] - centers[idx][None, :, :]) ** 2).sum(axis=2)
-        return pd.Series(idx[np.argmin(d, axis=1)])
-    return nearest
-
-
-def fit_topics(spark: SparkSession, data_dir: str, k: int = 8, min_size: int = 10, far_quantile: float = 0.95,
+def fit_topics(spark: SparkSession, data_dir: str, k: int = 8, min_size: int = 10, far_share: float = 0.05,
                keywords: int = 5) -> DataFrame:
-    """K-means over TF-IDF vectors of review text; small clusters and far points become topic -1.
+    """Topics of review texts: clusters of word weights, with small clusters and far reviews as topic -1.
 
-    ``reassigned_topic`` moves each -1 review to its nearest large-enough topic.
-
-    Keywords per topic are ranked by class TF-IDF (term frequency in the
-    topic times ln(1 + mean words per topic / the term's total count)).
+    K-means finds the clusters. What a cluster is about, and how close each review
+    is to it, then comes from weighted one- and two-word terms: ``similarity`` is the
+    cosine to the review's own topic, and the least similar ``far_share`` of a topic
+    leaves it. ``reassigned_topic`` is the most similar topic that is large enough.
     """
     rev = review_plans.cleaned(spark, data_dir).select("review_id", "clean_text")
-    tok = RegexTokenizer(inputCol="clean_text", outputCol="w", pattern=tm.WORD_SPLIT)
-    stop = StopWordsRemover(inputCol="w", outputCol="words")
-    words = stop.transform(tok.transform(rev))
-    tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 12).transform(words)
-    vec = IDF(inputCol="tf", outputCol="features").fit(tf).transform(tf).persist()
-    model = KMeans(k=k, seed=42, maxIter=30).fit(vec)
-    pred = model.transform(vec)
-    pred = pred.withColumn("dist", center_distance(model)(vector_to_array(F.col("features")), F.col("prediction")))
-    sizes = pred.groupBy("prediction").agg(F.count("*").alias("size"),
-                                           F.percentile_approx("dist", far_quantile, 10000).alias("far"))
-    topics = pred.join(sizes, "prediction").withColumn(
-        "topic", F.when((F.col("size") < min_size) | (F.col("dist") > F.col("far")), F.lit(-1))
-        .otherwise(F.col("prediction")))
-    # Outliers are also given the nearest topic that is large enough, as a second column.
-    valid = [int(r["prediction"]) for r in sizes.where(F.col("size") >= min_size).select("prediction").collect()]
-    nearest = (nearest_center(model, valid)(vector_to_array(F.col("features"))) if valid
-               else F.lit(-1))
-    topics = topics.withColumn("reassigned_topic",
-                               F.when(F.col("topic") == -1, nearest).otherwise(F.col("topic")))
-    terms = topics.where(F.col("topic") >= 0).select("topic", F.explode("words").alias("term"))
-    tcount = terms.groupBy("topic", "term").agg(F.count("*").alias("tf"))
-    per_topic = tcount.groupBy("topic").agg(F.sum("tf").alias("words"))
-    avg_words = per_topic.agg(F.avg("words")).collect()[0][0] or 1.0
-    term_total = tcount.groupBy("term").agg(F.sum("tf").alias("total"))
-    ctfidf = (tcount.join(per_topic, "topic").join(term_total, "term")
-              .withColumn("score", (F.col("tf") / F.col("words")) * F.log(F.lit(1.0) + F.lit(avg_words) / F.col("total"))))
-    top = ctfidf.withColumn("r", F.row_number().over(Window.partitionBy("topic").orderBy(F.col("score").desc(), "term")))
-    kw = top.where(F.col("r") <= keywords).groupBy("topic").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("r", "term"))), lambda s: s["term"]).alias("keywords"))
-    named = kw.withColumn("topic_name", F.concat_ws("_", F.col("topic").cast("string"), F.slice("keywords", 1, 3)))
-    out = topics.select("review_id", "topic", "reassigned_topic", "dist").join(named, "topic", "left")
+    stop = [r.term for r in review_plans.lexicon(spark, data_dir).where("kind = 'stop'").select("term").distinct().collect()]
+    terms = rev.select("review_id", F.coalesce(topics.text_terms(F.col("clean_text"), stop), F.array().cast("array<string>")).alias("terms"))
+    tf = HashingTF(inputCol="terms", outputCol="tf", numFeatures=1 << 12).transform(terms)
+    vec = Normalizer(inputCol="idf", outputCol="features").transform(IDF(inputCol="tf", outputCol="idf").fit(tf).transform(tf)).persist()
+    found = KMeans(k=k, seed=42, maxIter=30).fit(vec).transform(vec).select("review_id", "terms", F.col("prediction").cast("string").alias("topic"))
+    found = found.join(found.groupBy("topic").agg(F.count("*").alias("size")), "topic").persist()
+    scored = topics.topic_terms(found.where(F.col("size") >= min_size)).persist()
+    similar = topics.topic_similarity(found, scored, "review_id").persist()
+    own = found.join(similar, ["review_id", "topic"], "left").withColumn("similarity", F.coalesce("similarity", F.lit(0.0)))
+    far = own.groupBy("topic").agg(F.percentile_approx("similarity", far_share, 10000).alias("far"))
+    outlier = (F.col("size") < min_size) | (F.col("similarity") < F.col("far")) | (F.col("similarity") == 0)
+    closest = topics.closest_topic(similar, "review_id").select("review_id", F.col("topic").alias("closest"))
+    assigned = own.join(far, "topic").join(closest, "review_id", "left").select(
+        "review_id", F.when(outlier, topics.OUTLIER).otherwise(F.col("topic")).alias("topic"),
+        F.when(outlier, F.coalesce("closest", F.lit(topics.OUTLIER))).otherwise(F.col("topic")).alias("reassigned_topic"), "similarity")
+    names = topics.topic_names(assigned.select("topic").distinct(), topics.topic_keywords(scored))
     vec.unpersist()
-    return out.select("review_id", "topic", "reassigned_topic", "dist", "keywords",
-                      F.coalesce("topic_name", F.lit("-1_outlier")).alias("topic_name"))
+    return assigned.join(names, "topic", "left").select(
+        "review_id", F.col("topic").cast("int").alias("topic"), F.col("reassigned_topic").cast("int").alias("reassigned_topic"),
+        "similarity", F.slice("keywords", 1, keywords).alias("keywords"), F.col("name").alias("topic_name"))
 
 
 def topic_drift(spark: SparkSession, data_dir: str, new_share: float = 0.02) -> DataFrame:
@@ -262,12 +223,12 @@ def unified_feedback_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     rev = review_plans.cleaned(spark, data_dir)
     sent = tm.score_text(sentiment_model(spark, data_dir), rev, "clean_text", ["review_id"], SENTIMENTS)
     emo = tm.score_text(emotion_model(spark, data_dir), rev, "clean_text", ["review_id"], EMOTIONS, prefix="e_")
-    topics = stand_in_topics(spark, data_dir).select("review_id", "aspects", "n_aspects", "topic")
+    aspects = stand_in_topics(spark, data_dir).select("review_id", "aspects", "n_aspects", "topic")
     j = (rev.select("review_id", "customer_id", "product_id", "rating", "review_date", "clean_text")
          .join(sent.select("review_id", F.col("label").alias("sentiment"), F.col("confidence").alias("sentiment_conf")),
                "review_id")
          .join(emo.select("review_id", F.col("label").alias("emotion"), F.col("e_anger").alias("anger")), "review_id")
-         .join(topics, "review_id"))
+         .join(aspects, "review_id"))
     neg = F.col("sentiment") == "negative"
     urgency = (F.when((neg & (F.col("sentiment_conf") > 0.8)) | F.col("emotion").isin("anger", "fear"), "high")
                .when(neg, "medium").otherwise("low"))
@@ -390,16 +351,16 @@ def impute_survey_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def representative_documents(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
-    """The ``n`` reviews closest to each topic's centre, with their text.
+    """The ``n`` reviews most similar to each topic, with their text.
 
     A rank filter over a per-topic window is planned by Spark as a group
     limit before the shuffle, so a large topic sends at most ``n`` rows per task.
     """
     t = fit_topics(spark, data_dir).where(F.col("topic") >= 0)
-    w = Window.partitionBy("topic").orderBy("dist", "review_id")
+    w = Window.partitionBy("topic").orderBy(F.col("similarity").desc(), "review_id")
     top = t.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
     text = review_plans.cleaned(spark, data_dir).select("review_id", "clean_text")
-    return top.join(text, "review_id").select("topic", "topic_name", "rank", "review_id", "dist", "clean_text")
+    return top.join(text, "review_id").select("topic", "topic_name", "rank", "review_id", "similarity", "clean_text")
 
 
 def aspect_sentiment_model(spark: SparkSession, data_dir: str, window: int = 50) -> DataFrame:
@@ -441,8 +402,8 @@ def diversify_keywords(spark: SparkSession, data_dir: str, candidates: int = 20,
     partitions = -(-rev.count() // WORD_VECTOR_REVIEWS) or 1
     w2v = Word2Vec(vectorSize=32, minCount=2, seed=42, numPartitions=partitions, inputCol="words", outputCol="__v").fit(words)
     vectors = w2v.getVectors().select(F.col("word").alias("term"), vector_to_array("vector").alias("vec"))
-    topics = fit_topics(spark, data_dir, k=k).where(F.col("topic") >= 0).select("review_id", "topic")
-    terms = topics.join(words.select("review_id", "words"), "review_id").select(
+    found = fit_topics(spark, data_dir, k=k).where(F.col("topic") >= 0).select("review_id", "topic")
+    terms = found.join(words.select("review_id", "words"), "review_id").select(
         "topic", F.explode("words").alias("term"))
     tcount = terms.groupBy("topic", "term").agg(F.count("*").alias("tf"))
     per_topic = tcount.groupBy("topic").agg(F.sum("tf").alias("n_words"))

@@ -16,7 +16,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.operators import clv, media, models, retail
+from patronage.operators import clv, media, models, neighbours, retail
 from patronage.operators.evaluation import accuracy, roc_auc
 from patronage.plans import media as media_plans
 from patronage.plans import retail as retail_plans
@@ -326,52 +326,33 @@ def local_surrogates(spark: SparkSession, data_dir: str, samples: int = 64, top:
     return per.mapInPandas(solve, "customer_id string, feature string, coef double, rank int, intercept double")
 
 
-def explanation_quality(spark: SparkSession, data_dir: str, top: int = 3, cells: int = 4) -> DataFrame:
-    """Faithfulness and stability of the churn model's Shapley attributions, one row.
+def explanation_quality(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
+    """Faithfulness and consistency of the churn model's Shapley attributions, one row.
 
-    Faithfulness: mean drop in churn probability when each customer's ``top``
-    attributions (by absolute value) are removed, against removing three
-    random-order features. Stability: attributions of customers that share
-    a cell of quantised features should agree; it is 1 minus the mean
-    within-cell deviation over the overall deviation of each attribution.
-    Both are aggregates; no pair of customers is formed.
+    ``faithfulness`` is the mean absolute change of the churn probability when each
+    customer's ``top`` features by attribution are set to zero, for the mean
+    probability. ``consistency`` is the mean attribution distance for the feature
+    distance to each customer's nearest neighbour, over the ``compared`` ones that
+    differ from theirs.
     """
     rows, model = _logistic_churn(spark, data_dir)
     background = rows.where(models.last_digit_even()).orderBy(F.xxhash64("customer_id"), "customer_id").limit(100)
     phi = models.linear_shapley(model, rows, background, CHURN_FEATURES)
-    cols = [f"phi_{c}" for c in CHURN_FEATURES]
-    ranked = F.array_sort(F.array(*[F.struct((-F.abs(F.col(c))).alias("k"), F.col(c).alias("v")) for c in cols]))
-    removed_top = F.aggregate(F.slice(ranked, 1, top), F.lit(0.0), lambda acc, s: acc + s["v"])
-    removed_first = sum(F.col(c) for c in cols[:top])
-
-    def prob(logit):
-        return F.lit(1.0) / (F.lit(1.0) + F.exp(-logit))
-
-    faith = phi.select(
-        (prob(F.col("log_odds")) - prob(F.col("log_odds") - removed_top)).alias("drop_top"),
-        (prob(F.col("log_odds")) - prob(F.col("log_odds") - removed_first)).alias("drop_fixed"))
-    f = faith.agg(F.avg(F.abs("drop_top")).alias("faithfulness_top"),
-                  F.avg(F.abs("drop_fixed")).alias("faithfulness_fixed")).collect()[0]
-    keys = CHURN_FEATURES[:3]
-    cuts = rows.agg(*[F.percentile_approx(c, [i / cells for i in range(1, cells)], 10000).alias(c)
-                      for c in keys]).collect()[0]
-
-    def bucket(c: str):
-        b = F.lit(0)
-        for i, v in enumerate(sorted(set(cuts[c] or []))):
-            b = F.when(F.col(c) > F.lit(v), F.lit(i + 1)).otherwise(b)
-        return b.cast("string")
-
-    with_cell = rows.select("customer_id", F.concat_ws("|", *[bucket(c) for c in keys]).alias("cell"))
-    j = phi.join(with_cell, "customer_id")
-    within = j.groupBy("cell").agg(*[F.stddev_pop(c).alias(c) for c in cols], F.count("*").alias("n"))
-    w = within.agg(*[F.sum(F.col(c) * F.col("n")).alias(c) for c in cols], F.sum("n").alias("n")).collect()[0]
-    overall = j.agg(*[F.stddev_pop(c).alias(c) for c in cols]).collect()[0]
-    ratios = [(w[c] / w["n"]) / overall[c] for c in cols if overall[c]]
-    stability = 1.0 - sum(ratios) / len(ratios) if ratios else None
-    rows.unpersist()
-    return spark.createDataFrame([(float(f["faithfulness_top"]), float(f["faithfulness_fixed"]), stability)],
-                                 "faithfulness_top double, faithfulness_fixed double, stability double")
+    names = [f"phi_{c}" for c in CHURN_FEATURES]
+    ranked = F.array_sort(F.array(*[F.struct(-F.abs(F.col(n)), F.lit(c).alias("feature")) for n, c in zip(names, CHURN_FEATURES)]))
+    most = phi.select("customer_id", F.slice(ranked, 1, top)["feature"].alias("most"))
+    zeroed = rows.join(most, "customer_id").withColumns({c: F.when(F.array_contains("most", c), F.lit(0).cast(rows.schema[c].dataType)).otherwise(F.col(c)) for c in CHURN_FEATURES})
+    before = models.score_churn(model, rows, ["customer_id"], "before")
+    after = models.score_churn(model, zeroed, ["customer_id"], "after")
+    change = F.avg(F.abs(F.col("before") - F.col("after"))) / (F.avg(F.abs("before")) + 1e-9)
+    faithful = before.join(after, "customer_id").agg(change.alias("faithfulness"))
+    scaled = models.standardize(rows.select("customer_id", *CHURN_FEATURES), "customer_id")
+    return faithful.crossJoin(neighbours.explanation_consistency(scaled, phi, "customer_id", CHURN_FEATURES, names))
+
+
+def oversample_minority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled churn features with as many members who stay as who leave, by new rows between near neighbours."""
+    return neighbours.oversample_minority(_labelled(spark, data_dir).persist(), "customer_id", CHURN_FEATURES)
 
 
 # ------------------------------------------------------------------ the same results in SQL

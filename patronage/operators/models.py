@@ -62,6 +62,11 @@ def score_churn(model: PipelineModel, rows: DataFrame, keep: list[str], name: st
     return model.transform(rows).select(*keep, positive_probability(rows).alias(name))
 
 
+def attach_scores(base: DataFrame, scores: DataFrame, key: str, column: str, default: float) -> DataFrame:
+    """Every row of ``base`` with its score; rows that no model scored get the default."""
+    return base.join(scores.select(key, column), key, "left").withColumn(column, F.coalesce(column, F.lit(default)))
+
+
 def soft_vote(scores: dict[str, DataFrame], key: str = "customer_id", weights: dict[str, float] | None = None,
               column: str = "churn_prob") -> DataFrame:
     """Weighted mean of several models' probabilities per key (equal weights by default)."""

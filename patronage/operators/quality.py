@@ -18,6 +18,11 @@ def require_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     return df
 
 
+def drop_incomplete(df: DataFrame) -> DataFrame:
+    """Distinct rows without any null."""
+    return df.dropna().distinct()
+
+
 def require_input(df: DataFrame, columns: list[str], allow_empty: bool = False) -> DataFrame:
     """Reject input that lacks mandatory columns or has no rows (one small job)."""
     require_columns(df, columns)

@@ -25,9 +25,10 @@ def classify_lines(raw: DataFrame, require_customer: bool = True) -> DataFrame:
     """Distinct raw lines with canonical columns and an ``outcome``.
 
     ``outcome`` is ``kept`` or the first reason a line is unusable:
-    ``no_customer``, ``bad_date`` or ``zero_amount``.
+    ``no_customer``, ``bad_date`` or ``zero_amount``. ``line`` is the raw line, and
+    ``copies`` says how often it was sent.
     """
-    lines = raw.distinct()
+    lines = raw.groupBy(*raw.columns).agg(F.count("*").alias("copies"))
     cust = F.trim(F.col("customer_id"))
     returned = F.coalesce(F.col("return_flag"), F.lit(0)) == 1
     gross = F.col("quantity").cast("double") * F.col("price")
@@ -40,7 +41,7 @@ def classify_lines(raw: DataFrame, require_customer: bool = True) -> DataFrame:
         "stock_code",
         amount.alias("amount_usd"),
         F.when(returned, F.lit("RETURN")).otherwise(F.lit("PURCHASE")).alias("transaction_type"),
-        "country", "acquisition_channel")
+        "country", "acquisition_channel", F.struct(*raw.columns).alias("line"), "copies")
     outcome = F.when(F.col("transaction_dt").isNull(), F.lit("bad_date")) \
         .when(F.col("amount_usd").isNull() | (F.col("amount_usd") == 0), F.lit("zero_amount")) \
         .otherwise(F.lit("kept"))
@@ -55,6 +56,11 @@ def canonical_transactions(raw: DataFrame, require_customer: bool = True, keep_c
     return kept.select(*cols)
 
 
+def clean_transactions(tx: DataFrame) -> DataFrame:
+    """Purchases that count towards spend: a known customer and an amount above zero."""
+    return tx.where(F.col("customer_id").isNotNull() & (F.col("amount_usd") > 0))
+
+
 def purchase_days(tx: DataFrame) -> DataFrame:
     """One row per customer and calendar day with the day's summed value."""
     return (tx.groupBy("customer_id", F.to_date("transaction_dt").alias("day"))

@@ -139,16 +139,33 @@ def customer_aspect_profiles(aspect_rows: DataFrame) -> DataFrame:
         F.avg("confidence").alias("mean_confidence"))
 
 
-def aspect_star_scores(aspect_rows: DataFrame, rating_weight: float = 0.6) -> DataFrame:
-    """A 1-5 score per review and aspect: the star rating blended with the aspect's lexicon polarity.
+def aspect_star_scores(aspect_rows: DataFrame) -> DataFrame:
+    """A 1-5 score per review and named aspect, from the stars and how relevant the aspect is.
 
-    The polarity (-1..1, weighted by confidence) maps to 1..5 and is mixed
-    with the stars in the ratio ``rating_weight`` to the rest.
+    The aspects that a review names share its relevance equally. Above 0.3 the score
+    is 0.8 stars + 0.2 (2 relevance + 3), to two decimals; else the aspect says
+    nothing of its own and scores 3.
     """
-    lex = F.lit(3.0) + F.lit(2.0) * polarity(F.col("label")) * F.col("confidence")
-    score = F.lit(rating_weight) * F.col("rating") + F.lit(1.0 - rating_weight) * lex
-    return aspect_rows.select("review_id", "aspect", "rating", "label", "confidence",
-                              F.least(F.greatest(score, F.lit(1.0)), F.lit(5.0)).alias("aspect_score"))
+    named = aspect_rows.groupBy("review_id").agg((1.0 / F.count("*")).alias("relevance"))
+    score = 0.8 * F.col("rating") + 0.2 * (2 * F.col("relevance") + 3)
+    return aspect_rows.join(named, "review_id").select(
+        "review_id", "aspect", "rating", "relevance", F.when(F.col("relevance") > 0.3, F.round(F.least(F.greatest(score, F.lit(1.0)), F.lit(5.0)), 2)).otherwise(3.0).alias("aspect_score"))
+
+
+def unified_interactions(reviews: DataFrame, sentiment: DataFrame, aspects: DataFrame, topics: DataFrame, emotions: DataFrame) -> DataFrame:
+    """Every review with what is known about it, also as one nested ``record``.
+
+    All sides are keyed by ``review_id``. A review that one of them lacks keeps its
+    row: neutral sentiment and emotion with confidence 0, no aspects, and the topic
+    Uncategorized.
+    """
+    out = reviews
+    for side in (sentiment, aspects, topics, emotions):
+        out = out.join(side, "review_id", "left")
+    defaults = {"sentiment": F.lit("neutral"), "sentiment_conf": F.lit(0.0), "aspects": F.array().cast("array<string>"), "n_aspects": F.lit(0),
+                "topic": F.lit("Uncategorized"), "emotion": F.lit("neutral"), "anger": F.lit(0.0)}
+    known = {c: F.coalesce(c, d) for c, d in defaults.items() if c in out.columns}
+    return out.withColumns(known).withColumn("record", F.struct("review_id", *known))
 
 
 # ------------------------------------------------------------------ rating stand-in sentiment

@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, IDF, Normalizer, RegexTokenizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronage.operators import reviews as rv
@@ -214,7 +214,7 @@ def topic_drift(spark: SparkSession, data_dir: str, new_share: float = 0.02) ->
 # ------------------------------------------------------------------ unified record, alerts
 
 def unified_feedback_triage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per review: learnt sentiment and emotion, aspects and stand-in topic, urgency and action.
+    """Per review: learnt sentiment and emotion, aspects and stand-in topic, urgency and action; every review has a row.
 
     Urgency is high for confident negative reviews and for angry or fearful
     ones, medium for other negative ones, low otherwise. Negative reviews about
@@ -223,12 +223,11 @@ def unified_feedback_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     rev = review_plans.cleaned(spark, data_dir)
     sent = tm.score_text(sentiment_model(spark, data_dir), rev, "clean_text", ["review_id"], SENTIMENTS)
     emo = tm.score_text(emotion_model(spark, data_dir), rev, "clean_text", ["review_id"], EMOTIONS, prefix="e_")
-    aspects = stand_in_topics(spark, data_dir).select("review_id", "aspects", "n_aspects", "topic")
-    j = (rev.select("review_id", "customer_id", "product_id", "rating", "review_date", "clean_text")
-         .join(sent.select("review_id", F.col("label").alias("sentiment"), F.col("confidence").alias("sentiment_conf")),
-               "review_id")
-         .join(emo.select("review_id", F.col("label").alias("emotion"), F.col("e_anger").alias("anger")), "review_id")
-         .join(aspects, "review_id"))
+    found = stand_in_topics(spark, data_dir)
+    j = rv.unified_interactions(
+        rev.select("review_id", "customer_id", "product_id", "rating", "review_date", "clean_text"),
+        sent.select("review_id", F.col("label").alias("sentiment"), F.col("confidence").alias("sentiment_conf")), found.select("review_id", "aspects", "n_aspects"),
+        found.select("review_id", F.nullif("topic", F.lit("-1")).alias("topic")), emo.select("review_id", F.col("label").alias("emotion"), F.col("e_anger").alias("anger")))
     neg = F.col("sentiment") == "negative"
     urgency = (F.when((neg & (F.col("sentiment_conf") > 0.8)) | F.col("emotion").isin("anger", "fear"), "high")
                .when(neg, "medium").otherwise("low"))
@@ -279,20 +278,28 @@ def survey_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_drivers(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
-    """Correlation of each aspect and emotion column with NPS and CSAT; the five highest and lowest each."""
+    """Correlation of each aspect, emotion and topic column with NPS and CSAT; the five highest and lowest each.
+
+    A response's topic is the first aspect it names. Only responses that have the
+    score take part.
+    """
     s = survey_signals(spark, data_dir)
-    drivers = [c for c in s.columns if c.startswith("aspect_") or c.startswith("emotion_")]
-    rows = []
-    for target in ("nps_score", "csat_score"):
-        corr = s.agg(*[F.try_divide(F.covar_samp(c, target), F.stddev_samp(c) * F.stddev_samp(target)).alias(c)
-                       for c in drivers]).collect()[0]
-        vals = [(c, corr[c]) for c in drivers if corr[c] is not None]
-        vals.sort(key=lambda kv: (-kv[1], kv[0]))
-        for i, (c, v) in enumerate(vals[:top]):
-            rows.append((target, "top", i + 1, c, float(v)))
-        for i, (c, v) in enumerate(sorted(vals, key=lambda kv: (kv[1], kv[0]))[:top]):
-            rows.append((target, "bottom", i + 1, c, float(v)))
-    return spark.createDataFrame(rows, "target string, side string, rank int, driver string, correlation double")
+    aspects = [c for c in s.columns if c.startswith("aspect_")]
+    first = F.coalesce(*[F.when(F.col(c) > 0, F.lit(c)) for c in aspects], F.lit(""))
+    s = s.withColumns({c.replace("aspect_", "topic_", 1): (first == c).cast("double") for c in aspects})
+    return rank_drivers(s, [c for c in s.columns if c.startswith(("aspect_", "emotion_", "topic_"))], ["nps_score", "csat_score"], top)
+
+
+def rank_drivers(rows: DataFrame, drivers: list[str], targets: list[str], top: int = 5) -> DataFrame:
+    """The drivers that rise and fall most with each target, by correlation over the rows that have both."""
+    out = []
+    for target in targets:
+        spread = lambda c, other: F.stddev_pop(F.when(F.col(other).isNotNull(), F.col(c)))
+        both = lambda c: F.try_divide(F.covar_pop(c, target), spread(c, target) * spread(target, c))
+        found = [(c, v) for c, v in rows.agg(*[both(c).alias(c) for c in drivers]).first().asDict().items() if v is not None and v == v]
+        for side, sign in (("top", -1), ("bottom", 1)):
+            out += [(target, side, i, c, v) for i, (c, v) in enumerate(sorted(found, key=lambda f: (sign * f[1], f[0]))[:top], 1)]
+    return rows.sparkSession.createDataFrame(out, "target string, side string, rank int, driver string, correlation double")
 
 
 def feedback_churn(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,39 +322,50 @@ def feedback_churn(spark: SparkSession, data_dir: str) -> DataFrame:
         "predicted", F.col("churn_prob") > 0.5)
 
 
-def impute_survey_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing NPS and CSAT filled from text signals by linear regression, else from the aspect mean.
+def comment_scores(spark: SparkSession, data_dir: str, surveys: DataFrame) -> DataFrame:
+    """Mean 1-5 score of the aspects that each comment names, by the lexicon words around them."""
+    lex = review_plans.lexicon(spark, data_dir)
+    texts = surveys.select(F.col("interaction_id").alias("review_id"), F.col("account_id").alias("customer_id"), F.col("nps_score").alias("rating"),
+                           F.lower(F.coalesce("comments", F.lit(""))).alias("clean_text"))
+    found = rv.aspect_sentiment(texts, rv.ordered_aspects(lex, "accounts", []), rv.lexicon_terms(lex, "positive"), rv.lexicon_terms(lex, "negative"))
+    return found.groupBy(F.col("review_id").alias("interaction_id")).agg(F.avg(3 + 2 * rv.polarity(F.col("label")) * F.col("confidence")).alias("aspect_score"))
+
+
+def rule_score(target: str, aspect_score: Column) -> Column:
+    """NPS or CSAT that a mean aspect score of 1 to 5 stands for."""
+    value = (aspect_score - 1) / 4 * 10 if target == "nps_score" else aspect_score
+    return F.least(F.greatest(value, F.lit(0.0 if target == "nps_score" else 1.0)), F.lit(10.0 if target == "nps_score" else 5.0))
+
+
+def impute_survey_scores(spark: SparkSession, data_dir: str, least_rows: int = 20) -> DataFrame:
+    """Missing NPS and CSAT filled from the comment, with the source of every value.
 
-    The regression (aspect mentions and emotion probabilities) is fitted on
-    responses with a score and a comment. A response without a comment
-    takes the mean score of responses naming its first aspect, and with no
-    aspect the overall mean. The source of every value is kept.
+    A regression on aspect mentions and emotion probabilities predicts the score of
+    each response with a comment; it is fitted on the other half of the responses,
+    so ``nps_score_predicted`` never comes from the response's own score. Where a half
+    has no more than ``least_rows`` scores to learn from, the mean score of the named
+    aspects stands in, and the overall mean where none is named.
     """
     from pyspark.ml.regression import LinearRegression
     from patronage.operators import models as mdl
-    s = survey_signals(spark, data_dir).fillna("", ["comments"]).persist()
-    aspect_cols = [c for c in s.columns if c.startswith("aspect_")]
-    feats = aspect_cols + [c for c in s.columns if c.startswith("emotion_")]
-    first = F.coalesce(*[F.when(F.col(c) > 0, F.lit(c)) for c in aspect_cols], F.lit("none"))
-    s = s.withColumn("first_aspect", first)
-    out = s.select("interaction_id", "first_aspect", "comments", "nps_score", "csat_score", *feats)
+    s = survey_signals(spark, data_dir).fillna("", ["comments"])
+    s = s.join(comment_scores(spark, data_dir, s), "interaction_id", "left").withColumn("half", F.pmod(F.xxhash64("interaction_id"), F.lit(2))).persist()
+    feats = [c for c in s.columns if c.startswith(("aspect_", "emotion_")) and c != "aspect_score"]
+    spoken, out = F.trim("comments") != "", s
     for target, lo, hi in (("nps_score", 0.0, 10.0), ("csat_score", 1.0, 5.0)):
-        train = s.where(F.col(target).isNotNull() & (F.trim("comments") != ""))
-        reg = mdl.pipeline(feats, LinearRegression(labelCol=target, featuresCol="features", regParam=0.1)).fit(train)
-        pred = reg.transform(out.select("interaction_id", *feats)).select(
-            "interaction_id", F.least(F.greatest(F.col("prediction"), F.lit(lo)), F.lit(hi)).alias(f"__pred_{target}"))
-        means = s.groupBy("first_aspect").agg(F.avg(target).alias(f"__mean_{target}"))
-        overall = s.agg(F.avg(target)).collect()[0][0]
-        out = out.join(pred, "interaction_id", "left").join(means, "first_aspect", "left")
-        source = (F.when(F.col(target).isNotNull(), "observed")
-                  .when((F.trim("comments") != ""), "text_regression")
-                  .when(F.col(f"__mean_{target}").isNotNull(), "aspect_mean").otherwise("overall_mean"))
-        value = (F.when(F.col(target).isNotNull(), F.col(target))
-                 .when((F.trim("comments") != ""), F.col(f"__pred_{target}"))
-                 .otherwise(F.coalesce(F.col(f"__mean_{target}"), F.lit(overall))))
-        out = out.withColumn(f"{target}_filled", value).withColumn(f"{target}_source", source)
-    return out.select("interaction_id", "nps_score", "nps_score_filled", "nps_score_source",
-                      "csat_score", "csat_score_filled", "csat_score_source")
+        predicted = None
+        for half in (0, 1):
+            train, rest = s.where(F.col(target).isNotNull() & spoken & (F.col("half") != half)), s.where(spoken & (F.col("half") == half))
+            if train.count() > least_rows:
+                model = mdl.pipeline(feats, LinearRegression(labelCol=target, featuresCol="features", regParam=0.1)).fit(train)
+                found = model.transform(rest).select("interaction_id", F.least(F.greatest("prediction", F.lit(lo)), F.lit(hi)).alias(f"{target}_predicted"))
+                predicted = found if predicted is None else predicted.union(found)
+        out = out.join(predicted, "interaction_id", "left") if predicted is not None else out.withColumn(f"{target}_predicted", F.lit(None).cast("double"))
+        overall = s.agg(F.avg(target)).first()[0]
+        sources = {"observed": F.col(target), "text_regression": F.col(f"{target}_predicted"), "aspect_mean": rule_score(target, F.col("aspect_score"))}
+        out = out.withColumn(f"{target}_filled", F.coalesce(*sources.values(), F.lit(overall)))
+        out = out.withColumn(f"{target}_source", F.coalesce(*[F.when(v.isNotNull(), F.lit(k)) for k, v in sources.items()], F.lit("overall_mean")))
+    return out.select("interaction_id", *[f"{t}{end}" for t in ("nps_score", "csat_score") for end in ("", "_filled", "_source", "_predicted")])
 
 
 def representative_documents(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:

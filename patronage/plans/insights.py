@@ -222,17 +222,14 @@ def retention_queue(spark: SparkSession, data_dir: str, at_risk: int = 20, prior
 
 
 def prediction_trend(spark: SparkSession, data_dir: str, grain: str = MONTH) -> DataFrame:
-    """Per period: actual and text-predicted mean NPS, the gap of those means, an accuracy score
+    """Per period: actual mean NPS and that predicted from comments alone, the gap of those means, an accuracy score
     (100 minus ten times the gap, at least 0), and the mean survey churn risk with its band."""
     imputed = feedback.impute_survey_scores(spark, data_dir)
     churn = feedback.feedback_churn(spark, data_dir).select("interaction_id", "churn_prob")
     dates = account_plans.surveys(spark, data_dir).select("interaction_id", "survey_date")
     j = imputed.join(churn, "interaction_id").join(dates, "interaction_id")
     per = j.groupBy(_period("survey_date", grain).alias("period")).agg(
-        F.avg("nps_score").alias("actual_nps"),
-        F.avg(F.when(F.col("nps_score_source") == "observed", None).otherwise(F.col("nps_score_filled")))
-        .alias("predicted_nps_missing"),
-        F.avg("nps_score_filled").alias("predicted_nps"),
+        F.avg("nps_score").alias("actual_nps"), F.avg("nps_score_predicted").alias("predicted_nps"),
         F.avg("churn_prob").alias("churn_risk"))
     gap = F.abs(F.col("actual_nps") - F.col("predicted_nps"))
     band = F.when(F.col("churn_risk") >= 0.6, "High").when(F.col("churn_risk") >= 0.3, "Medium").otherwise("Low")

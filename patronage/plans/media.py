@@ -3,19 +3,27 @@ point-in-time feature lookups and the viewing-event stream."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.operators import media
 from patronage.operators.quality import describe_columns as describe, histogram as histogram_of
 from patronage.operators.quality import null_profile as null_profile_of
 from patronage.session import run_folder
-from patronage.sources import read_table, write_table
+from patronage.sources import read_table, write_json_report, write_table
+from patronage.sources.mapping import ADVERTISING, PLAYBACK, SOCIAL_EDGES, map_columns
 from patronage.sources.tables import table_path
 from patronage.streaming import viewing
 
 
-def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+#: Tables that may come in other layouts, with fewer columns or other names.
+LAYOUTS = {"playback_quality": PLAYBACK, "ad_impressions": ADVERTISING, "follow_edges": SOCIAL_EDGES}
+
+
+def raw(spark: SparkSession, data_dir: str, name: str, mapping: dict[str, str] | None = None) -> DataFrame:
+    """A raw table; ``mapping`` gives the names of its columns where they aren't the canonical ones."""
+    if name in LAYOUTS:
+        return map_columns(spark.read.parquet(table_path(data_dir, name)), LAYOUTS[name], mapping)
     return read_table(spark, data_dir, name)
 
 
@@ -145,10 +153,24 @@ def customer_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_features(spark, data_dir)
 
 
+def publish_features(table: DataFrame, path: str) -> int:
+    """Overwrite the published table unless there is nothing to publish; returns the number of rows written."""
+    staged = table.persist()
+    try:
+        if staged.isEmpty():
+            return 0
+        written = Observation()
+        write_table(staged.observe(written, F.count("*").alias("n")), path, mode="overwrite")
+        return written.get["n"]
+    finally:
+        staged.unpersist()
+
+
 def feature_table_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-member media features with an event timestamp, overwritten as the published table.
 
-    The write is skipped when there is no member; the written table is returned.
+    The write is skipped when there is no member. The written table is returned; its
+    number of rows is reported beside it.
     """
     tx = raw(spark, data_dir, "member_transactions").where(F.col("msno").isNotNull())
     subs = tx.groupBy(F.col("msno").alias("customer_id")).agg(
@@ -167,15 +189,12 @@ def feature_table_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ["n_subscriptions", "completed_ads", "ad_exposure_sec", "total_buffering_sec", "total_errors",
                "tvod_spend", "tvod_purchases", "total_session_min", "event_timestamp"]
     table = media.join_features(subs.select("customer_id"), [subs, ads, play, tvod, view], columns)
-    path = run_folder(spark, "feature_table_publish") + "/customer_features"
-    staged = table.persist()
-    try:
-        if staged.isEmpty():
-            return staged
-        write_table(staged, path, mode="overwrite")
-    finally:
-        staged.unpersist()
-    return spark.read.parquet(path)
+    folder = run_folder(spark, "feature_table_publish")
+    written = publish_features(table, folder + "/customer_features")
+    if not written:
+        return table
+    write_json_report(spark.createDataFrame([(written,)], "rows_written bigint"), folder + "/report")
+    return spark.read.parquet(folder + "/customer_features")
 
 
 def engagement_churn_label(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -141,20 +141,24 @@ def fit_tweedie_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def active_months(dur: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Months between two days in which each member had a membership; it ends ``T`` days after its start."""
+    stop = F.least(F.date_add("first_start", F.col("T").cast("int")), F.lit(end))
+    months = F.months_between(stop, F.greatest("first_start", F.lit(start)))
+    return dur.select("customer_id", F.greatest(F.lit(0.0), months).alias("tenure_months"))
+
+
 def revenue_stream_clv(spark: SparkSession, data_dir: str, monthly_price: float = 14.99) -> DataFrame:
     """Media value from three streams: subscription tenure, advertising, and modelled title spend.
 
-    clv_12 is half the observed stream value of the last year (tenure months
+    clv_12 is half the observed stream value of the last year (months of membership in it
     at the monthly price plus ad revenue at each impression's CPM) and half
     the Tweedie spend prediction; 24 and 36 months scale it by 1.8 and 2.5;
     the band is plus or minus 20 percent.
     """
     end = _window_end(spark, data_dir)
     start = end - dt.timedelta(days=364)
-    subs = media_plans.subscriptions(spark, data_dir)
-    tenure = subs.groupBy("customer_id").agg(
-        F.least(F.lit(12.0), F.greatest(F.lit(0.0), F.months_between(F.lit(end), F.greatest(
-            F.min("start_date"), F.lit(start))))).alias("tenure_months"))
+    tenure = active_months(survival_plans.subscription_durations(spark, data_dir), start, end)
     ads = (media_plans.raw(spark, data_dir, "ad_impressions")
            .where(F.col("event_timestamp") >= F.lit(start).cast("timestamp_ntz"))
            .groupBy("customer_id").agg((F.sum("cpm_usd") / 1000.0).alias("ad_value")))

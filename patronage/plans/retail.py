@@ -32,20 +32,23 @@ def retail_transactions_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The raw lines are read once: every distinct line is written with its
     outcome into one table partitioned by outcome, so the transactions table
-    and the quarantine are its partitions. Counts come from that table.
+    and the quarantine are its partitions. The quarantine keeps lines as they
+    were sent. Counts come from that table; copies of a line are read, but neither
+    kept nor quarantined.
     """
     folder = run_folder(spark, "retail_transactions_ingest")
     classified = retail.classify_lines(lines(spark, data_dir))
-    staged = write_table(classified.select(*retail.TRANSACTION_COLUMNS, "outcome"), folder + "/classified",
+    staged = write_table(classified.select(*retail.TRANSACTION_COLUMNS, F.when(F.col("outcome") != "kept", F.col("line")).alias("line"), "copies", "outcome"), folder + "/classified",
                          partition_by=["outcome"])
     table = spark.read.parquet(staged)
     tx = write_table(table.where(F.col("outcome") == "kept").select(*retail.TRANSACTION_COLUMNS),
                      folder + "/transactions")
-    write_table(table.where(F.col("outcome") != "kept").withColumnRenamed("outcome", "reason"),
+    write_table(table.where(F.col("outcome") != "kept").select("line.*", F.col("outcome").alias("reason")),
                 folder + "/quarantine")
-    counts = {r["outcome"]: int(r["n"]) for r in table.groupBy("outcome").agg(F.count("*").alias("n")).collect()}
+    per = table.groupBy("outcome").agg(F.count("*").alias("n"), F.sum("copies").alias("sent")).collect()
+    counts, sent = {r["outcome"]: int(r["n"]) for r in per}, sum(r["sent"] for r in per)
     spark.createDataFrame(
-        [("read", sum(counts.values())), ("kept", counts.get("kept", 0)),
+        [("read", sent), ("kept", counts.get("kept", 0)),
          ("quarantined", sum(v for k, v in counts.items() if k != "kept"))]
         + [(f"quarantined_{k}", v) for k, v in sorted(counts.items()) if k != "kept"],
         "measure string, n bigint").write.mode("overwrite").json(folder + "/counts")

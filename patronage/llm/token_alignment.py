@@ -30,7 +30,7 @@ from patronage.llm.packing import encoder, read_ranks
 from patronage.session import run_folder, ship_package
 
 #: Characters of text per block, and stretches whose alignment a task keeps.
-BLOCK_CHARS, KEPT_STRETCHES = 6_000_000, 500_000
+BLOCK_CHARS, KEPT_STRETCHES = 3_000_000, 200_000
 CUT = re.compile(r"(?<!\s) ")
 NO_TOKENS = ("", [0, 0, 0, 0], [], [])
 

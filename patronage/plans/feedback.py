@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, IDF, Normalizer, RegexTokenizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
@@ -69,12 +70,26 @@ def detect_language(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ sentiment and emotion
 
-def sentiment_model(spark: SparkSession, data_dir: str):
-    return _train(spark, data_dir, "sentiment")
+#: Folders of the models stored by this application, by its id, the data folder and the label.
+_STORED: dict[tuple[str, str, str], str] = {}
 
 
-def emotion_model(spark: SparkSession, data_dir: str):
-    return _train(spark, data_dir, "emotion")
+def stored_model(spark: SparkSession, data_dir: str, label: str) -> PipelineModel:
+    """The text model of ``label``: fitted and stored once per application and data folder, loaded after that."""
+    known = (spark.sparkContext.applicationId, data_dir, label)
+    if known not in _STORED:
+        folder = run_folder(spark, "text_models") + f"/{label}"
+        _train(spark, data_dir, label).write().save(folder)
+        _STORED[known] = folder
+    return PipelineModel.load(_STORED[known])
+
+
+def sentiment_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    return stored_model(spark, data_dir, "sentiment")
+
+
+def emotion_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    return stored_model(spark, data_dir, "emotion")
 
 
 def classify_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

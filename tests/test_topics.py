@@ -66,3 +66,12 @@ def test_vectors_bring_reviews_of_one_aspect_together(spark, small_dir):
     for i, j in combinations(range(len(rows)), 2):
         (same if aspects[i] == aspects[j] else other).append(similar[i, j])
     assert np.mean(same) - np.mean(other) >= 0.1, (np.mean(same), np.mean(other))
+
+
+def test_a_stored_model_scores_as_before(spark, small_dir, monkeypatch):
+    fitted = feedback._train(spark, small_dir, "sentiment")
+    feedback.sentiment_model(spark, small_dir)
+    monkeypatch.setattr(feedback, "_train", None)  # from now on nothing can be fitted
+    score = lambda model: sorted(map(tuple, feedback.tm.score_text(model, feedback._held_out(spark, small_dir), "text", ["example_id"], feedback.SENTIMENTS).collect()))
+    for a, b in zip(score(fitted), score(feedback.sentiment_model(spark, small_dir)), strict=True):
+        assert a[0] == b[0] and a[4] == b[4] and max(abs(x - y) for x, y in zip(a[1:4], b[1:4])) < 1e-6

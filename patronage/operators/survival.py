@@ -316,9 +316,9 @@ def load_cox(spark: SparkSession, folder: str) -> tuple[CoxModel, DataFrame]:
 
 
 def survival_curves(rows: DataFrame, model: CoxModel, baseline: DataFrame, times: list[int]) -> DataFrame:
-    """Each row's chance to stay beyond every one of ``times``, as ``t`` and ``survival``; other columns stay."""
+    """Each row's chance to stay beyond every one of ``times``, as ``day`` and ``survival``; other columns stay."""
     hazards = baseline.agg(*[F.coalesce(F.max(F.when(F.col("t") <= t, F.col("hazard"))), F.lit(0.0)) for t in times]).first()
-    points = F.array(*[F.struct(F.lit(t).cast("bigint").alias("t"), F.exp(-F.lit(h) * F.exp(model.score)).alias("survival")) for t, h in zip(times, hazards)])
+    points = F.array(*[F.struct(F.lit(t).cast("bigint").alias("day"), F.exp(-F.lit(h) * F.exp(model.score)).alias("survival")) for t, h in zip(times, hazards)])
     return rows.select(*rows.columns, F.inline(points))
 
 

@@ -73,7 +73,7 @@ def survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member's survival curve, month by month for two years, scored from the stored hazard model."""
     rows = _cox_rows(spark, data_dir).persist()
     model, baseline = survival.load_cox(spark, _stored_cox(rows))
-    return survival.survival_curves(rows, model, baseline, [30 * m for m in range(1, 25)]).select("customer_id", "t", "survival")
+    return survival.survival_curves(rows, model, baseline, [30 * m for m in range(1, 25)]).select("customer_id", "day", "survival")
 
 
 def membership_survival_job(spark: SparkSession, data_dir: str) -> DataFrame:

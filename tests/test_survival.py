@@ -119,7 +119,7 @@ def test_curves_of_a_hand_worked_case(spark, tmp_path):
     model, baseline = survival.load_cox(spark, folder)
     first, second = 2 / 7, 2 / 7 + 1 / 3
     assert [(r.t, pytest.approx(r.hazard)) for r in baseline.orderBy("t").collect()] == [(10, first), (40, second)]
-    curves = {(r.customer_id, r.t): r.survival for r in survival.survival_curves(rows, model, baseline, [5, 10, 39, 40, 90]).collect()}
+    curves = {(r.customer_id, r.day): r.survival for r in survival.survival_curves(rows, model, baseline, [5, 10, 39, 40, 90]).collect()}
     assert [curves["b", t] for t in (5, 10, 39, 40, 90)] == pytest.approx([1.0, math.exp(-2 * first), math.exp(-2 * first), math.exp(-2 * second), math.exp(-2 * second)])
     scores = {r.customer_id: r for r in survival.survival_scores(rows, model, baseline).collect()}
     assert scores["b"].s_30 == pytest.approx(math.exp(-2 * first)) and scores["b"].median_tenure == 40 and scores["a"].median_tenure == 75
@@ -141,4 +141,6 @@ def test_jobs_on_tables(spark, small_dir):
     assert_matches(plans.counting_process(spark, small_dir), plans.COUNTING_PROCESS_SQL, small_dir)
     scored = plans.membership_survival_job(spark, small_dir).persist()
     assert scored.count() > 0 and scored.where("not (s_30 >= s_60 and s_60 >= s_90 and s_90 >= s_180 and s_180 >= s_365)").isEmpty()
+    curves = plans.survival_curves(spark, small_dir)
+    assert curves.columns == ["customer_id", "day", "survival"] and curves.count() == 24 * scored.count()
     assert len(plans.engagement_hazard(spark, small_dir).collect()) == 2

@@ -43,4 +43,6 @@ def assert_matches(df, sql: str, data_dir: str, digits: int = 6) -> None:
     a, b = normalise(got, digits), normalise(expected, digits)
     assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
     for x, y in zip(a, b):
-        assert x == y, f"{x} != {y}"
+        # A value midway between two roundings may be rounded either way.
+        assert x == y or all(u == v or isinstance(u, float) and isinstance(v, float) and math.isclose(u, v, rel_tol=0, abs_tol=1.01 * 10 ** -digits)
+                             for u, v in zip(x, y)), f"{x} != {y}"

@@ -35,3 +35,10 @@ def month_start(col: Column) -> Column:
 def week_start(col: Column) -> Column:
     """Monday of the week of a date."""
     return F.date_trunc("week", col).cast("date")
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Seconds from one zone-less timestamp to another, fractions included."""
+    gap = end - start
+    part = lambda name: F.extract(F.lit(name), gap)
+    return ((part("DAY") * 86400 + part("HOUR") * 3600 + part("MINUTE") * 60).cast("double") + part("SECOND").cast("double"))

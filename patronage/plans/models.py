@@ -11,27 +11,39 @@ import datetime as dt
 
 from pyspark.ml.classification import MultilayerPerceptronClassifier, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.operators import clv, media, models, neighbours, retail
+from patronage.operators import clv, media, models, neighbours, retail, segments
 from patronage.operators.evaluation import accuracy, roc_auc
 from patronage.plans import media as media_plans
 from patronage.plans import retail as retail_plans
 from patronage.plans import survival as survival_plans
 from patronage.session import run_folder
-from patronage.sources import write_table
+from patronage.sources import write_json_report, write_table
 
 CHURN_FEATURES = ["n_subscriptions", "total_session_min", "n_binge", "completed_ads", "ad_exposure_sec",
                   "total_buffering_sec", "total_errors", "tvod_spend", "out_degree", "weight_sum"]
+#: Features of the churn classifiers: those above and the days since a member's first start.
+MEMBER_FEATURES = [*CHURN_FEATURES, "tenure"]
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features and churn label of every member; tenure counts to the last day of the engagement log."""
     feats = media_plans.customer_feature_table(spark, data_dir)
     labels = media_plans.engagement_churn_label(spark, data_dir).select("customer_id", "label")
-    return feats.join(labels, "customer_id").withColumn("label", F.col("label").cast("double"))
+    starts = media_plans.subscription_features(spark, data_dir).select("customer_id", "first_start")
+    tenure = F.coalesce(F.datediff(F.lit(_log_end(spark, data_dir)), "first_start"), F.lit(0))
+    return (feats.join(labels, "customer_id").join(starts, "customer_id", "left")
+            .withColumns({"label": F.col("label").cast("double"), "tenure": tenure}).drop("first_start"))
+
+
+def _log_end(spark: SparkSession, data_dir: str) -> dt.date:
+    """The last day of the engagement log."""
+    log = media_plans.raw(spark, data_dir, "daily_engagement").where(F.col("customer_key").isNotNull())
+    return log.agg(F.max(media.engagement_day(F.col("date_key")))).first()[0]
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +54,7 @@ def fit_boosted_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted-tree churn model: fitted on even ids, stored, held-out AUC and accuracy written."""
     rows = _labelled(spark, data_dir).persist()
     try:
-        model = models.fit_churn(rows.where(models.last_digit_even()), CHURN_FEATURES, "gbt")
+        model = models.fit_churn(rows.where(models.last_digit_even()), MEMBER_FEATURES, "gbt")
         folder = run_folder(spark, "fit_boosted_churn")
         model.write().overwrite().save(folder + "/model")
         scored = models.score_churn(model, rows, ["customer_id", "label"])
@@ -56,6 +68,34 @@ def fit_boosted_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("customer_id", "churn_prob", (F.col("churn_prob") > 0.5).alias("predicted"))
 
 
+def member_churn_job(spark: SparkSession, data_dir: str, kinds: tuple[str, ...] = ("gbt", "logistic")) -> DataFrame:
+    """Raw member logs to churn probabilities over several horizons and an intervention per member, written as a table.
+
+    The probability is the mean vote of classifiers of different kinds, fitted on even ids.
+    The features are published, the models saved, and the quality on odd ids reported.
+    """
+    folder = run_folder(spark, "member_churn_job")
+    end = F.lit(_log_end(spark, data_dir)).cast("timestamp_ntz")
+    rows = spark.read.parquet(write_table(_labelled(spark, data_dir).withColumn("event_timestamp", end), folder + "/features"))
+    votes = rows.select("customer_id", *MEMBER_FEATURES, "label")
+    for kind in kinds:
+        model = models.fit_churn(rows.where(models.last_digit_even()), MEMBER_FEATURES, kind)
+        model.write().save(f"{folder}/models/{kind}")
+        votes = models.score_churn(model, votes, votes.columns, f"vote_{kind}")
+    mean = sum(F.col(f"vote_{kind}") for kind in kinds) / len(kinds)
+    scored = spark.read.parquet(write_table(votes.select("customer_id", "label", "n_subscriptions", "tenure", mean.alias("churn_30")), folder + "/votes"))
+    acts = segments.churn_interventions(scored.select("customer_id", F.col("churn_30").alias("churn_prob_30")),
+                                        scored.select("customer_id", F.col("n_subscriptions").alias("frequency"), F.col("tenure").alias("T")))
+    later = [(1 - F.pow(1 - F.col("churn_30"), F.lit(days / 30))).alias(f"churn_{days}") for days in (60, 90, 180, 365)]
+    out = scored.join(acts, "customer_id").select("customer_id", "churn_30", *later, F.col("risk_band").alias("risk_tier"), "level", "intervention", "serial_churner")
+    table = spark.read.parquet(write_table(out, folder + "/scored_members"))
+    held_out = scored.where(models.last_digit_odd())
+    quality = table.agg(F.count("*").alias("members"), *[F.avg(c).alias(f"mean_{c}") for c in table.columns if c.startswith("churn_")])
+    write_json_report(quality.withColumns({"roc_auc": F.lit(roc_auc(held_out, "churn_30", "label")).cast("double"),
+                                           "accuracy": F.lit(accuracy(held_out, "churn_30", "label")).cast("double")}), folder + "/report")
+    return table
+
+
 def soft_vote_churn(spark: SparkSession, data_dir: str, weights: dict[str, float] | None = None) -> DataFrame:
     """Boosted trees, a random forest and a logistic model, each fitted on even ids, by mean vote."""
     rows = _labelled(spark, data_dir).persist()
@@ -88,7 +128,7 @@ def calibration_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calibration of a logistic churn model on subscription history against the engagement label."""
     subs = media_plans.subscription_features(spark, data_dir).select(
         "customer_id", "n_subscriptions", F.col("last_churned").cast("double").alias("last_churned"),
-        F.datediff(F.lit(dt.date(2025, 1, 1)), F.col("first_start")).cast("double").alias("tenure_days"))
+        F.datediff(F.lit(_log_end(spark, data_dir)), F.col("first_start")).cast("double").alias("tenure_days"))
     labels = media_plans.engagement_churn_label(spark, data_dir).select("customer_id", "label")
     rows = subs.join(labels, "customer_id").withColumn("label", F.col("label").cast("double"))
     feats = ["n_subscriptions", "last_churned", "tenure_days"]
@@ -177,10 +217,9 @@ def revenue_stream_clv(spark: SparkSession, data_dir: str, monthly_price: float
 def fit_sequence_churn(spark: SparkSession, data_dir: str, hidden: int = 32) -> DataFrame:
     """A feed-forward network over the flat 90-day engagement tensor (NaN and infinity become 0)."""
     t = media_plans.engagement_tensors(spark, data_dir)
-    to_vec = F.udf(lambda xs: Vectors.dense(xs), VectorUDT())
     clean = F.transform("tensor", lambda v: F.when(F.isnan(v) | (F.abs(v) == float("inf")), 0.0).otherwise(v))
     rows = t.select("customer_id", F.col("label").cast("double").alias("label"),
-                    to_vec(clean).alias("features")).persist()
+                    array_to_vector(clean).alias("features")).persist()
     width = 90 * len(media.ENGAGEMENT_METRICS)
     mlp = MultilayerPerceptronClassifier(layers=[width, hidden, 2], maxIter=200, seed=42, blockSize=128)
     model = mlp.fit(rows.where(models.last_digit_even()))

@@ -39,6 +39,11 @@ def name_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.topic_names(sizes, topics.topic_keywords(topics.topic_terms(reviews))).select("topic", "name", "n_reviews")
 
 
+def reduce_topics(spark: SparkSession, data_dir: str, keep: int = 5) -> DataFrame:
+    """Review topics merged by similarity until five remain."""
+    return topics.merge_topics(review_terms(spark, data_dir), keep)
+
+
 def embed_reviews(spark: SparkSession, data_dir: str, size: int = 64) -> DataFrame:
     """A vector of length 1 per review; similar reviews have similar vectors.
 

@@ -28,6 +28,13 @@ ADVERTISING = [Target("impression_id", "string"), Target("customer_id", "string"
 SOCIAL_EDGES = [Target("source_node", "string", mandatory=True), Target("target_node", "string", mandatory=True), Target("weight", "double"), Target("edge_type", "string")]
 
 
+def mapping_report(raw: DataFrame, targets: list[Target], mapping: dict[str, str] | None = None) -> list[tuple[str, str | None, str]]:
+    """Where ``map_columns`` takes each target from: its name, the raw column, and mapped, defaulted or missing."""
+    found = {c.lower(): c for c in raw.columns}
+    source = {t.name: found.get((mapping or {}).get(t.name, t.name).lower()) for t in targets}
+    return [(t.name, source[t.name], "mapped" if source[t.name] else "missing" if t.default is None else "defaulted") for t in targets]
+
+
 def map_columns(raw: DataFrame, targets: list[Target], mapping: dict[str, str] | None = None, keep_others: bool = False) -> DataFrame:
     """Select the canonical columns of ``targets`` from a raw table, in one projection.
 
@@ -39,7 +46,7 @@ def map_columns(raw: DataFrame, targets: list[Target], mapping: dict[str, str] |
     """
     mapping = mapping or {}
     found = {c.lower(): c for c in raw.columns}
-    source = {t.name: found.get(mapping.get(t.name, t.name).lower()) for t in targets}
+    source = {target: name for target, name, _ in mapping_report(raw, targets, mapping)}
     missing = [mapping.get(t.name, t.name) for t in targets if t.mandatory and not source[t.name]]
     if missing:
         raise ContractError(f"the table lacks mandatory columns: {sorted(missing)}")

@@ -24,7 +24,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.sources.tables import TABLE_SCHEMAS
+from patronage.sources.tables import TABLE_SCHEMAS, path_exists
 
 MONTH_COLUMN = "received_month"
 
@@ -36,13 +36,6 @@ def first_arrivals(batch: DataFrame, key: str = "event_id", arrival: str = "rece
     return batch.groupBy(key).agg(best.alias("__r")).select(key, *[F.col(f"__r.{c}").alias(c) for c in cols])
 
 
-def _sink_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def is_folder(spark: SparkSession, path: str) -> bool:
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory()
@@ -58,7 +51,7 @@ def dedupe_batch(spark: SparkSession, batch: DataFrame, sink: str, columns: list
     firsts = first_arrivals(batch.select(*columns), key, arrival).persist()
     bounds = firsts.agg(F.min(arrival).alias("lo")).collect()[0]
     out = firsts
-    if bounds["lo"] is not None and _sink_exists(spark, sink):
+    if bounds["lo"] is not None and path_exists(spark, sink):
         since = (bounds["lo"] - dt.timedelta(days=late_days)).date().replace(day=1)
         seen = (spark.read.parquet(sink).where(F.col(MONTH_COLUMN) >= F.lit(since))
                 .where(F.col(arrival) >= F.lit(bounds["lo"] - dt.timedelta(days=late_days)))

@@ -9,7 +9,7 @@ import duckdb
 
 TABLES = ["retail_lines", "member_transactions", "daily_engagement", "viewing_events", "ad_impressions",
           "playback_quality", "title_purchases", "product_reviews", "account_surveys", "follow_edges",
-          "text_examples", "lexicon"]
+          "text_examples", "lexicon", "translations"]
 
 
 def duck_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:

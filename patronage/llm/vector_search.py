@@ -17,12 +17,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from patronage.session import ship_package
 
 NEAREST = 5
-QUERY_BLOCK, CANDIDATE_BLOCK = 1024, 4096
+QUERY_BLOCK, CANDIDATE_BLOCK = 8192, 4096
+#: Queries of a block that are bounded at once.
+BOUNDED_AT_ONCE = 512
 #: Segments per vector, coarse to fine.
 RESOLUTIONS = (4, 16)
 
@@ -30,9 +33,9 @@ RESOLUTIONS = (4, 16)
 class Block:
     """Integer vectors with the statistics of their segments."""
 
-    def __init__(self, ids: list, vectors: list[list[int]]):
+    def __init__(self, ids: list, vectors: np.ndarray):
         self.ids = np.array(ids)
-        self.vectors = np.array(vectors, dtype=np.int64)
+        self.vectors = vectors
         exact = self.vectors.astype(np.float64)
         self.levels = []
         for n in RESOLUTIONS:
@@ -44,23 +47,33 @@ class Block:
 
 def best_scores(queries: Block, candidates: Block, k: int) -> Iterator[tuple[object, object, int]]:
     """(query id, candidate id, score) of each query's k best candidates, ties to the smaller id; never a query itself."""
-    coarse, *finer = [q @ c.T for q, c in zip(queries.levels, candidates.levels)]
-    for i, query in enumerate(queries.ids.tolist()):
+    for at, query in enumerate(queries.ids.tolist()):
+        i = at % BOUNDED_AT_ONCE
+        if i == 0:
+            coarse, *finer = [q[at:at + BOUNDED_AT_ONCE] @ c.T for q, c in zip(queries.levels, candidates.levels)]
         others = np.flatnonzero(candidates.ids != query)
         first = others[np.argsort(-coarse[i, others], kind="stable")[:k]]  # most promising by the coarse bound
-        floor = np.sort(candidates.vectors[first] @ queries.vectors[i])[-k:][0] if len(first) == k else -np.inf
+        floor = np.sort(candidates.vectors[first] @ queries.vectors[at])[-k:][0] if len(first) == k else -np.inf
         slack = 1e-9 * (np.abs(coarse[i]).max() + 1)  # the bounds are rounded
         for bound in (coarse, *finer):
             others = others[bound[i, others] + slack >= floor]
-        scores = candidates.vectors[others] @ queries.vectors[i]
+        scores = candidates.vectors[others] @ queries.vectors[at]
         order = np.lexsort((candidates.ids[others], -scores))[:k]
         yield from zip([query] * k, candidates.ids[others[order]].tolist(), scores[order].tolist())
 
 
+def _block(rows: pa.StructArray) -> Block:
+    vectors = rows.field("v")
+    lengths = pc.list_value_length(vectors).unique().to_pylist()
+    if len(lengths) > 1:
+        raise ValueError(f"vectors differ in length: {sorted(lengths)}")
+    return Block(rows.field("id").to_pylist(), vectors.flatten().to_numpy().astype(np.int64).reshape(-1, lengths[0]))
+
+
 def _search(batches: Iterator[pa.RecordBatch], k: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(len(batch)):
-            queries, candidates = (Block([r["id"] for r in side], [r["v"] for r in side]) for side in (batch.column(i)[row].as_py() for i in (0, 1)))
+            queries, candidates = (_block(batch.column(i)[row].values) for i in (0, 1))
             found = list(zip(*best_scores(queries, candidates, k))) or [(), (), ()]
             yield pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(found, schema)], schema=schema)
 
@@ -91,8 +104,9 @@ def nearest_by_inner_product(vectors: DataFrame, is_query: Column, k: int = NEAR
 
     asked, n_asked = blocks(rows.filter("query"), queries, QUERY_BLOCK, "q")
     offered, n_offered = blocks(rows, n, CANDIDATE_BLOCK, "c")
+    # Copied blocks are far larger than the table they come from, so a join that sends one side to every machine is ruled out.
     met = (asked.withColumn("c", F.explode(F.sequence(F.lit(0), F.lit(n_offered - 1)).cast("array<bigint>")))
-           .join(offered.withColumn("q", F.explode(F.sequence(F.lit(0), F.lit(n_asked - 1)).cast("array<bigint>"))), ["q", "c"]))
+           .join(offered.withColumn("q", F.explode(F.sequence(F.lit(0), F.lit(n_asked - 1)).cast("array<bigint>"))).hint("merge"), ["q", "c"]))
     kind = f"query_id {id_type}, vec_id {id_type}, score bigint"
     schema = to_arrow_schema(vectors.sparkSession.createDataFrame([], kind).schema)
     scores = met.select("q_rows", "c_rows").mapInArrow(lambda b: _search(b, k, schema), kind)

@@ -32,3 +32,12 @@ def test_few_rows_and_none(spark):
     frame = spark.createDataFrame([(0, [1, 2]), (1, [3, 4])], "vec_id bigint, vector array<bigint>")
     assert [tuple(r) for r in nearest_by_inner_product(frame, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 11)]
     assert nearest_by_inner_product(frame.limit(0), F.lit(True)).collect() == []
+
+
+def test_copied_blocks_are_not_broadcast(spark):
+    frame = spark.range(300).select(F.col("id").alias("vec_id"), F.array(F.col("id"), F.col("id") % 7).alias("vector"))
+    found = nearest_by_inner_product(frame, F.col("vec_id") % 50 == 0)
+    assert found.count() == 30
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

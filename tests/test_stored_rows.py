@@ -4,9 +4,31 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from patronage.plans import models as plans
+from patronage.plans import retail
+
+
+def counted(spark, rows):
+    """The rows, and a counter of how many were worked out."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def see(key):
+        seen.add(1)
+        return key
+
+    return rows.withColumn("customer_id", F.udf(see, "string").asNondeterministic()("customer_id")), seen
+
+
+def test_linear_fit_reads_its_summary_once(spark, monkeypatch):
+    rows, seen = counted(spark, spark.range(20).select(F.col("id").cast("string").alias("customer_id"), F.col("id").alias("frequency"), (F.col("id") % 7).alias("recency"), (F.col("id") % 3).alias("T")))
+    rows = rows.where("customer_id is not null").withColumn("monetary_value", 2.0 + 3.0 * F.col("frequency") - F.col("T"))
+    monkeypatch.setattr(retail, "rfm", lambda *_: rows)
+    found = {r.term: r.coef for r in retail.fit_linear(spark, "").collect()}
+    assert found == pytest.approx({"intercept": 2.0, "frequency": 3.0, "recency": 0.0, "T": -1.0}, abs=1e-6)
+    assert seen.value == 20
 
 
 def test_labelled_members_are_stored(spark, monkeypatch):

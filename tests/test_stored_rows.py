@@ -40,3 +40,12 @@ def test_labelled_members_are_stored(spark, monkeypatch):
     rows = plans._labelled(spark, "")
     assert rows.inputFiles()
     assert {(r.n_binge, r.label, r.tenure) for r in rows.collect()} == {(i, float(i % 2), 10 if i < 40 else 0) for i in range(50)}
+
+
+def test_sequence_value_reads_its_windows_once(spark, monkeypatch):
+    window = F.transform(F.sequence(F.lit(0), F.lit(4)), lambda i: (F.col("id") + i).cast("double"))
+    rows, seen = counted(spark, spark.range(40).select(F.col("id").cast("string").alias("customer_id"), window.alias("window"), F.col("id").cast("double").alias("target"),
+                                                       F.when(F.col("id") < 30, "train").otherwise("score").alias("role")))
+    monkeypatch.setattr(retail, "next_value_windows", lambda *_: rows.where("customer_id is not null"))
+    assert retail.fit_sequence_value(spark, "").select("customer_id", "predicted_next_value").dropna().count() == 10
+    assert seen.value == 40

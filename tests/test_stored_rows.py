@@ -49,3 +49,11 @@ def test_sequence_value_reads_its_windows_once(spark, monkeypatch):
     monkeypatch.setattr(retail, "next_value_windows", lambda *_: rows.where("customer_id is not null"))
     assert retail.fit_sequence_value(spark, "").select("customer_id", "predicted_next_value").dropna().count() == 10
     assert seen.value == 40
+
+
+def test_refined_values_come_from_stored_rows(spark, monkeypatch):
+    numbers = ["p_alive", "expected_purchases_360", "clv_12", "engagement_score", "actual"]
+    rows = spark.range(40).select(F.col("id").cast("string").alias("customer_id"), *[F.col("id").cast("double").alias(c) for c in numbers])
+    monkeypatch.setattr(plans, "_retail_holdout", lambda *_: rows)
+    refined = plans.fit_stacked_clv(spark, "")
+    assert refined.inputFiles() and refined.dropna().count() == 40

@@ -57,3 +57,13 @@ def test_refined_values_come_from_stored_rows(spark, monkeypatch):
     monkeypatch.setattr(plans, "_retail_holdout", lambda *_: rows)
     refined = plans.fit_stacked_clv(spark, "")
     assert refined.inputFiles() and refined.dropna().count() == 40
+
+
+@pytest.mark.parametrize("learner", ["forest", "neural"])
+def test_survival_curves_come_from_stored_members(spark, monkeypatch, learner):
+    members = spark.range(40).select(F.col("id").cast("string").alias("customer_id"), *[F.col("id").cast("double").alias(c) for c in plans.CHURN_FEATURES])
+    durations = members.select("customer_id", F.lit(100).alias("T"), (F.col("n_binge") % 2).cast("int").alias("E"))
+    monkeypatch.setattr(plans.survival_plans, "subscription_durations", lambda *_: durations)
+    monkeypatch.setattr(plans.media_plans, "customer_feature_table", lambda *_: members)
+    curves = plans.fit_survival_forest(spark, "", learner=learner)
+    assert curves.inputFiles() and curves.where(F.size("survival") == 12).count() == 40

@@ -56,7 +56,8 @@ class WordEncoder:
         self.ids: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        found, = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)  # without offsets
+        return np.array(found.ids, dtype="<u4").tobytes()
 
     def _cut(self, new: list[str], ids: np.ndarray, ends: np.ndarray, skip: int) -> None:
         raw, start = ids.tobytes(), 0
@@ -66,15 +67,16 @@ class WordEncoder:
 
     def _learn(self, new: set[str]) -> None:
         """Add the ids of words without special tokens."""
-        split = {w: m.groups() for w in new if (m := self.plain.fullmatch(w))}
-        letters = list({a for a, _ in split.values()}.difference(self.ids))
+        alone = set(filter(str.isalpha, new))
+        split = {w: m.groups() for w in new.difference(alone) if (m := self.plain.fullmatch(w))}
+        letters = list(alone.union({a for a, _ in split.values()}.difference(self.ids)))
         ids = np.frombuffer(self._whole(" ".join(letters)), dtype="<u4")
         ends = np.flatnonzero(self.closes[ids]) + 1
         if len(ends) != len(letters):  # the tokenizer doesn't take some of them for letters
-            split = {}
+            alone, split = set(), {}
         else:
             self._cut(letters, ids, ends, 0)
-        others = list({b for _, b in split.values() if b}.union(new.difference(split)).difference(self.ids))
+        others = list({b for _, b in split.values() if b}.union(new.difference(alone, split)).difference(self.ids))
         ids = np.frombuffer(self._whole(self.parting.join(others)), dtype="<u4")
         self._cut(others, ids, np.r_[np.flatnonzero(ids == self.parting_id), len(ids)][:len(others)], 1)
         for word, (a, b) in split.items():
@@ -86,7 +88,7 @@ class WordEncoder:
         if len(self.ids) > KEPT_WORDS:
             self.ids.clear()
         words = [None if self.signs.search(t) or any(s in t for s in self.special) else t.split() for t in texts]
-        self._learn({w for each in words if each for w in each}.difference(self.ids))
+        self._learn(set().union(*filter(None, words)).difference(self.ids))
         known = self.ids.__getitem__
         for text, each in zip(texts, words):
             yield self._whole(text) if each is None else b"".join(map(known, each))
@@ -113,7 +115,7 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def _fillings(left: list[int], room: int) -> list[tuple[int, tuple[int, ...]]]:
+def _fillings(left: list[int], room: int) -> Iterator[tuple[int, tuple[int, ...]]]:
     """Sets of the sorted lengths that fit into the room, as (free room, lengths), fullest first, without dominated ones."""
     found: list[tuple[int, tuple[int, ...]]] = []
     looked = 0
@@ -145,8 +147,10 @@ def _fillings(left: list[int], room: int) -> list[tuple[int, tuple[int, ...]]]:
                 return True
         return False
 
-    kept = [f for f in sorted(set(found), key=lambda f: (f[0], len(f[1]))) if not dominated(*f)]
-    return kept or [min(found)]
+    kept = (f for f in sorted(set(found), key=lambda f: (f[0], len(f[1]))) if not dominated(*f))
+    first = next(kept, None) or min(found)
+    yield first
+    yield from kept
 
 
 def pack_lengths(lengths: list[int], capacity: int) -> list[list[int]]:

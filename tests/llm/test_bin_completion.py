@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from patronage.llm import bin_completion
-from patronage.llm.bin_completion import WordEncoder, best_fit, pack_lengths, pack_whole_documents, read_tokenizer
+from patronage.llm.bin_completion import WordEncoder, _fillings, best_fit, pack_lengths, pack_whole_documents, read_tokenizer
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +41,13 @@ def test_as_few_sequences_as_an_exhaustive_search():
     assert better
 
 
+def test_fillings_are_judged_one_by_one():
+    """Most sequences take the first one, so the others aren't compared before they are asked for."""
+    fillings = _fillings([10, 20, 30, 40], 50)
+    assert next(fillings) == (0, (40, 10))
+    assert list(_fillings([20, 45], 10)) == [(10, ())]
+
+
 def test_ids_are_those_of_the_tokenizer(tokenizer):
     from tokenizers import Tokenizer
 

@@ -3,18 +3,14 @@
 from __future__ import annotations
 
 import hashlib
-import sys
 from collections.abc import Iterator
 from itertools import groupby
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from patronage.llm.conversations import repair_conversations
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])  # this folder isn't shipped to the executors
-
 COUNTS = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
 
 
